@@ -49,8 +49,8 @@ SNAPSHOT_COLUMNS = [c if c != "drawdown_1y" else "max_drawdown_1y"
 
 def log_ratio(close: Column, base: Column) -> Column:
     """Natural log of ``close / base``; NULL unless both are positive."""
-    ratio = F.try_divide(close, F.nullif(base, F.lit(0)))
-    return F.when((close > 0) & (base > 0), F.ln(ratio.cast("double")))
+    ratio = F.try_divide(close.cast("double"), F.nullif(base, F.lit(0)).cast("double"))
+    return F.when((close > 0) & (base > 0), F.ln(ratio))
 
 
 def annualised_pct(stddev: Column) -> Column:

@@ -98,3 +98,36 @@ def with_bars(select: str) -> str:
 
 def with_lines(select: str) -> str:
     return "WITH " + KEPT_LINES_CTE + "\n" + select
+
+
+SECURITIES_CTE = DAILY_BARS_CTE + """,
+latest_codes AS (
+  SELECT symbol, code FROM (
+    SELECT symbol, code, row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS r
+    FROM daily_bars) WHERE r = 1
+),
+securities AS (
+  SELECT m.symbol, coalesce(l.code, m.code) AS code, m.company_name, m.sector, m.status
+  FROM security_master m LEFT JOIN latest_codes l USING (symbol)
+  UNION ALL
+  SELECT l.symbol, l.code, l.symbol, NULL, 'ACTIVE'
+  FROM latest_codes l WHERE l.symbol NOT IN (SELECT symbol FROM security_master)
+),
+universe AS (
+  SELECT b.* FROM daily_bars b
+  WHERE b.close_price IS NOT NULL AND b.prev_close > 0
+    AND b.symbol IN (SELECT symbol FROM securities WHERE code = 'EQ')
+),
+last_day AS (SELECT max(trading_date) AS d FROM daily_bars)"""
+
+
+def with_securities(select: str) -> str:
+    """A full statement: daily bars, securities, the equity universe, then ``select``."""
+    return "WITH " + SECURITIES_CTE + "\n" + select
+
+
+def pct_sql(new: str, base: str, places: int) -> str:
+    """Exact percent change of two 2-place decimals, rounded half away from zero."""
+    n = f"(CAST(({new}) * 100 AS HUGEINT) - CAST(({base}) * 100 AS HUGEINT)) * 100"
+    d = f"CAST(({base}) * 100 AS HUGEINT)"
+    return f"CASE WHEN ({base}) <> 0 THEN CAST({div_round(n, d, places)} AS DECIMAL(38,{places})) END"
