@@ -36,11 +36,8 @@ def build_session(master: str | None = None, app_name: str = "closingbell",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if not key.startswith("spark.ui") and not key.startswith("spark.driver"):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
     return spark
 
 
@@ -51,10 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     that an executor loss never strands state on one machine's disk. The
     setting must be present; local sessions set it before calling jobs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -28,11 +28,11 @@ def data_root() -> str:
 def spark():
     from closingbell.session import build_session
 
-    session = build_session("local[4]", app_name="closingbell-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "6g"})
+    extra = {"spark.driver.memory": "6g"}
+    # Tests run on one machine, so a local scratch folder stands in for the shared one.
+    extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="closingbell-ckpt-")
+    session = build_session("local[4]", app_name="closingbell-tests", shuffle_partitions=8, extra_conf=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="closingbell-ckpt-"))
     yield session
 
 
