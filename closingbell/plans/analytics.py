@@ -229,3 +229,12 @@ def returns_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest medium-horizon returns of all securities, in report order."""
     daily = ds.bars(spark, data_dir)
     return vw.returns_performance(rt.returns_history(daily), ds.securities(spark, data_dir, daily))
+
+
+# Export ----------------------------------------------------------------------------------------
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market breadth of every session as dashboard JSON documents."""
+    from closingbell.sources.json_export import json_documents
+
+    return json_documents(market_breadth_history(spark, data_dir).orderBy("trading_date"))

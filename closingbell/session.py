@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not sc.getCheckpointDir():

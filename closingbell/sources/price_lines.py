@@ -106,3 +106,15 @@ def all_lines(legacy_raw: DataFrame | None, current_raw: DataFrame | None) -> Da
 def price_lines(legacy_raw: DataFrame | None, current_raw: DataFrame | None) -> DataFrame:
     """The typed price-line table: one row per landed line, nothing dropped."""
     return all_lines(legacy_raw, current_raw).select(*PRICE_LINE_COLUMNS)
+
+
+# Landed line tables as they arrive, every field text (one row per file line).
+LEGACY_RAW_SCHEMA = (
+    "file_path string, line_no bigint, symbol string, series string, open string, high string, "
+    "low string, close string, last string, prevclose string, tottrdqty string, tottrdval string, "
+    "timestamp string, totaltrades string, isin string, landed_at timestamp_ntz")
+CURRENT_RAW_SCHEMA = (
+    "file_path string, line_no bigint, symbol string, series string, date1 string, prev_close string, "
+    "open_price string, high_price string, low_price string, last_price string, close_price string, "
+    "ttl_trd_qnty string, turnover_lacs string, no_of_trades string, deliv_qty string, deliv_per string, "
+    "landed_at timestamp_ntz")
