@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from closingbell.functions.numeric import fit, pct_change
 from closingbell.operators.rollups import by_symbol
@@ -57,38 +58,89 @@ def annualised_pct(stddev: Column) -> Column:
     return stddev * F.lit(math.sqrt(TRADING_DAYS_PER_YEAR) * 100.0)
 
 
+# Exact fixed-point types for rolling moments of daily log returns. A log ratio
+# of two 2-place prices lies within +-28, so 18 places keep it to 1e-18; its
+# square is rounded to 28 places. Running sums over a whole history fit 12 and
+# 10 integer digits, a frame's sum 4.
+_X = DecimalType(20, 18)
+_X2 = DecimalType(38, 28)
+_FRAME_SUM = DecimalType(22, 18)
+_FRAME_SUM_SQ = DecimalType(34, 28)
+# Largest rounding error of n * sum(x^2) - sum(x)^2 over a 252-row frame; a
+# smaller result is a frame of identical values and counts as zero.
+_MOMENT_NOISE = "1e-22"
+
+
+def with_rolling_stddev(df: DataFrame, x: str, frames: dict[str, int], keys: list[str], order: str,
+                        prefix: str = "_sd_") -> DataFrame:
+    """Add ``prefix + name``: sample deviation of the last ``n`` non-NULL ``x`` up to each row.
+
+    Rows are grouped by ``keys`` and ordered by ``order``. Running sums of
+    ``x`` and ``x^2`` are exact decimals, so each frame's moments are
+    differences of two running sums: O(1) per row, where a sliding frame
+    re-aggregates ``n`` rows, and free of floating-point cancellation (flat
+    prices give exactly zero). A frame shorter than ``n`` (a symbol's first
+    rows) uses what it has; a single value gives NULL, as does a NULL ``x``.
+    Every window value is computed once into its own column.
+    """
+    w = Window.partitionBy(*keys, "_m_null").orderBy(order)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    q = F.col(x).cast(_X)
+    out = df.withColumn("_m_null", F.col(x).isNull())
+    out = out.select("*", F.sum(q).over(run).alias("_m_s1"),
+                    F.sum((q * q).cast(_X2)).over(run).alias("_m_s2"),
+                    F.count(q).over(run).alias("_m_k"))
+    lags = [F.lag(f"_m_s{i}", n).over(w).alias(f"_m_s{i}_{name}") for name, n in frames.items() for i in (1, 2)]
+    out = out.select("*", *lags)
+    for name, n in frames.items():
+        m = F.least(F.col("_m_k"), F.lit(n))
+        f1 = (F.col("_m_s1") - F.coalesce(F.col(f"_m_s1_{name}"), F.lit(0))).cast(_FRAME_SUM)
+        f2 = (F.col("_m_s2") - F.coalesce(F.col(f"_m_s2_{name}"), F.lit(0))).cast(_FRAME_SUM_SQ)
+        out = out.withColumn("_m_spread", m.cast(DecimalType(3, 0)) * f2 - f1 * f1)
+        spread = F.col("_m_spread")
+        noise = F.lit(_MOMENT_NOISE).cast(DecimalType(23, 22))
+        var = F.when(spread > noise, spread.cast("double") / (m * (m - 1)).cast("double")).otherwise(F.lit(0.0))
+        out = out.withColumn(f"{prefix}{name}", F.when(F.col(x).isNotNull() & (m >= 2), F.sqrt(var)))
+    return out.drop("_m_null", "_m_s1", "_m_s2", "_m_k", "_m_spread",
+                    *[f"_m_s{i}_{name}" for name in frames for i in (1, 2)])
+
+
 def sharpe(return_pct: Column, vol_pct: Column, risk_free: float = RISK_FREE_PCT) -> Column:
     """``(return - risk_free) / volatility`` on unrounded inputs; NULL at zero volatility."""
     return F.try_divide(return_pct.cast("double") - F.lit(risk_free), F.nullif(vol_pct, F.lit(0.0)))
 
 
 def _history_frame(bars: DataFrame) -> DataFrame:
-    """Bars partitioned by symbol with every windowed input of the return measures."""
+    """Bars partitioned by symbol with every windowed input of the return measures.
+
+    All columns come from windows over one ordering (symbol, date), so the
+    plan sorts the shuffled bars once: lagged closes, the one-year peak, and
+    the year-to-date base, which is the close of the symbol's first session
+    of the year carried forward (NULL on that first session itself).
+    """
     w = Window.partitionBy("symbol").orderBy("trading_date")
     close = F.col("close_price")
-    df = by_symbol(bars).select("symbol", "trading_date", "close_price")
-    lags = {h: F.lag(close, n).over(w) for h, n in HORIZONS.items()}
-    df = df.select("*", *[lags[h].alias(f"_c_{h}") for h in HORIZONS])
-    df = df.withColumn("_lr1", log_ratio(close, F.col("_c_1d")))
-    year_w = Window.partitionBy("symbol", F.year("trading_date")).orderBy("trading_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = (df.withColumn("_ytd_base", F.min_by(close, F.col("trading_date")).over(year_w))
-            .withColumn("_ytd_first", F.min("trading_date").over(year_w)))
-    return df
+    prev_date = F.lag("trading_date").over(w)
+    df = by_symbol(bars).select(
+        "symbol", "trading_date", "close_price",
+        *[F.lag(close, n).over(w).alias(f"_c_{h}") for h, n in HORIZONS.items()],
+        F.max(close).over(w.rowsBetween(1 - PEAK_BARS, 0)).alias("_peak"),
+        (prev_date.isNull() | (F.year(prev_date) != F.year("trading_date"))).alias("_year_start"))
+    carried = F.last(F.when(F.col("_year_start"), close), ignorenulls=True) \
+        .over(w.rowsBetween(Window.unboundedPreceding, 0))
+    df = df.withColumn("_ytd_base", F.when(~F.col("_year_start"), carried))
+    return df.withColumn("_lr1", log_ratio(close, F.col("_c_1d")))
 
 
 def returns_history(bars: DataFrame) -> DataFrame:
     """For every bar: trailing returns, log returns, YTD, rolling volatility, drawdown, Sharpe."""
-    df = _history_frame(bars)
     close = F.col("close_price")
-    w = Window.partitionBy("symbol").orderBy("trading_date")
-    vol_w = Window.partitionBy("symbol", F.col("_lr1").isNull()).orderBy("trading_date")
-    vols = {f: F.when(F.col("_lr1").isNotNull(),
-                      annualised_pct(F.stddev_samp("_lr1").over(vol_w.rowsBetween(1 - n, 0))))
-            for f, n in VOL_FRAMES.items()}
-    peak = F.max(close).over(w.rowsBetween(1 - PEAK_BARS, 0))
+    df = with_rolling_stddev(_history_frame(bars), "_lr1", VOL_FRAMES, ["symbol"], "trading_date")
+    df = df.select("*", *[annualised_pct(F.col(f"_sd_{f}")).alias(f"_vol_{f}") for f in VOL_FRAMES])
+    vols = {f: F.col(f"_vol_{f}") for f in VOL_FRAMES}
+    peak = F.col("_peak")
     ret_1y = pct_change(close, F.col("_c_1y"))
-    ytd_base = F.when(F.col("trading_date") != F.col("_ytd_first"), F.col("_ytd_base"))
+    ytd_base = F.col("_ytd_base")
     out = df.select(
         "symbol",
         F.col("trading_date").alias("calculation_date"),
@@ -151,8 +203,7 @@ def returns_snapshot(bars: DataFrame, as_of: Column) -> DataFrame:
         close.alias("current_price"),
         *[fit(pct_change(close, F.col(f"_c_{h}")), 10, 4).alias(f"return_{h}")
           for h in HORIZONS if h != "9m"],
-        fit(pct_change(close, F.when(F.col("trading_date") != F.col("_ytd_first"), F.col("_ytd_base"))),
-            10, 4).alias("return_ytd"),
+        fit(pct_change(close, F.col("_ytd_base")), 10, 4).alias("return_ytd"),
         *[fit(log_ratio(close, F.col(f"_c_{h}")) * F.lit(100.0), 10, 6).alias(f"log_return_{h}")
           for h in LOG_HORIZONS],
         pct_change(close, F.col("_c_1y")).alias("_ret_1y"),
