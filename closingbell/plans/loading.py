@@ -117,6 +117,10 @@ UNION ALL
 SELECT DISTINCT series, 'Series ' || series, 'Auto-created for ' || series, true
 FROM kept_lines WHERE series NOT IN (SELECT code FROM series_master)""")
 
+STRICT_REJECTS_SQL = _with_lines("""
+SELECT file_path, line_no, symbol, series, trading_date
+FROM kept_lines WHERE series NOT IN (SELECT code FROM series_master)""")
+
 REGISTER_SECURITIES_SQL = _with_bars("""
 , latest AS (
   SELECT symbol, code FROM (

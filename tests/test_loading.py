@@ -15,6 +15,7 @@ CASES = [
     ("register_series", loading.REGISTER_SERIES_SQL),
     ("register_securities", loading.REGISTER_SECURITIES_SQL),
     ("daily_changes", loading.DAILY_CHANGES_SQL),
+    ("strict_rejects", loading.STRICT_REJECTS_SQL),
 ]
 
 
