@@ -17,6 +17,14 @@ def load_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.bars(spark, data_dir)
 
 
+def load_daily_bars_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily bars straight from a folder of landed price files (CSV and zipped CSV, both layouts)."""
+    from closingbell.sources.price_files import read_price_files
+
+    legacy, current = read_price_files(spark, landing_dir)
+    return bar_ops.daily_bars(pl.all_lines(legacy, current))
+
+
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layouts as one typed line table, before any per-symbol choice."""
     t = InputTables(spark, data_dir)
