@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,34 @@ def week_start(d: Column) -> Column:
 def month_start(d: Column) -> Column:
     """First calendar day of the month holding ``d``."""
     return F.trunc(d, "month")
+
+
+# Accepted spellings of a user-given date, tried in this order: Y-m-d, d-m-Y, d/m/Y, Y/m/d.
+DATE_PATTERNS = ["yyyy-M-d", "d-M-yyyy", "d/M/yyyy", "yyyy/M/d"]
+_PARAM_FORMATS = ["%Y-%m-%d", "%d-%m-%Y", "%d/%m/%Y", "%Y/%m/%d"]
+
+
+def normalize_date(text: Column) -> Column:
+    """Date text in the first of the accepted spellings that reads it; NULL when none does."""
+    trimmed = F.trim(text)
+    return F.coalesce(*[F.try_to_date(trimmed, p) for p in DATE_PATTERNS])
+
+
+def parse_date_param(value) -> datetime.date:
+    """A job's date parameter (a date, or text in an accepted spelling) as a date; raises if unreadable."""
+    if isinstance(value, datetime.datetime):
+        return value.date()
+    if isinstance(value, datetime.date):
+        return value
+    text = str(value).strip()
+    for fmt in _PARAM_FORMATS:
+        try:
+            return datetime.datetime.strptime(text, fmt).date()
+        except ValueError:
+            continue
+    raise ValueError(f"unreadable date {value!r}; use YYYY-MM-DD, DD-MM-YYYY, DD/MM/YYYY or YYYY/MM/DD")
+
+
+def date_param(value) -> Column:
+    """A job's date parameter as a date literal."""
+    return F.lit(parse_date_param(value))

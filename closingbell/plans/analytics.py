@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import date_param
 from closingbell.operators import market as mk
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
@@ -23,7 +24,7 @@ def latest_session(daily: DataFrame) -> Column:
 
 
 def _date(daily: DataFrame, as_of) -> Column:
-    return latest_session(daily) if as_of is None else F.lit(as_of).cast("date")
+    return latest_session(daily) if as_of is None else date_param(as_of)
 
 
 # Rollups ---------------------------------------------------------------------------------------
@@ -125,8 +126,8 @@ def refresh_returns(spark: SparkSession, data_dir: str, start=None, end=None) ->
     """Returns of a date range computed from all history (default: the latest month)."""
     daily = ds.bars(spark, data_dir)
     last = latest_session(daily)
-    lo = F.trunc(last, "month") if start is None else F.lit(start).cast("date")
-    hi = last if end is None else F.lit(end).cast("date")
+    lo = F.trunc(last, "month") if start is None else date_param(start)
+    hi = last if end is None else date_param(end)
     history = rt.returns_history(daily)
     return history.filter(F.col("calculation_date").between(lo, hi)).select(
         "symbol", "calculation_date", "current_price", "return_1d", "return_1y",

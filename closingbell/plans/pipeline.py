@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import month_start, week_start
+from closingbell.functions.dates import date_param, month_start, week_start
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
@@ -102,9 +102,9 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
     run_id = run_id or new_run_id()
     logged_at = logged_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     if start is not None:
-        lines = lines.filter(F.col("trading_date") >= F.lit(start).cast("date"))
+        lines = lines.filter(F.col("trading_date") >= date_param(start))
     if end is not None:
-        lines = lines.filter(F.col("trading_date") <= F.lit(end).cast("date"))
+        lines = lines.filter(F.col("trading_date") <= date_param(end))
     changed = load_lines(store, lines, run_id, logged_at).checkpoint(eager=True)
     n_changed = changed.count()
     steps = [("load_daily_bars", n_changed)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import date_param
 from closingbell.operators import maintenance as mt
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
@@ -41,7 +42,7 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_retention(spark: SparkSession, data_dir: str, as_of=None, years: int = 3) -> DataFrame:
     """Daily bars kept by the retention rule (default cutoff: three years before the latest session)."""
     daily = ds.bars(spark, data_dir)
-    day = latest_session(daily) if as_of is None else F.lit(as_of).cast("date")
+    day = latest_session(daily) if as_of is None else date_param(as_of)
     kept = mt.retain_bars(daily, mt.retention_cutoff(day, years))
     return kept.select("symbol", "trading_date", "code", "close_price")
 
@@ -63,15 +64,15 @@ def pending_dates(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
         arrivals = t.legacy_lines.select("landed_at").unionByName(t.current_lines.select("landed_at"))
         day = arrivals.select(F.max("landed_at").cast("date")).scalar()
     else:
-        day = F.lit(today).cast("date")
+        day = date_param(today)
     return mt.pending_dates(ds.bars(spark, data_dir), day)
 
 
 def ingest_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per calendar date: inserted, skipped or error, with bar and line counts."""
     lines = ds.lines(spark, data_dir)
-    lo = None if start is None else F.lit(start).cast("date")
-    hi = None if end is None else F.lit(end).cast("date")
+    lo = None if start is None else date_param(start)
+    hi = None if end is None else date_param(end)
     return mt.ingest_report(lines, ds.bars(spark, data_dir), lo, hi)
 
 

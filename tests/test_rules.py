@@ -15,6 +15,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import normalize_date, parse_date_param
 from closingbell.functions.formatting import indian_grouped
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import dimensions as dims
@@ -206,3 +207,19 @@ def test_json_documents_keep_numbers_and_nulls(spark):
                                "trading_date date, price decimal(12,2), n bigint, name string, x double")
     doc = json.loads(json_documents(df).first().document)
     assert doc == {"trading_date": "2025-03-31", "price": 12.5, "n": 3, "name": None, "x": 1.5}
+
+
+@pytest.mark.parametrize("text,day", [
+    ("2024-07-31", "2024-07-31"), ("31-07-2024", "2024-07-31"), ("31/07/2024", "2024-07-31"),
+    ("2024/07/31", "2024-07-31"), (" 1-8-2024 ", "2024-08-01"), ("31.07.2024", None), ("", None), (None, None),
+])
+def test_date_spellings(spark, text, day):
+    got = spark.createDataFrame([(text,)], "t string").select(normalize_date(F.col("t")).alias("d")).first().d
+    assert (None if got is None else got.isoformat()) == day
+    if day is not None:
+        assert parse_date_param(text).isoformat() == day
+
+
+def test_unreadable_date_parameter_is_refused():
+    with pytest.raises(ValueError):
+        parse_date_param("31.07.2024")
