@@ -369,3 +369,42 @@ SELECT m.symbol, s.company_name, s.sector, m.year, m.month, m.month_name, m.open
 FROM ({MONTHLY_BARS_SQL}) m
 JOIN (WITH {SECURITIES_CTE} SELECT * FROM securities) s USING (symbol)
 ORDER BY m.year DESC, m.month DESC, m.month_over_month_change_pct DESC NULLS FIRST, m.symbol"""
+
+_SNAPSHOT_STARTS = {"30d": "INTERVAL 30 DAY", "90d": "INTERVAL 90 DAY", "1y": "INTERVAL 1 YEAR"}
+
+RETURNS_SNAPSHOT_SQL = "WITH " + RETURNS_CTE + f""",
+snap_day AS (SELECT max(trading_date) AS d FROM daily_bars),
+year_bars AS (
+  SELECT l.symbol, l.trading_date, l.close_price, {_log('l.close_price', 'l.c_1d')} AS x,
+         (l.close_price <= 0 OR l.c_1d <= 0) AS bad
+  FROM lagged l, snap_day WHERE l.trading_date BETWEEN snap_day.d - INTERVAL 1 YEAR AND snap_day.d
+),
+calendar_vol AS (
+  SELECT symbol,
+    {", ".join(f"CASE WHEN NOT coalesce(bool_or(bad) FILTER (WHERE trading_date >= (SELECT d FROM snap_day) - {span}), false) "
+               f"THEN stddev_samp(x) FILTER (WHERE trading_date >= (SELECT d FROM snap_day) - {span}) * {_ANNUAL} END AS v{name}"
+               for name, span in _SNAPSHOT_STARTS.items())}
+  FROM year_bars GROUP BY symbol
+),
+peaks AS (
+  SELECT a.symbol, a.trading_date, a.close_price, max(b.close_price) AS pk
+  FROM year_bars a JOIN year_bars b ON b.symbol = a.symbol AND b.trading_date <= a.trading_date
+  GROUP BY a.symbol, a.trading_date, a.close_price
+),
+worst AS (
+  SELECT symbol, min(TRY_CAST({pct_sql('close_price', 'pk', 4)} AS DECIMAL(10,4))) AS max_drawdown_1y
+  FROM peaks GROUP BY symbol
+)
+SELECT h.symbol, h.calculation_date, h.current_price,
+       h.return_1d, h.return_1w, h.return_1m, h.return_3m, h.return_6m, h.return_1y, h.return_2y,
+       h.return_3y, h.return_5y, h.return_ytd,
+       h.log_return_1d, h.log_return_1w, h.log_return_1m, h.log_return_3m, h.log_return_1y,
+       TRY_CAST(round(v.v30d, 4) AS DECIMAL(8,4)) AS volatility_30d,
+       TRY_CAST(round(v.v90d, 4) AS DECIMAL(8,4)) AS volatility_90d,
+       TRY_CAST(round(v.v1y, 4) AS DECIMAL(8,4)) AS volatility_1y,
+       CASE WHEN v.v1y <> 0 AND h.price_1y_ago <> 0 THEN TRY_CAST(round(
+           (CAST(h.current_price - h.price_1y_ago AS DOUBLE) / CAST(h.price_1y_ago AS DOUBLE) * 100 - 6.5) / v.v1y, 4)
+           AS DECIMAL(8,4)) END AS sharpe_ratio_1y,
+       w.max_drawdown_1y, h.price_1d_ago, h.price_1w_ago, h.price_1m_ago, h.price_1y_ago
+FROM returns_history h JOIN calendar_vol v USING (symbol) JOIN worst w USING (symbol)
+WHERE h.calculation_date = (SELECT d FROM snap_day)"""

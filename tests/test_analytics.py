@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     "weekly_bars", "weekly_bars_calendar", "monthly_bars", "monthly_volatility_carry_in",
-    "returns_history", "returns_slim", "latest_returns", "returns_coverage", "breakout_count",
+    "returns_history", "returns_slim", "returns_snapshot", "latest_returns", "returns_coverage", "breakout_count",
     "breakout_count_high", "top_weekly", "trading_day_count", "highlights", "top_movers",
     "refresh_returns", "returns_performance", "market_breadth_history", "market_breadth",
     "sector_heatmap", "band_heatmap", "heatmap", "market_trend", "market_trend_earliest",
