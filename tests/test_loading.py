@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from closingbell.plans import loading
+from closingbell.plans import dimensions_sql, loading
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -16,6 +16,12 @@ CASES = [
     ("register_securities", loading.REGISTER_SECURITIES_SQL),
     ("daily_changes", loading.DAILY_CHANGES_SQL),
     ("strict_rejects", loading.STRICT_REJECTS_SQL),
+    ("import_bars_strict", dimensions_sql.IMPORT_BARS_STRICT_SQL),
+    ("changed_dates", dimensions_sql.CHANGED_DATES_SQL),
+    ("parse_profiles", dimensions_sql.PARSE_PROFILES_SQL),
+    ("enrichment_candidates", dimensions_sql.ENRICHMENT_CANDIDATES_SQL),
+    ("enrich_securities", dimensions_sql.ENRICH_SECURITIES_SQL),
+    ("enrichment_summary", dimensions_sql.ENRICHMENT_SUMMARY_SQL),
 ]
 
 
