@@ -408,3 +408,26 @@ SELECT h.symbol, h.calculation_date, h.current_price,
        w.max_drawdown_1y, h.price_1d_ago, h.price_1w_ago, h.price_1m_ago, h.price_1y_ago
 FROM returns_history h JOIN calendar_vol v USING (symbol) JOIN worst w USING (symbol)
 WHERE h.calculation_date = (SELECT d FROM snap_day)"""
+
+
+def _indian(price: str) -> str:
+    """Indian digit grouping of a non-negative 2-place decimal: pairs of digits left of the last three."""
+    whole = f"CAST(trunc({price}) AS BIGINT)::VARCHAR"
+    head = f"left({whole}, length({whole}) - 3)"
+    pairs = f"reverse(regexp_replace(regexp_replace(reverse({head}), '([0-9]{{2}})', '\\1,', 'g'), ',$', ''))"
+    cents = f"right(CAST({price} AS DECIMAL(38,2))::VARCHAR, 2)"
+    return (f"CASE WHEN length({whole}) > 3 THEN {pairs} || ',' || right({whole}, 3) ELSE {whole} END"
+            f" || '.' || {cents}")
+
+
+TICKER_TAPE_SQL = f"""
+WITH top AS ({MOST_TRADED_SQL})
+SELECT rank, symbol,
+       {_indian('close_price')} AS price,
+       CASE WHEN close_price >= prev_close THEN '+' ELSE '' END
+         || CAST(close_price - prev_close AS DECIMAL(38,2))::VARCHAR AS ch,
+       CASE WHEN close_price >= prev_close THEN '+' ELSE '' END
+         || {pct_sql('close_price', 'prev_close', 2)}::VARCHAR || '%' AS pct_text,
+       close_price >= prev_close AS up,
+       CAST(round(turnover_lacs * CAST(0.01 AS DECIMAL(3,2)), 0) AS DECIMAL(38,0))::VARCHAR AS turnover
+FROM top"""

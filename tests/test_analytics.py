@@ -15,7 +15,7 @@ CASES = [
     "refresh_returns", "returns_performance", "market_breadth_history", "market_breadth",
     "sector_heatmap", "band_heatmap", "heatmap", "market_trend", "market_trend_earliest",
     "distribution_candles", "return_percentiles", "most_traded", "equity_latest",
-    "weekly_performance", "monthly_performance",
+    "weekly_performance", "monthly_performance", "ticker_tape",
 ]
 
 
@@ -29,3 +29,15 @@ def test_matches_reference_sql(spark, medium_dir, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     statement = getattr(sql, name.upper() + "_SQL")
     assert_same_rows(getattr(analytics, name)(spark, odd_dir), odd_dir, statement)
+
+
+def test_exported_documents_round_trip(spark, small_dir):
+    import json
+
+    docs = [json.loads(r.document) for r in analytics.export_json(spark, small_dir).collect()]
+    rows = analytics.market_breadth_history(spark, small_dir).orderBy("trading_date").collect()
+    assert len(docs) == len(rows) > 0
+    for doc, row in zip(docs, rows):
+        want = row.asDict()
+        want["trading_date"] = want["trading_date"].isoformat()
+        assert doc == want
