@@ -139,3 +139,40 @@ def compare_with_rebuild(store: TableStore) -> DataFrame:
         diff = have.exceptAll(want).count() + want.exceptAll(have).count()
         rows.append((name, have.count(), diff))
     return daily.sparkSession.createDataFrame(rows, "table_name string, row_count bigint, differing_rows bigint")
+
+
+def stored_counts(store: TableStore) -> DataFrame:
+    """Rows of each stored table, labelled."""
+    spark = store.spark
+    rows = [(name, store.read(name).count() if store.exists(name) else 0)
+            for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name)]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def apply_retention(store: TableStore, as_of=None, years: int = 3) -> DataFrame:
+    """Keep the last ``years`` of stored data and recompute returns from what is kept.
+
+    Bars go by session date, weeks by their Monday and months by their first
+    day, all against ``as_of`` (default: the latest stored session) minus
+    ``years``. Returns read history that may now be gone, so they are
+    rebuilt from the retained bars rather than filtered.
+    """
+    daily = store.read(DAILY.name)
+    day = daily.select(F.max("trading_date")).scalar() if as_of is None else date_param(as_of)
+    cutoff = F.add_months(day, -12 * years)
+    store.keep_where(DAILY.name, F.col("trading_date") >= cutoff)
+    if store.exists(WEEKLY.name):
+        store.keep_where(WEEKLY.name, F.col("week_start_date") >= cutoff)
+    if store.exists(MONTHLY.name):
+        store.keep_where(MONTHLY.name, F.col("month_start_date") >= cutoff)
+    kept = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)
+    store.replace(RETURNS.name, rt.returns_history(kept))
+    return stored_counts(store)
+
+
+def delete_securities(store: TableStore, symbols: DataFrame) -> DataFrame:
+    """Remove the given symbols' daily, weekly, monthly and returns rows from the store."""
+    gone = symbols.select("symbol").distinct().checkpoint(eager=True)
+    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name):
+        store.delete_symbols(name, gone)
+    return stored_counts(store)

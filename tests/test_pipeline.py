@@ -53,3 +53,26 @@ def test_eod_refresh_skips_derived_steps_when_nothing_loads(spark, small_dir):
     lines = ds.lines(spark, small_dir)
     steps = {r.step: r.rows for r in pp.run_eod_refresh(store, lines, start="1990-01-01", end="1990-01-31").collect()}
     assert steps == {"load_daily_bars": 0, "refresh_weekly": 0, "refresh_monthly": 0, "refresh_returns": 0}
+
+
+def test_retention_and_deletion_on_the_store(spark, small_dir):
+    from closingbell.operators import returns as rt
+    from closingbell.sources.store import MONTHLY, RETURNS, WEEKLY
+
+    store = TableStore(spark, scratch_path(spark, "upkeep"))
+    pp.run_eod_refresh(store, ds.lines(spark, small_dir)).collect()
+    last = store.read(DAILY.name).agg(F.max("trading_date")).first()[0]
+    pp.apply_retention(store, as_of=last, years=1).collect()
+    cutoff = spark.range(1).select(F.add_months(F.lit(last), -12)).first()[0]
+    daily = store.read(DAILY.name)
+    assert daily.agg(F.min("trading_date")).first()[0] >= cutoff
+    assert store.read(WEEKLY.name).agg(F.min("week_start_date")).first()[0] >= cutoff
+    assert store.read(MONTHLY.name).agg(F.min("month_start_date")).first()[0] >= cutoff
+    fresh = rt.returns_history(daily.select(*BAR_COLUMNS))
+    assert _same(store.read(RETURNS.name).select(*fresh.columns), fresh)
+
+    gone = daily.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").first().symbol
+    pp.delete_securities(store, spark.createDataFrame([(gone,)], "symbol string")).collect()
+    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name):
+        table = store.read(name)
+        assert table.count() > 0 and table.filter(F.col("symbol") == gone).count() == 0
