@@ -46,12 +46,16 @@ LEGACY_FIELDS = _raw_columns(pl.LEGACY_RAW_SCHEMA)
 CURRENT_FIELDS = _raw_columns(pl.CURRENT_RAW_SCHEMA)
 
 
+def text_files(files: DataFrame) -> DataFrame:
+    """Rows of a whole-text file scan as (file_path, landed_at, content)."""
+    return files.select(F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_modification_time").alias("landed_at"),
+                        F.col("value").alias("content"))
+
+
 def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Plain CSV files under ``path`` as (file_path, landed_at, content)."""
-    return (spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_modification_time").alias("landed_at"),
-                    F.col("value").alias("content")))
+    return text_files(spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True))
 
 
 def _unzip_first_member(batches):
@@ -75,12 +79,15 @@ def _unzip_first_member(batches):
                             "content": pd.Series(out["content"], dtype=object)})
 
 
+def unzipped_files(archives: DataFrame) -> DataFrame:
+    """Rows of a binary file scan of zipped CSV files as (file_path, landed_at, content)."""
+    return archives.select("path", "modificationTime", "content").mapInPandas(_unzip_first_member, FILES_SCHEMA)
+
+
 def read_zip_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """Zipped CSV files under ``path`` as (file_path, landed_at, content)."""
-    binary = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true").load(path)
-              .select("path", "modificationTime", "content"))
-    return binary.mapInPandas(_unzip_first_member, FILES_SCHEMA)
+    return unzipped_files(spark.read.format("binaryFile").option("pathGlobFilter", glob)
+                          .option("recursiveFileLookup", "true").load(path))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

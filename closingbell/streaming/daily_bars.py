@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closingbell.plans import pipeline as pp
+from closingbell.sources import price_files as pf
 from closingbell.sources import price_lines as pl
 from closingbell.sources.store import TableStore
 
+# The fixed schema of Spark's binary file source, which a stream must state.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LEGACY_FOLDER = "legacy"
 CURRENT_FOLDER = "current"
 
@@ -40,6 +43,22 @@ def landed_line_stream(spark: SparkSession, landing_root: str, max_files_per_tri
     return pl.all_lines(legacy, current)
 
 
+def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed price lines of the daily CSV and zipped CSV files landing anywhere under ``landing_root``.
+
+    Each file is read whole, so a batch always holds complete files; the
+    file's modification time is its landing time.
+    """
+    limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    csv = pf.text_files(spark.readStream.options(**limit)
+                        .text(landing_root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True))
+    zips = pf.unzipped_files(spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**limit)
+                             .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+                             .load(landing_root))
+    lines = pf.file_lines(csv.unionByName(zips))
+    return pl.all_lines(pf.legacy_raw_lines(lines), pf.current_raw_lines(lines))
+
+
 def merge_batch(store_root: str, refresh_derived: bool = False):
     """The ``foreachBatch`` function: merge one batch of lines into the store."""
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -60,6 +79,19 @@ def start_daily_bar_stream(spark: SparkSession, landing_root: str, store_root: s
                            refresh_derived: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
     """Start the stream; with ``available_now`` it drains the landed drops and stops."""
     lines = landed_line_stream(spark, landing_root, max_files_per_trigger)
+    return _start(lines, store_root, checkpoint_location, available_now, refresh_derived, processing_time)
+
+
+def start_daily_file_stream(spark: SparkSession, landing_root: str, store_root: str, checkpoint_location: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            refresh_derived: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Start the stream over landed daily files (CSV and zipped CSV); same merge and resume rules."""
+    lines = landed_file_stream(spark, landing_root, max_files_per_trigger)
+    return _start(lines, store_root, checkpoint_location, available_now, refresh_derived, processing_time)
+
+
+def _start(lines: DataFrame, store_root: str, checkpoint_location: str, available_now: bool,
+           refresh_derived: bool, processing_time: str) -> StreamingQuery:
     writer = (lines.writeStream.foreachBatch(merge_batch(store_root, refresh_derived))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

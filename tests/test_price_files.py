@@ -10,6 +10,7 @@ and must be skipped.
 from __future__ import annotations
 
 import csv
+import datetime
 import io
 import os
 import tempfile
@@ -52,13 +53,16 @@ def _norm(value):
     return None if value is None or value == "" else value
 
 
-def test_files_round_trip(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="price-files-")
+LAYOUTS = ((LEGACY_LINES, LEGACY_HEADER, pf.LEGACY_FIELDS, True),
+           (CURRENT_LINES, CURRENT_HEADER, pf.CURRENT_FIELDS, False))
+
+
+def land_files(spark, small_dir, root, first, count):
+    """Write files ``first`` .. ``first + count - 1`` of each line table under ``root``; return their rows."""
     expected = set()
-    for table, header, fields, zipped in ((LEGACY_LINES, LEGACY_HEADER, pf.LEGACY_FIELDS, True),
-                                          (CURRENT_LINES, CURRENT_HEADER, pf.CURRENT_FIELDS, False)):
-        rows, files = _pick(spark, small_dir, table, 3)
-        for path in files:
+    for table, header, fields, zipped in LAYOUTS:
+        rows, files = _pick(spark, small_dir, table, first + count)
+        for path in files[first:]:
             mine = {r.line_no: r for r in rows if r.file_path == path}
             landed = max(r.landed_at for r in mine.values())
             text = _csv_text(header, {k: [getattr(r, f) for f in fields] for k, r in mine.items()},
@@ -71,12 +75,17 @@ def test_files_round_trip(spark, small_dir):
             else:
                 with open(target, "w", encoding="utf-8") as handle:
                     handle.write(text)
-            stamp = landed.timestamp() if landed.tzinfo else landed.replace(
-                tzinfo=__import__("datetime").timezone.utc).timestamp()
+            stamp = landed.replace(tzinfo=datetime.timezone.utc).timestamp()
             os.utime(target, (stamp, stamp))
             for r in mine.values():
                 expected.add((table, os.path.basename(path), r.line_no,
                                tuple(_norm(getattr(r, f)) for f in fields), landed))
+    return expected
+
+
+def test_files_round_trip(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="price-files-")
+    expected = land_files(spark, small_dir, root, 0, 3)
     with open(os.path.join(root, "broken.csv.zip"), "wb") as handle:
         handle.write(b"not a zip archive")
     with open(os.path.join(root, "notes.csv"), "w") as handle:
@@ -111,3 +120,23 @@ def test_files_feed_the_typed_lines(spark, small_dir):
     assert (row.symbol, row.series, str(row.trading_date), str(row.close_price)) == ("ABC", "EQ", "2024-08-01", "10.95")
     assert row.total_traded_qty == 1200 and row.turnover_lacs is None and row.delivery_qty is None
     assert row.line_no == 2
+
+
+def test_file_stream_resumes_with_new_files_only(spark, small_dir):
+    from closingbell.operators.bars import BAR_COLUMNS
+    from closingbell.plans.loading import load_daily_bars_from_files
+    from closingbell.session import scratch_path
+    from closingbell.sources.store import DAILY, TableStore
+    from closingbell.streaming.daily_bars import start_daily_file_stream
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    store_root, checkpoint = scratch_path(spark, "file-stream-store"), scratch_path(spark, "file-stream-ckpt")
+    for first in (0, 2):
+        land_files(spark, small_dir, landing, first, 2)
+        start_daily_file_stream(spark, landing, store_root, checkpoint, max_files_per_trigger=1).awaitTermination()
+        stored = TableStore(spark, store_root).read(DAILY.name).select(*BAR_COLUMNS)
+        want = load_daily_bars_from_files(spark, landing).select(*BAR_COLUMNS)
+        assert want.count() > 0
+        assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+    log = spark.read.parquet(TableStore(spark, store_root).path("refresh_log"))
+    assert log.select("run_id").distinct().count() >= 2
