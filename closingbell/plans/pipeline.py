@@ -50,6 +50,12 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     return changed
 
 
+def _add_months(day: datetime.date, n: int) -> datetime.date:
+    """The first day of the month ``n`` months after ``day``'s month (``day`` is a first of month)."""
+    index = day.year * 12 + day.month - 1 + n
+    return datetime.date(index // 12, index % 12 + 1, 1)
+
+
 def _periods_with_next(dates: DataFrame) -> tuple[DataFrame, DataFrame]:
     weeks = dates.select(week_start(F.col("trading_date")).alias("p"))
     weeks = weeks.unionByName(weeks.select(F.date_add("p", 7).alias("p"))).distinct()
@@ -64,11 +70,10 @@ def refresh_rollups(store: TableStore, changed_dates: DataFrame) -> tuple[int, i
     if bounds is None or bounds.lo is None:
         return 0, 0
     weeks, months = _periods_with_next(changed_dates)
-    daily = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)
-    # Bars from the period before the first touched one up to the end of the month after the last.
-    lo = F.add_months(F.trunc(F.lit(bounds.lo), "month"), -1)
-    hi = F.last_day(F.add_months(F.lit(bounds.hi), 1))
-    window = daily.filter(F.col("trading_date").between(lo, hi))
+    # Bars from the month before the first touched one up to the end of the month after the last.
+    lo = _add_months(bounds.lo.replace(day=1), -1)
+    hi = _add_months(bounds.hi.replace(day=1), 2) - datetime.timedelta(days=1)
+    window = store.read_range(DAILY.name, "trading_date", lo, hi).select(*bar_ops.BAR_COLUMNS)
     weekly = (ru.weekly_bars(window)
               .join(weeks.withColumnRenamed("p", "week_start_date"), "week_start_date", "left_semi")
               .select(*ru.WEEKLY_COLUMNS))

@@ -69,6 +69,15 @@ class TableStore:
         spec = SPECS[name]
         return self.spark.read.parquet(self.path(name)).drop(spec.part_col)
 
+    def read_range(self, name: str, date_col: str, start, end) -> DataFrame:
+        """Rows of a month-partitioned table dated ``start`` to ``end`` (inclusive), reading only their partitions."""
+        spec = SPECS[name]
+        first, last = F.date_format(F.lit(start), "yyyy-MM"), F.date_format(F.lit(end), "yyyy-MM")
+        return (self.spark.read.parquet(self.path(name))
+                .filter(F.col(spec.part_col).between(first, last))
+                .filter(F.col(date_col).between(F.lit(start), F.lit(end)))
+                .drop(spec.part_col))
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], like.schema)
 
@@ -100,10 +109,12 @@ class TableStore:
             merged = self._dedupe(new, spec).checkpoint(eager=True)
             self._write(name, merged, "overwrite")
             return merged, merged.select(*spec.key)
-        new = self._dedupe(new, spec)
-        touched = new.select(spec.part_expr().alias(spec.part_col)).distinct()
+        new = self._dedupe(new, spec).checkpoint(eager=True)
+        # Partition values are months or years, so the touched list is bounded by the calendar;
+        # as a literal filter it prunes the scan to those directories.
+        touched = [r[0] for r in new.select(spec.part_expr().alias("p")).distinct().collect()]
         old = (self.spark.read.parquet(self.path(name))
-               .join(touched, spec.part_col, "left_semi").drop(spec.part_col).select(*cols))
+               .filter(F.col(spec.part_col).isin(touched)).drop(spec.part_col).select(*cols))
         o = old.select(*[F.col(c).alias(f"o_{c}") for c in cols])
         cond = None
         for k in spec.key:
