@@ -47,3 +47,17 @@ def test_one_shuffle_of_the_bars(stored_bars, job):
 ])
 def test_no_python_on_executors(spark, small_dir, job):
     assert not PYTHON_NODES.search(physical_plan(job(spark, small_dir)))
+
+
+def test_store_range_reads_prune_partitions(spark, small_dir):
+    import datetime
+
+    from closingbell.plans import pipeline as pp
+    from closingbell.session import scratch_path
+    from closingbell.sources.store import DAILY, TableStore
+
+    store = TableStore(spark, scratch_path(spark, "pruning"))
+    pp.load_lines(store, datasets.lines(spark, small_dir), "all", datetime.datetime(2020, 1, 1))
+    plan = physical_plan(store.read_range(DAILY.name, "trading_date",
+                                          datetime.date(2025, 1, 1), datetime.date(2025, 2, 28)))
+    assert re.search(r"PartitionFilters: \[[^\]]*part_month", plan), plan
