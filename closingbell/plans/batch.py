@@ -26,8 +26,10 @@ def _store(spark: SparkSession) -> TableStore:
 
 
 def run_eod_refresh(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Load the files of a session range (default: all), then refresh rollups and returns."""
-    return pp.run_eod_refresh(_store(spark), ds.lines(spark, data_dir), start, end)
+    """Load the files of a session range (default: all), register dimensions, then refresh rollups and returns."""
+    t = InputTables(spark, data_dir)
+    return pp.run_eod_refresh(_store(spark), ds.lines(spark, data_dir), start, end,
+                              series_master=t.series_master, security_master=t.security_master)
 
 
 def refresh_rollups(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:

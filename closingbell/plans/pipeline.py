@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_param, month_start, week_start
 from closingbell.operators import bars as bar_ops
+from closingbell.operators import dimensions as dims
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
-from closingbell.sources.store import DAILY, MONTHLY, RETURNS, WEEKLY, TableStore
+from closingbell.sources.store import DAILY, MONTHLY, RETURNS, SECURITY, SERIES, WEEKLY, TableStore
 
 BAR_STORE_COLUMNS = bar_ops.BAR_COLUMNS + ["file_path", "landed_at"]
 
@@ -96,12 +97,34 @@ def refresh_returns(store: TableStore, changed: DataFrame) -> int:
     return r_changed.count()
 
 
+def register_dimensions(store: TableStore, lines: DataFrame, run_id: str, series_master: DataFrame,
+                        security_master: DataFrame) -> tuple[int, int]:
+    """Bring the stored series and security dimensions up to date with a loaded batch.
+
+    Unseen series codes among the batch's kept lines are added; new symbols are
+    added as active with their symbol as name, and every traded symbol takes
+    the series of its latest stored bar (a late file for an old session never
+    rewinds it). The first run starts from the given masters. Files whose
+    stated dates disagree with their names are logged for the run.
+    """
+    store.append_run("date_mismatches", bar_ops.session_date_mismatches(lines), run_id)
+    series_now = store.read(SERIES.name) if store.exists(SERIES.name) else series_master
+    store.replace(SERIES.name, dims.register_series(series_now, bar_ops.kept_lines(lines)))
+    security_now = store.read(SECURITY.name) if store.exists(SECURITY.name) else security_master
+    latest = store.read(DAILY.name).select("symbol", "trading_date", "code")
+    store.replace(SECURITY.name, dims.register_securities(security_now, latest))
+    return store.read(SERIES.name).count(), store.read(SECURITY.name).count()
+
+
 def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
-                    logged_at: datetime.datetime | None = None, run_id: str | None = None) -> DataFrame:
+                    logged_at: datetime.datetime | None = None, run_id: str | None = None,
+                    series_master: DataFrame | None = None, security_master: DataFrame | None = None) -> DataFrame:
     """Load files of sessions ``start``..``end`` (inclusive), then refresh rollups and returns.
 
-    Derived steps are skipped when the load changed nothing. Returns one row per
-    step with the number of rows it wrote.
+    With the series and security masters given, the stored dimensions are
+    registered after the load. Derived steps are skipped when the load changed
+    nothing. Returns one row per step with the number of rows it wrote (the
+    dimension steps report the dimension's size).
     """
     spark = lines.sparkSession
     run_id = run_id or new_run_id()
@@ -113,6 +136,9 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
     changed = load_lines(store, lines, run_id, logged_at).checkpoint(eager=True)
     n_changed = changed.count()
     steps = [("load_daily_bars", n_changed)]
+    if series_master is not None and security_master is not None:
+        n_series, n_securities = register_dimensions(store, lines, run_id, series_master, security_master)
+        steps += [("register_series", n_series), ("register_securities", n_securities)]
     if n_changed:
         weeks, months = refresh_rollups(store, changed.select("trading_date").distinct())
         steps += [("refresh_weekly", weeks), ("refresh_monthly", months),

@@ -42,8 +42,13 @@ MONTHLY = TableSpec("monthly_bars", ["symbol", "year", "month"], "part_year", la
 RETURNS = TableSpec("returns", ["symbol", "calculation_date"], "part_month", _month_of("calculation_date"))
 QUARANTINE = TableSpec("quarantine", ["file_path", "line_no"], "run_id", lambda: F.col("run_id"))
 REFRESH_LOG = TableSpec("refresh_log", ["trading_date", "run_id"], "run_id", lambda: F.col("run_id"))
+DATE_MISMATCHES = TableSpec("date_mismatches", ["file_path", "run_id"], "run_id", lambda: F.col("run_id"))
+# Dimensions are small and rewritten whole, so they are not partitioned.
+SERIES = TableSpec("series", ["code"], None, None)
+SECURITY = TableSpec("security", ["symbol"], None, None)
 
-SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, QUARANTINE, REFRESH_LOG]}
+SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, QUARANTINE, REFRESH_LOG, DATE_MISMATCHES,
+                             SERIES, SECURITY]}
 
 
 class TableStore:
@@ -67,7 +72,8 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """A stored table without its partition column."""
         spec = SPECS[name]
-        return self.spark.read.parquet(self.path(name)).drop(spec.part_col)
+        table = self.spark.read.parquet(self.path(name))
+        return table.drop(spec.part_col) if spec.part_col else table
 
     def read_range(self, name: str, date_col: str, start, end) -> DataFrame:
         """Rows of a month-partitioned table dated ``start`` to ``end`` (inclusive), reading only their partitions."""
@@ -90,7 +96,9 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> None:
         """Write the whole table anew (used for full rebuilds)."""
         staged = df.checkpoint(eager=True)
-        if self.exists(name):
+        if not SPECS[name].part_col:
+            staged.write.mode("overwrite").parquet(self.path(name))
+        elif self.exists(name):
             (staged.withColumn(SPECS[name].part_col, SPECS[name].part_expr())
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(SPECS[name].part_col).parquet(self.path(name)))

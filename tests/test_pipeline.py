@@ -76,3 +76,23 @@ def test_retention_and_deletion_on_the_store(spark, small_dir):
     for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name):
         table = store.read(name)
         assert table.count() > 0 and table.filter(F.col("symbol") == gone).count() == 0
+
+
+def test_stored_dimensions_follow_the_loads(spark, small_dir):
+    from closingbell.sources.store import SECURITY, SERIES
+    from closingbell.sources.tables import InputTables
+
+    t = InputTables(spark, small_dir)
+    store = TableStore(spark, scratch_path(spark, "dims"))
+    lines = ds.lines(spark, small_dir)
+    cut = F.lit("2024-06-01 00:00:00").cast("timestamp")
+    for part in (lines.filter(F.col("landed_at") > cut), lines.filter(F.col("landed_at") <= cut)):
+        steps = {r.step: r.rows for r in pp.run_eod_refresh(
+            store, part, series_master=t.series_master, security_master=t.security_master).collect()}
+        assert steps["register_series"] > 0 and steps["register_securities"] > 0
+    assert _same(store.read(SERIES.name), ds.series(spark, small_dir))
+    assert _same(store.read(SECURITY.name), ds.securities(spark, small_dir))
+    from closingbell.operators.bars import session_date_mismatches
+
+    logged = spark.read.parquet(store.path("date_mismatches")).drop("run_id")
+    assert _same(logged, session_date_mismatches(lines))
