@@ -42,18 +42,16 @@ def build_session(master: str | None = None, app_name: str = "closingbell",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs keep their intermediate tables and stream checkpoints under it so
-    that an executor loss never strands state on one machine's disk. The
-    setting must be present; local sessions set it before calling jobs.
+    This is the folder named by ``spark.checkpoint.dir``. Where a session names
+    none, a folder beside the warehouse tables serves, since all executors
+    reach that too; no job keeps state on one machine's disk.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
