@@ -19,9 +19,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    model = sentencepiece_codec.read_model()
-    ids = _texts(spark, data_dir).select("doc_id", sentencepiece_codec.encode(F.col("text"), model).alias("ids"))
-    both = ids.select("doc_id", "ids", sentencepiece_codec.decode(F.col("ids"), model).alias("decoded"))
+    both = sentencepiece_codec.tokenized(_texts(spark, data_dir), sentencepiece_codec.read_model())
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,4 +1,4 @@
-"""SentencePiece byte-pair encoding and decoding as column functions.
+"""SentencePiece byte-pair encoding and decoding of text columns.
 
 The encoder fills a table that holds, for every prefix of a word, the last
 token of that prefix's encoding. That token is unique: of all vocabulary
@@ -16,15 +16,19 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000  # twice so many take about 100 MB in each Python worker
 CACHED_LENGTH = 64
+CACHED_PAIRS = 300_000
+ROWS_AT_ONCE = 256
 START = -1
 
 
@@ -62,8 +66,9 @@ class PieceCodec:
         for piece, n in self.token.items():
             self.automaton.add_word(piece, (len(piece), n))
         self.automaton.make_automaton()
-        self.stays_apart: dict[tuple[int, int], bool] = {}
+        self.stays_apart: dict[int, bool] = {}
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
         self.raw = [p.piece.replace(SPACE, " ").encode() if p.type == kinds.NORMAL else b"" for p in proto.pieces]
         for value, i in byte_ids.items():
@@ -77,31 +82,34 @@ class PieceCodec:
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging the best-scored neighbours, leftmost first, until none can be merged."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.score.get(a + b, float("-inf")), -i)
-                            for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == float("-inf"):
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, none = list(text), float("-inf")
+        scores = [self.score.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(scores))):
+                scores[i] = self.score.get(parts[i] + parts[i + 1], none)
         return parts
 
     def _compatible(self, before: int, token: int) -> bool:
         """Whether the two tokens stay as they are when they stand side by side."""
         pair = ([] if before == START else [self.text[before]]) + [self.text[token]]
-        known = self.stays_apart[before, token] = self.merged("".join(pair)) == pair
-        return known
+        if len(self.stays_apart) >= CACHED_PAIRS:
+            self.stays_apart.clear()
+        apart = self.stays_apart[before * len(self.text) + token] = self.merged("".join(pair)) == pair
+        return apart
 
     def encode_word(self, word: str) -> bytes:
         if len(word) == 1 and word not in self.token:
             return self.unknown(word)
         last, begin = [START] * (len(word) + 1), [0] * (len(word) + 1)
-        known, done = self.stays_apart, 0
+        known, tokens, done = self.stays_apart, len(self.text), 0
         for end, (size, token) in self.automaton.iter(word):
             if end < done:
                 continue  # this prefix already has its only token
             before = last[end + 1 - size]
-            fits = known.get((before, token))
+            fits = known.get(before * tokens + token)
             if fits or fits is None and self._compatible(before, token):
                 done = end + 1
                 last[done], begin[done] = token, done - size
@@ -119,12 +127,12 @@ class PieceCodec:
         for word in self.words.findall(self.prefix + text.replace(" ", SPACE)):
             ids = cache.get(word)
             if ids is None:
-                ids = self.encode_word(word)
+                ids = self.older.get(word) or self.encode_word(word)
                 if len(word) <= CACHED_LENGTH:
-                    if len(cache) >= CACHED_WORDS:
-                        cache.clear()
                     cache[word] = ids
             out.append(ids)
+        if len(cache) >= CACHED_WORDS:  # words in use return from the older half
+            self.cache, self.older = {}, cache
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
@@ -144,24 +152,25 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """The ids of ``text`` (array<int>), without begin or end ids; null for null, no ids for empty text."""
-    import numpy as np
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        codec = codec_of(model)
-        return pd.Series([None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts], dtype=object)
-
-    return ids(text)
+def tokenized(documents: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``documents`` with ``ids`` (array<int>, no begin or end ids) of a text column and ``decoded``, the text they give.
 
+    A null text gives nulls, an empty one no ids. Columns of these names are
+    replaced. Rows are worked on a few at a time, so long texts need little memory.
+    """
+    kept = documents.drop("ids", "decoded")
 
-def decode(ids: Column, model: bytes) -> Column:
-    """The text that an array of ids stands for; null for null."""
-
-    @F.pandas_udf("string")
-    def text(arrays: pd.Series) -> pd.Series:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
-        return pd.Series([None if a is None else codec.decode(a.tolist()) for a in arrays], dtype=object)
-
-    return text(ids)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = part.column(text).to_pylist()
+                ids = [None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts]
+                decoded = [None if i is None else codec.decode(i.tolist()) for i in ids]
+                new = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, "ids", "decoded"])
+
+    schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType())),
+                         StructField("decoded", StringType())])
+    return kept.mapInArrow(work, schema)

@@ -46,11 +46,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 def encode(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of the texts, and whether they decode to the same text again."""
-    model = sentencepiece_codec.read_model()
-    text = F.coalesce("text", F.lit(""))
-    encoded = documents.select("doc_id", "lang", "source", text.alias("text"), sentencepiece_codec.encode(text, model).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (sentencepiece_codec.decode(F.col("ids"), model) == F.col("text")).alias("same_text"))
+    texts = documents.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+    return (sentencepiece_codec.tokenized(texts, sentencepiece_codec.read_model())
+            .select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                    (F.col("decoded") == F.col("text")).alias("same_text")))
 
 
 STAGES = [
