@@ -169,12 +169,13 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, distan
     and of repeated rows with the same id and fingerprint one stays.
     """
     checkpoint_root(documents.sparkSession)
-    # Rows travel whole, so their columns can bear any name. Fingerprints are computed once.
-    marked = documents.select(F.struct("*").alias("row"), "doc_id",
-                              fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    groups = near_duplicate_groups(marked.select("doc_id", "fingerprint"), distance)
+    prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    groups = near_duplicate_groups(documents.select("doc_id", prints).checkpoint(), distance)
     # If ids repeat, the least id of a group can stand at several fingerprints: the least of them stays.
     kept = (groups.filter(F.col("least_id").eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min("fingerprint").alias("kept_print"), F.first("component_id").alias("kept_id")))
-    same = (F.col("fingerprint") == F.col("kept_print")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["fingerprint", "doc_id"]).select("row.*")
+            .groupBy("root").agg(F.min("fingerprint").alias("fingerprint"), F.first("component_id").alias("kept_id"))
+            .select("fingerprint", F.coalesce("kept_id", "fingerprint").alias("key")))
+    # Texts are shuffled once, by the same columns for both steps. Rows travel whole, so columns can bear any name.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"), prints)
+    rows = rows.select("row", "fingerprint", F.coalesce("doc_id", "fingerprint").alias("key"))
+    return (rows.join(kept, ["fingerprint", "key"], "left_semi").dropDuplicates(["fingerprint", "key"]).select("row.*"))
