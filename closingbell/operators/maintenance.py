@@ -95,10 +95,10 @@ def refresh_status(log: DataFrame) -> DataFrame:
         F.max("trading_date").alias("latest_date"))
 
 
-def pending_batch(log: DataFrame, batch_size: int = 500) -> DataFrame:
-    """The oldest ``batch_size`` dates whose current status is PENDING."""
+def pending_batch(log: DataFrame, batch_size: int | None = 500) -> DataFrame:
+    """The oldest ``batch_size`` dates whose current status is PENDING; with None, all of them."""
     pending = current_status(log).filter(F.col("status") == "PENDING").select("trading_date")
-    return pending.orderBy("trading_date").limit(batch_size)
+    return pending if batch_size is None else pending.orderBy("trading_date").limit(batch_size)
 
 
 def affected_periods(dates: DataFrame) -> DataFrame:

@@ -234,9 +234,9 @@ LATEST_COLUMNS = ["symbol", "calculation_date", "current_price", "return_1d", "r
 
 
 def latest_returns(history: DataFrame, security: DataFrame) -> DataFrame:
-    """Latest-date returns of equity-series securities."""
+    """Latest-date returns of equity-series securities, with the price one year back."""
     latest = on_latest_date(history, "calculation_date")
-    return latest.join(equity_symbols(security), "symbol", "left_semi").select(*LATEST_COLUMNS)
+    return latest.join(equity_symbols(security), "symbol", "left_semi").select(*LATEST_COLUMNS, "price_1y_ago")
 
 
 def returns_coverage(history: DataFrame) -> DataFrame:
@@ -249,13 +249,11 @@ def returns_coverage(history: DataFrame) -> DataFrame:
     )
 
 
-def breakout_count(latest: DataFrame, history: DataFrame, threshold: str = "0.98") -> DataFrame:
+def breakout_count(latest: DataFrame, threshold: str = "0.98") -> DataFrame:
     """Latest equities at or above ``threshold`` times their price one year back."""
-    past = history.select("symbol", "calculation_date", "price_1y_ago")
-    rows = latest.join(past, ["symbol", "calculation_date"], "inner")
     hit = F.col("price_1y_ago").isNotNull() & (
         F.col("current_price") >= F.lit(threshold).cast("decimal(3,2)") * F.col("price_1y_ago"))
-    return rows.agg(F.count_if(hit).alias("breakout_count"))
+    return latest.agg(F.count_if(hit).alias("breakout_count"))
 
 
 def trailing_peak(bars: DataFrame, n: int = PEAK_BARS) -> DataFrame:

@@ -41,18 +41,18 @@ def by_symbol(bars: DataFrame) -> DataFrame:
 
 def exact_ratio_pct(part: Column, whole: Column) -> Column:
     """Exact ``part / whole * 100`` for integer columns; NULL unless ``whole`` > 0."""
-    num = (part * F.lit(100)).cast(DecimalType(20, 0))
+    num = part.cast(DecimalType(20, 0)) * F.lit(100).cast(DecimalType(3, 0))
     den = whole.cast(DecimalType(20, 0))
     return F.when(whole > 0, F.try_divide(num, den))
 
 
 def period_measures(trades_type: str = "int") -> list[Column]:
     """Aggregate expressions shared by weekly and monthly bars."""
-    trades = F.sum("no_of_trades")
+    trades = F.try_sum("no_of_trades")
     if trades_type == "int":
         trades = trades.try_cast(IntegerType())
-    qty = F.sum("total_traded_qty")
-    delivered = F.sum("delivery_qty")
+    qty = F.try_sum("total_traded_qty")
+    delivered = F.try_sum("delivery_qty")
     return [
         F.max("code").alias("code"),
         F.min_by("open_price", "trading_date").alias("open_price"),

@@ -71,12 +71,12 @@ def _latest_returns(spark, data_dir):
     daily = ds.bars(spark, data_dir)
     history = rt.returns_history(daily)
     security = ds.securities(spark, data_dir, daily)
-    return daily, history, rt.latest_returns(history, security)
+    return daily, rt.latest_returns(history, security)
 
 
 def latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest returns of every equity-series security."""
-    return _latest_returns(spark, data_dir)[2]
+    return _latest_returns(spark, data_dir)[1].select(*rt.LATEST_COLUMNS)
 
 
 def returns_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +86,12 @@ def returns_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakout_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equities within 2% of, or above, their price one year back."""
-    _, history, latest = _latest_returns(spark, data_dir)
-    return rt.breakout_count(latest, history)
+    return rt.breakout_count(_latest_returns(spark, data_dir)[1])
 
 
 def breakout_count_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equities within 2% of, or above, their highest close of the last 252 sessions."""
-    daily, _, latest = _latest_returns(spark, data_dir)
+    daily, latest = _latest_returns(spark, data_dir)
     return rt.breakout_count_high(latest, daily)
 
 
@@ -108,8 +107,8 @@ def trading_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakout count, trading-day count and the top weekly symbols, as one row."""
-    daily, history, latest = _latest_returns(spark, data_dir)
-    count = rt.breakout_count(latest, history).select("breakout_count").scalar()
+    daily, latest = _latest_returns(spark, data_dir)
+    count = rt.breakout_count(latest).select("breakout_count").scalar()
     days = daily.select(F.count_distinct("trading_date")).scalar()
     top = rt.top_weekly(latest)
     symbols = F.transform(F.array_sort(F.collect_list(F.struct("rank", "symbol"))), lambda x: x["symbol"])

@@ -32,8 +32,8 @@ def run_eod_refresh(spark: SparkSession, data_dir: str, start=None, end=None) ->
                               series_master=t.series_master, security_master=t.security_master)
 
 
-def refresh_rollups(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
-    """Load all bars, then recompute the periods of every pending refresh-log date, batch by batch."""
+def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all bars, then recompute the periods of every pending refresh-log date."""
     store = _store(spark)
     pp.load_lines(store, ds.lines(spark, data_dir), pp.new_run_id(), datetime.datetime(1970, 1, 1))
     status = mt.current_status(InputTables(spark, data_dir).refresh_log)

@@ -25,6 +25,7 @@ from closingbell.operators import bars as bar_ops
 from closingbell.operators import dimensions as dims
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
+from closingbell.operators.maintenance import current_status
 from closingbell.sources.store import DAILY, MONTHLY, RETURNS, SECURITY, SERIES, WEEKLY, TableStore
 
 BAR_STORE_COLUMNS = bar_ops.BAR_COLUMNS + ["file_path", "landed_at"]
@@ -34,23 +35,58 @@ def new_run_id() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def log_dates(store: TableStore, dates: DataFrame, status: str, run_id: str, logged_at: datetime.datetime) -> None:
+    """Log a status for each date; a later status must have a later time."""
+    store.append_run("refresh_log", dates.select(
+        "trading_date",
+        F.lit(True).alias("needs_weekly"), F.lit(True).alias("needs_monthly"), F.lit(True).alias("needs_returns"),
+        F.lit(status).alias("status"), F.lit(None).cast("string").alias("error_message"),
+        F.lit(logged_at).cast("timestamp").alias("logged_at")), f"{run_id}-{status.lower()}")
+
+
+def unfinished_dates(store: TableStore) -> DataFrame:
+    """Dates whose bars may have changed without their weekly, monthly and returns rows following."""
+    if not store.exists("refresh_log"):
+        return store.spark.createDataFrame([], "trading_date date")
+    status = current_status(store.read("refresh_log"))
+    return status.filter(F.col("status") == "PENDING").select("trading_date").checkpoint(eager=True)
+
+
 def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
-    """Merge typed price lines into the stored bars; returns the changed (symbol, trading_date) keys."""
+    """Merge typed price lines into the stored bars; returns the changed (symbol, trading_date) keys.
+
+    All dates of the batch are logged as pending before the merge, so a load
+    that breaks off leaves a trace. Those that turn out unchanged are
+    completed right after it, unless an earlier run left them pending.
+    """
     valid, quarantined = bar_ops.split_kept(bar_ops.kept_lines(lines))
     store.append_run("quarantine", quarantined.select("file_path", "line_no", "symbol", "trading_date", "reason"),
                      run_id)
-    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=["file_path", "landed_at"])
+    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=["file_path", "landed_at"]).checkpoint()
+    dates, open_before = candidates.select("trading_date").distinct(), unfinished_dates(store)
+    log_dates(store, dates, "PENDING", run_id, logged_at)
     _, changed = store.merge(DAILY.name, candidates)
-    dates = changed.select("trading_date").distinct()
-    log = dates.select(
-        "trading_date",
-        F.lit(True).alias("needs_weekly"), F.lit(True).alias("needs_monthly"), F.lit(True).alias("needs_returns"),
-        F.lit("PENDING").alias("status"), F.lit(None).cast("string").alias("error_message"),
-        F.lit(logged_at).cast("timestamp").alias("logged_at"))
-    store.append_run("refresh_log", log, run_id)
+    same = dates.join(changed, "trading_date", "left_anti").join(open_before, "trading_date", "left_anti")
+    log_dates(store, same, "COMPLETED", f"{run_id}-unchanged", logged_at + datetime.timedelta(milliseconds=1))
     return changed
 
 
+def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime) -> tuple[int, int, int]:
+    """Refresh weekly, monthly and returns rows for all unfinished dates, then log those as completed.
+
+    This covers the dates of the latest load and of every earlier run that
+    stopped before its refresh was done. Returns the rows written to each table.
+    """
+    dates = unfinished_dates(store)
+    if not dates.take(1):
+        return 0, 0, 0
+    weeks, months = refresh_rollups(store, dates)
+    touched = store.read(DAILY.name).join(dates, "trading_date", "left_semi").select("symbol", "trading_date")
+    returns = refresh_returns(store, touched.checkpoint(eager=True))
+    log_dates(store, dates, "COMPLETED", run_id, logged_at + datetime.timedelta(milliseconds=2))
+    return weeks, months, returns
+
+
 def _add_months(day: datetime.date, n: int) -> datetime.date:
     """The first day of the month ``n`` months after ``day``'s month (``day`` is a first of month)."""
     index = day.year * 12 + day.month - 1 + n
@@ -123,7 +159,7 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
 
     With the series and security masters given, the stored dimensions are
     registered after the load. Derived steps are skipped when the load changed
-    nothing. Returns one row per step with the number of rows it wrote (the
+    nothing and no earlier run left any undone. Returns one row per step with the number of rows it wrote (the
     dimension steps report the dimension's size).
     """
     spark = lines.sparkSession
@@ -139,12 +175,8 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
     if series_master is not None and security_master is not None:
         n_series, n_securities = register_dimensions(store, lines, run_id, series_master, security_master)
         steps += [("register_series", n_series), ("register_securities", n_securities)]
-    if n_changed:
-        weeks, months = refresh_rollups(store, changed.select("trading_date").distinct())
-        steps += [("refresh_weekly", weeks), ("refresh_monthly", months),
-                  ("refresh_returns", refresh_returns(store, changed))]
-    else:
-        steps += [("refresh_weekly", 0), ("refresh_monthly", 0), ("refresh_returns", 0)]
+    weeks, months, returns = refresh_derived(store, run_id, logged_at)
+    steps += [("refresh_weekly", weeks), ("refresh_monthly", months), ("refresh_returns", returns)]
     return spark.createDataFrame(steps, "step string, rows bigint")
 
 
@@ -190,7 +222,8 @@ def apply_retention(store: TableStore, as_of=None, years: int = 3) -> DataFrame:
     """
     daily = store.read(DAILY.name)
     day = daily.select(F.max("trading_date")).scalar() if as_of is None else date_param(as_of)
-    cutoff = F.add_months(day, -12 * years)
+    # Resolved now, since the first rewrite below replaces the files that it is read from.
+    cutoff = F.lit(daily.select(F.add_months(day, -12 * years)).first()[0])
     store.keep_where(DAILY.name, F.col("trading_date") >= cutoff)
     if store.exists(WEEKLY.name):
         store.keep_where(WEEKLY.name, F.col("week_start_date") >= cutoff)
@@ -202,8 +235,8 @@ def apply_retention(store: TableStore, as_of=None, years: int = 3) -> DataFrame:
 
 
 def delete_securities(store: TableStore, symbols: DataFrame) -> DataFrame:
-    """Remove the given symbols' daily, weekly, monthly and returns rows from the store."""
+    """Remove the given symbols' security, daily, weekly, monthly and returns rows from the store."""
     gone = symbols.select("symbol").distinct().checkpoint(eager=True)
-    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name):
+    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name, SECURITY.name):
         store.delete_symbols(name, gone)
     return stored_counts(store)

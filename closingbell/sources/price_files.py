@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,8 @@ from pyspark.sql import functions as F
 
 from closingbell.sources import price_lines as pl
 
-# Generic field slots for one CSV line; more than either layout uses.
-_SLOTS = 24
-_SLOT_SCHEMA = ", ".join(f"c{i} string" for i in range(_SLOTS))
+# A comma and the field after it, quoted or plain; lines get a comma in front.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # Header names that mark the legacy layout.
 LEGACY_MARKERS = ("TOTTRDVAL", "PREVCLOSE")
 FILES_SCHEMA = "file_path string, landed_at timestamp, content string"
@@ -59,18 +59,15 @@ def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataF
 
 
 def _unzip_first_member(batches):
-    """Per archive, the first member decoded as UTF-8 with replacement; corrupt archives are skipped."""
+    """Per archive, the first member decoded as UTF-8 with replacement; NULL for one that can't be read."""
     for batch in batches:
         out = {"file_path": [], "landed_at": [], "content": []}
         for path, landed, data in zip(batch["path"], batch["modificationTime"], batch["content"]):
             try:
                 with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                    names = archive.namelist()
-                    if not names:
-                        continue
-                    text = archive.read(names[0]).decode("utf-8", errors="replace")
-            except (zipfile.BadZipFile, OSError, EOFError, KeyError):
-                continue
+                    text = archive.read(archive.namelist()[0]).decode("utf-8", errors="replace")
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, LookupError, RuntimeError):
+                text = None  # damaged, empty, encrypted or packed by an unknown method
             out["file_path"].append(path)
             out["landed_at"].append(landed)
             out["content"].append(text)
@@ -90,21 +87,32 @@ def read_zip_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataF
                           .option("recursiveFileLookup", "true").load(path))
 
 
+def csv_fields(line):
+    """All fields of a CSV line as an array, however many there are; empty fields are NULL."""
+    def plain(field):
+        quoted = F.length(field) >= 2
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted & field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), plain)
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank data line: file, landing time, header fields, line number, line fields."""
     text = F.regexp_replace(F.col("content"), r"^\x{FEFF}", "")
     split = files.select("file_path", "landed_at", F.split(text, "\r?\n").alias("lines"))
-    header = F.from_csv(F.col("lines").getItem(0), _SLOT_SCHEMA)
     with_header = split.select(
         "file_path", "landed_at",
-        F.transform(F.array(*[header[f"c{i}"] for i in range(_SLOTS)]),
-                    lambda h: F.upper(F.trim(h))).alias("header"),
+        F.transform(csv_fields(F.get("lines", F.lit(0))), lambda h: F.upper(F.trim(h))).alias("header"),
         F.posexplode("lines").alias("pos", "line"))
     body = with_header.filter((F.col("pos") > 0) & (F.trim("line") != ""))
-    fields = F.from_csv(F.col("line"), _SLOT_SCHEMA)
-    return body.select(
-        "file_path", "landed_at", "header", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.array(*[fields[f"c{i}"] for i in range(_SLOTS)]).alias("fields"))
+    return body.select("file_path", "landed_at", "header", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                       csv_fields(F.col("line")).alias("fields"))
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Archives that could not be opened, to be reported; they give no lines."""
+    return files.filter(F.col("content").isNull()).select("file_path", "landed_at")
 
 
 def _field(name: str):

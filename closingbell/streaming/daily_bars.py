@@ -65,12 +65,10 @@ def merge_batch(store_root: str, refresh_derived: bool = False):
         spark = batch.sparkSession
         store = TableStore(spark, store_root)
         logged_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        changed = pp.load_lines(store, batch, f"batch-{batch_id:08d}", logged_at)
+        run_id = f"batch-{batch_id:08d}"
+        pp.load_lines(store, batch, run_id, logged_at)
         if refresh_derived:
-            changed = changed.checkpoint(eager=True)
-            if changed.take(1):
-                pp.refresh_rollups(store, changed.select("trading_date").distinct())
-                pp.refresh_returns(store, changed)
+            pp.refresh_derived(store, run_id, logged_at)
     return process
 
 

@@ -96,3 +96,29 @@ def test_stored_dimensions_follow_the_loads(spark, small_dir):
 
     logged = spark.read.parquet(store.path("date_mismatches")).drop("run_id")
     assert _same(logged, session_date_mismatches(lines))
+
+
+def test_a_load_that_stops_before_its_refresh_is_finished_by_the_next_run(spark, small_dir):
+    """The first run breaks off after the merge; its replay changes no bar but must still refresh."""
+    from closingbell.operators.maintenance import current_status
+
+    store = TableStore(spark, scratch_path(spark, "crash"))
+    lines = ds.lines(spark, small_dir)
+    pp.load_lines(store, lines, "first", datetime.datetime(2025, 1, 1))
+    steps = {r.step: r.rows for r in pp.run_eod_refresh(store, lines).collect()}
+    assert steps["load_daily_bars"] == 0 and steps["refresh_weekly"] > 0 and steps["refresh_returns"] > 0
+    assert all(r.differing_rows == 0 for r in pp.compare_with_rebuild(store).collect())
+    assert {r.status for r in current_status(store.read("refresh_log")).collect()} == {"COMPLETED"}
+
+
+def test_retention_without_a_date_cuts_every_table(spark, small_dir):
+    from closingbell.sources.store import MONTHLY, WEEKLY
+
+    store = TableStore(spark, scratch_path(spark, "retention"))
+    pp.run_eod_refresh(store, ds.lines(spark, small_dir)).collect()
+    last = store.read(DAILY.name).agg(F.max("trading_date")).first()[0]
+    pp.apply_retention(store).collect()
+    cutoff = last.replace(year=last.year - 3)
+    assert store.read(DAILY.name).agg(F.min("trading_date")).first()[0] >= cutoff
+    assert store.read(WEEKLY.name).agg(F.min("week_start_date")).first()[0] >= cutoff
+    assert store.read(MONTHLY.name).agg(F.min("month_start_date")).first()[0] >= cutoff

@@ -140,3 +140,13 @@ def test_file_stream_resumes_with_new_files_only(spark, small_dir):
         assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
     log = spark.read.parquet(TableStore(spark, store_root).path("refresh_log"))
     assert log.select("run_id").distinct().count() >= 2
+
+
+def test_a_file_of_many_columns_loses_none(spark):
+    """The wide file and its quoted fields are made up for the test."""
+    extra = ",".join(f"X{i}" for i in range(40))
+    text = f'{extra},"SYMBOL",PREVCLOSE,CLOSE\n{extra.lower()},"A""B, C",,12.5\n'
+    files = spark.createDataFrame([("f.csv", None, text), ("broken.zip", None, None)], pf.FILES_SCHEMA)
+    row = pf.legacy_raw_lines(pf.file_lines(files)).collect()
+    assert [(r.symbol, r.prevclose, r.close, r.line_no) for r in row] == [('A"B, C', None, "12.5", 2)]
+    assert [r.file_path for r in pf.unreadable_files(files).collect()] == ["broken.zip"]

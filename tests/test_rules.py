@@ -223,3 +223,16 @@ def test_date_spellings(spark, text, day):
 def test_unreadable_date_parameter_is_refused():
     with pytest.raises(ValueError):
         parse_date_param("31.07.2024")
+
+
+def test_quantities_beyond_their_type_give_null_not_an_error(spark):
+    from closingbell.operators.rollups import exact_ratio_pct, period_measures
+
+    bars = spark.sql("""select '2025-01-0' || n as day, 'EQ' code, 1.0 open_price, 1.0 high_price, 1.0 low_price,
+        1.0 close_price, q total_traded_qty, 1.0 turnover_lacs, 1L no_of_trades, q delivery_qty
+        from values (1, 9000000000000000000L), (2, 9000000000000000000L) as t(n, q)""")
+    bars = bars.withColumn("trading_date", F.to_date("day"))
+    row = bars.agg(*period_measures()).first()
+    assert row.total_traded_qty is None and row.total_delivery_qty is None and row.total_trades == 2
+    one = spark.range(1).select(exact_ratio_pct(F.lit(10 ** 17), F.lit(2 * 10 ** 17)).alias("p")).first()
+    assert one.p == 50
