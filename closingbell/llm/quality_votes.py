@@ -92,7 +92,7 @@ def votes(measures: Column) -> Column:
     return F.struct(
         rule(words, words >= 40, words < 20).alias("enough_words"),
         rule(symbols, symbols < 0.01, symbols > 0.05).alias("few_symbols"),
-        rule(repeats, repeats < 0.05, repeats > 0.2).alias("few_repeats"),
+        rule(repeats, repeats < 0.05, repeats > 0.3).alias("few_repeats"),
         rule(lines, lines <= 1, lines >= 5).alias("own_lines"),
         rule(capitals, capitals < 0.1, capitals > 0.3).alias("few_capitals"),
         rule(echoes, echoes < 0.03, echoes > 0.1).alias("no_echoes"),
@@ -111,8 +111,8 @@ class Kind(NamedTuple):
 
 
 # Good documents come first. Bad ones are bad in different ways, so each rule starts with a kind that it catches.
-START = [Kind(0.86, [0.01] * len(RULES))] + [
-    Kind(0.02, [0.9 if caught == rule else 0.1 for rule in RULES]) for caught in RULES]
+START = [Kind(0.86, [0.001] * len(RULES))] + [
+    Kind(0.02, [0.9 if caught == rule else 0.02 for rule in RULES]) for caught in RULES]
 
 
 def good_probability(votes: Column, kinds: list[Kind]) -> Column:
@@ -136,8 +136,10 @@ def estimate(voted: DataFrame, steps: int = 200) -> list[Kind]:
     alike = [(tuple(row["votes"]), row["count"]) for row in voted.groupBy("votes").count().collect()]
     total, kinds = sum(count for _, count in alike), START
     for _ in range(steps if total else 0):
-        # One made-up vote on each side keeps every share between 0 and 1.
-        sums = [[0.0, [[1.0, 1.0] for _ in RULES]] for _ in kinds]
+        # The starting rates stay in as made-up votes. On good documents they outnumber the real ones: one rule
+        # alone can't show whether it found a kind of bad documents or errs on good ones.
+        sums = [[0.0, [[made_up * (1 - bad), made_up * bad] for bad in kind.bad_votes]]
+                for kind, made_up in zip(START, [3 * total] + [1] * len(RULES))]
         for cast, count in alike:
             weights = [kind.share * math.prod(bad if vote == BAD else 1 - bad if vote == GOOD else 1.0
                                               for vote, bad in zip(cast, kind.bad_votes)) for kind in kinds]
