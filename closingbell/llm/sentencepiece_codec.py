@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED_WORDS = 300_000  # twice so many take about 100 MB in each Python worker
+CACHED_WORDS = 150_000  # twice so many take about 50 MB in each Python worker
 CACHED_LENGTH = 64
-CACHED_PAIRS = 300_000
-ROWS_AT_ONCE = 256
+CACHED_PAIRS = 150_000
+ROWS_AT_ONCE = 128
 START = -1
 
 
