@@ -102,10 +102,10 @@ def import_bars_strict(lines: DataFrame, series: DataFrame) -> tuple[DataFrame,
 
 
 def register_securities_strict(security: DataFrame, bars: DataFrame) -> DataFrame:
-    """Strict mode: add unseen symbols without a name; leave known ones alone."""
-    latest = latest_codes(bars)
-    new = latest.join(security.select("symbol"), "symbol", "left_anti").select(
-        "symbol", F.col("latest_code").alias("code"),
+    """Strict mode: add unseen symbols without a name, in the series of their first bar; leave known ones alone."""
+    first = bars.groupBy("symbol").agg(F.min_by("code", "trading_date").alias("first_code"))
+    new = first.join(security.select("symbol"), "symbol", "left_anti").select(
+        "symbol", F.col("first_code").alias("code"),
         F.lit(None).cast("string").alias("company_name"),
         F.lit(None).cast("string").alias("sector"),
         F.lit(ACTIVE).alias("status"))

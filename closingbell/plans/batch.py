@@ -17,7 +17,9 @@ from closingbell.operators.bars import BAR_COLUMNS
 from closingbell.plans import datasets as ds
 from closingbell.plans import pipeline as pp
 from closingbell.session import scratch_path
-from closingbell.sources.store import DAILY, TableStore
+from closingbell.operators.dimensions import register_securities_strict as with_new_symbols
+from closingbell.plans import loading
+from closingbell.sources.store import DAILY, SECURITY, TableStore
 from closingbell.sources.tables import InputTables
 
 
@@ -67,3 +69,11 @@ def apply_late_corrections(spark: SparkSession, data_dir: str, since: str = "202
     daily = spark.createDataFrame([("daily_bars", stored.count(), daily_diff)],
                                   "table_name string, row_count bigint, differing_rows bigint")
     return daily.unionByName(pp.compare_with_rebuild(store))
+
+
+def register_securities_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the security dimension as a strict import leaves it: new symbols without a name, known ones unchanged."""
+    store = _store(spark)
+    store.replace(SECURITY.name, with_new_symbols(InputTables(spark, data_dir).security_master,
+                                                  loading.import_bars_strict(spark, data_dir)))
+    return store.read(SECURITY.name)

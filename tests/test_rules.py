@@ -236,3 +236,12 @@ def test_quantities_beyond_their_type_give_null_not_an_error(spark):
     assert row.total_traded_qty is None and row.total_delivery_qty is None and row.total_trades == 2
     one = spark.range(1).select(exact_ratio_pct(F.lit(10 ** 17), F.lit(2 * 10 ** 17)).alias("p")).first()
     assert one.p == 50
+
+
+def test_strict_import_adds_new_symbols_without_a_name(spark):
+    known = spark.createDataFrame([("OLD", "EQ", "Old Ltd", "Steel", "ACTIVE")],
+                                  "symbol string, code string, company_name string, sector string, status string")
+    bars = spark.createDataFrame([("NEW", "BE", "2025-01-01"), ("NEW", "EQ", "2025-01-02"), ("OLD", "BE", "2025-01-02")],
+                                 "symbol string, code string, trading_date string")
+    rows = sorted(tuple(r) for r in dims.register_securities_strict(known, bars).collect())
+    assert rows == [("NEW", "BE", None, None, "ACTIVE"), ("OLD", "EQ", "Old Ltd", "Steel", "ACTIVE")]
