@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import (language_id, personal_data, quality_votes, secret_scan, sentencepiece_codec, simhash,
-                             source_mix, vector_index, warc)
+from closingbell.llm import (language_id, license_scan, personal_data, quality_votes, secret_scan,
+                             sentencepiece_codec, simhash, source_mix, vector_index, warc)
 from closingbell.llm.spans import base_digest, count_kind, written
 from closingbell.session import checkpoint_root, scratch_path
 from closingbell.sources.tables import read_table
@@ -32,6 +32,11 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         base_digest(F.col("found")).alias("base_sha256"), written(F.col("found")).alias("spans"))
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are a known licence from end to end, by the digest of their normalised text."""
+    return license_scan.identified(_texts(spark, data_dir))
+
+
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, and where each stands."""
     found = _texts(spark, data_dir).select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))

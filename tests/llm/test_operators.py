@@ -15,8 +15,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from closingbell.llm import (language_id, personal_data, quality_votes, secret_scan, sentencepiece_codec, simhash,
-                             source_mix, vector_index, warc)
+from closingbell.llm import (language_id, license_scan, personal_data, quality_votes, secret_scan,
+                             sentencepiece_codec, simhash, source_mix, vector_index, warc)
 from closingbell.llm.components import component_roots
 from closingbell.session import scratch_path
 
@@ -191,3 +191,11 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     found = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string").select(language_id.language(F.col("text"), model).alias("l"))
     assert [r.l.lang for r in found.collect()] == ["und"] * 3
     assert language_id.identify("abc", language_id.learn(learned.limit(0)))[0] == "und"
+
+
+def test_whole_licences_are_recognised_in_any_form(spark):
+    mit = license_scan.KNOWN["MIT"]
+    texts = ["The MIT Licence\n\nCopyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", "\r\n  "), mit.replace(" copy, ", " "),
+             "© 2021 X\n" + license_scan.KNOWN["ISC"].replace(",", " ;"), None, "", "...", "Released under the MIT License."]
+    found = license_scan.identified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate(["MIT", None, "ISC", None, None, None, None]))
