@@ -15,7 +15,7 @@ import string
 
 from pyspark.sql import Column
 
-from closingbell.llm.spans import SPANS, each_text
+from closingbell.llm.spans import each_spans, each_text
 
 KINDS = ["email", "ip", "card", "phone", "iban", "local_phone", "ssn"]  # the order at equal starts
 CONTEXT_LENGTH = 40
@@ -101,7 +101,7 @@ def mask(text: str) -> str:
 
 def personal_spans(text: Column) -> Column:
     """Personal data of a text column as spans in order of position; null for null, none for empty text."""
-    return each_text(find_personal_data, text, SPANS)
+    return each_spans(find_personal_data, text)
 
 
 def masked(text: Column) -> Column:

@@ -16,7 +16,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column
 
-from closingbell.llm.spans import SPANS, each_text
+from closingbell.llm.spans import each_spans
 
 KINDS = ["assign", "access", "hex", "user", "key", "endpoint"]  # the order at equal starts
 ROLE = {"assign": "secret", "hex": "secret", "key": "secret", "access": "id", "user": "id", "endpoint": "place"}
@@ -73,4 +73,4 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool, float, int]]:
 
 def secret_spans(text: Column) -> Column:
     """Secrets of a text column as spans in order of position; null for null, none for empty text."""
-    return each_text(find_secrets, text, SPANS)
+    return each_spans(find_secrets, text)

@@ -135,6 +135,10 @@ class PieceCodec:
             self.cache, self.older = {}, cache
         return b"".join(out)
 
+    def forget_words(self) -> None:
+        """Empty the word caches, so that a worker that goes on to other jobs doesn't hold them."""
+        self.cache, self.older = {}, {}
+
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
@@ -142,7 +146,7 @@ class PieceCodec:
 
 @lru_cache(maxsize=2)
 def codec_of(model: bytes) -> PieceCodec:
-    """One codec per model and Python worker; its caches serve all tasks of the worker."""
+    """One codec per model and Python worker, since building it takes half a second."""
     return PieceCodec(model)
 
 
@@ -170,6 +174,7 @@ def tokenized(documents: DataFrame, model: bytes, text: str = "text") -> DataFra
                 decoded = [None if i is None else codec.decode(i.tolist()) for i in ids]
                 new = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, "ids", "decoded"])
+        codec.forget_words()
 
     schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType())),
                          StructField("decoded", StringType())])

@@ -9,23 +9,40 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+TEXTS_AT_ONCE = 128
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean,score:double,link:int>>"
 
 
 def each_text(function: Callable[[str], object], text: Column, returns: str) -> Column:
-    """``function`` of every text in the column; null stays null."""
+    """``function`` of every text in the column; null stays null.
 
-    @F.pandas_udf(returns)
-    def apply(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else function(t) for t in texts], dtype=object)
+    Only a few texts at a time become Python strings, so a batch of long texts needs little memory.
+    """
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], kind)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.slice(at, TEXTS_AT_ONCE).to_pylist()
+            parts.append(pa.array([None if t is None else function(t) for t in some], kind))
+        return pa.concat_arrays(parts)
 
     return apply(text)
 
 
+def each_spans(find: Callable[[str], list[tuple]], text: Column) -> Column:
+    """The spans that ``find`` gives for every text, as a column of type ``SPANS``."""
+    names = [field.name for field in DataType.fromDDL(SPANS).elementType]
+    return each_text(lambda t: [dict(zip(names, span)) for span in find(t)], text, SPANS)
+
+
 def count_kind(spans: Column, kind: str) -> Column:
     """Number of base spans of one kind."""
     return F.size(F.filter(spans, lambda s: s["base"] & (s["kind"] == kind))).cast("long")
