@@ -41,7 +41,7 @@ def equity_universe(bars: DataFrame, security: DataFrame) -> DataFrame:
             .join(eq, "symbol", "left_semi"))
 
 
-def _mean(col: Column) -> Column:
+def exact_mean(col: Column) -> Column:
     """Exact mean of a decimal column (sum over count, no intermediate rounding)."""
     return F.try_divide(F.sum(col), F.count(col).cast(DecimalType(20, 0)))
 
@@ -67,7 +67,7 @@ def market_breadth_history(universe: DataFrame) -> DataFrame:
         gainers.alias("gainers"),
         F.count_if(F.col("r") < 0).alias("losers"),
         F.count_if(F.col("r") == 0).alias("unchanged"),
-        round_to_double(_mean(F.col("r")), 4).alias("avg_return_1d"),
+        round_to_double(exact_mean(F.col("r")), 4).alias("avg_return_1d"),
         round_to_double(F.try_divide((gainers * 100).cast(DecimalType(20, 0)),
                                      total.cast(DecimalType(20, 0))), 1).alias("advances_pct"),
         F.round(F.sum("turnover_lacs") / F.lit(LAKHS_PER_CRORE), 0).cast(LongType()).alias("total_turnover_cr"),
@@ -88,7 +88,7 @@ def tile_measures(df: DataFrame, key: str) -> DataFrame:
     """Per ``key``: stock count, mean move, best symbol, best and worst move."""
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("stock_count"),
-        round_to_double(_mean(F.col("ret")), 3).alias("avg_return"),
+        round_to_double(exact_mean(F.col("ret")), 3).alias("avg_return"),
         _best(F.col("symbol"), F.col("ret")).alias("best_symbol"),
         F.max("ret").cast("double").alias("best_return"),
         F.min("ret").cast("double").alias("worst_return"),
@@ -159,7 +159,7 @@ def market_trend(universe: DataFrame, as_of: Column, keep: str = "latest",
                  sessions: int = TREND_SESSIONS) -> DataFrame:
     """Equal-weight mean move per session of the 45-day window; ``keep`` latest or earliest 30."""
     daily = trend_sessions(universe, as_of).groupBy("trading_date").agg(
-        round_to_double(_mean(F.col("x")), 4).alias("avg_return"),
+        round_to_double(exact_mean(F.col("x")), 4).alias("avg_return"),
         F.count(F.lit(1)).alias("stock_count"))
     return _keep_sessions(daily, keep, sessions)
 
@@ -180,7 +180,7 @@ def distribution_candles(universe: DataFrame, as_of: Column, keep: str = "latest
                          sessions: int = TREND_SESSIONS) -> DataFrame:
     """Per session of the trend window, a candle of the cross-section of moves."""
     daily = trend_sessions(universe, as_of).groupBy("trading_date").agg(
-        *percentile_measures(F.col("x")), round_to_double(_mean(F.col("x")), 3).alias("close"))
+        *percentile_measures(F.col("x")), round_to_double(exact_mean(F.col("x")), 3).alias("close"))
     candles = daily.select(
         "trading_date", F.col("p25").alias("open"), F.col("p90").alias("high"),
         F.col("p10").alias("low"), "close", (F.col("close") >= F.col("p25")).alias("positive"))

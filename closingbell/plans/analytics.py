@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_param
+from closingbell.operators import long_term
 from closingbell.operators import market as mk
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
@@ -205,6 +206,19 @@ def ticker_tape(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return mk.ticker_tape(most_traded(spark, data_dir, as_of))
 
 
+# Long-term series ------------------------------------------------------------------------------
+
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of every bar adjusted for splits, bonuses and other corporate actions."""
+    return long_term.adjusted_bars(ds.bars(spark, data_dir))
+
+
+def sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight index of every sector with its fall from the peak."""
+    _, security, universe = _universe(spark, data_dir)
+    return long_term.sector_indices(universe, security)
+
+
 # Reporting views -------------------------------------------------------------------------------
 
 def equity_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.operators import audits
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import dimensions as dims
 from closingbell.plans import datasets as ds
@@ -95,6 +96,17 @@ def changed_dates(spark: SparkSession, data_dir: str, since: str = "2025-03-01 0
     return bar_ops.changed_sessions(ds.lines(spark, data_dir), F.lit(since))
 
 
+def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that later deliveries of a session changed."""
+    return audits.restatement_changes(ds.lines(spark, data_dir))
+
+
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values in bars, securities and series that break the stored tables' rules."""
+    t = InputTables(spark, data_dir)
+    return audits.rule_violations(ds.bars(spark, data_dir), t.security_master, t.series_master)
+
+
 # DuckDB restatements of the loading jobs, used by the tests.
 from closingbell.plans.reference_sql import div_round as _div_round, with_bars as _with_bars, with_lines as _with_lines
 
