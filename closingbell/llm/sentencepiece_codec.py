@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from closingbell.llm.spans import hand_over_in_small_batches
+
 SPACE = "▁"  # stands for a space inside pieces
 CACHED_WORDS = 150_000  # twice so many take about 50 MB in each Python worker
 CACHED_LENGTH = 64
 CACHED_PAIRS = 150_000
-ROWS_AT_ONCE = 128
 START = -1
 
 
@@ -160,20 +161,19 @@ def tokenized(documents: DataFrame, model: bytes, text: str = "text") -> DataFra
     """``documents`` with ``ids`` (array<int>, no begin or end ids) of a text column and ``decoded``, the text they give.
 
     A null text gives nulls, an empty one no ids. Columns of these names are
-    replaced. Rows are worked on a few at a time, so long texts need little memory.
+    replaced. Rows are worked on a few megabytes at a time, so long texts need little memory.
     """
+    hand_over_in_small_batches(documents.sparkSession)
     kept = documents.drop("ids", "decoded")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                texts = part.column(text).to_pylist()
-                ids = [None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts]
-                decoded = [None if i is None else codec.decode(i.tolist()) for i in ids]
-                new = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=[*part.schema.names, "ids", "decoded"])
+            texts = batch.column(text).to_pylist()
+            ids = [None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts]
+            decoded = [None if i is None else codec.decode(i.tolist()) for i in ids]
+            new = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, "ids", "decoded"])
         codec.forget_words()
 
     schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType())),

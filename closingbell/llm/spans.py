@@ -10,29 +10,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-TEXTS_AT_ONCE = 128
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean,score:double,link:int>>"
 
 
-def each_text(function: Callable[[str], object], text: Column, returns: str) -> Column:
-    """``function`` of every text in the column; null stays null.
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Let Spark pass texts to Python a few megabytes at a time, unless the session sets a limit of its own.
 
-    Only a few texts at a time become Python strings, so a batch of long texts needs little memory.
+    By default a batch has 10,000 rows however long they are, and each running task holds several copies of it.
     """
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, BATCH_BYTES))
+
+
+def each_text(function: Callable[[str], object], text: Column, returns: str) -> Column:
+    """``function`` of every text in the column; null stays null."""
     kind = to_arrow_type(DataType.fromDDL(returns))
+    hand_over_in_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts.slice(at, TEXTS_AT_ONCE).to_pylist()
-            parts.append(pa.array([None if t is None else function(t) for t in some], kind))
-        return pa.concat_arrays(parts)
+        return pa.array([None if t is None else function(t) for t in texts.to_pylist()], kind)
 
     return apply(text)
 
