@@ -87,6 +87,26 @@ def current_status(log: DataFrame) -> DataFrame:
     return log.groupBy("trading_date").agg(F.max_by("status", order).alias("status"))
 
 
+def stale_sessions(valid_lines: DataFrame, log: DataFrame) -> DataFrame:
+    """Sessions whose weekly, monthly or returns rows may lag behind their bars, and why.
+
+    ``unlogged``: the log lacks the session; ``unfinished``: its status isn't
+    COMPLETED; ``changed``: a file with a valid bar landed after its last
+    entry. ``valid_lines`` are the kept lines that can become bars.
+    """
+    loaded = valid_lines.groupBy("trading_date").agg(F.count_distinct("symbol").alias("bar_count"),
+                                                     F.max("landed_at").alias("landed_at"))
+    logged = (log.filter(F.col("trading_date").isNotNull()).groupBy("trading_date")
+              .agg(F.max_by("status", F.struct("logged_at", "status")).alias("current_status"),
+                   F.max("logged_at").alias("logged_at"), F.lit(True).alias("logged")))
+    reason = (F.when(F.col("logged").isNull(), F.lit("unlogged"))
+              .when(~F.col("current_status").eqNullSafe(F.lit("COMPLETED")), F.lit("unfinished"))
+              .when(loaded["landed_at"] > logged["logged_at"], F.lit("changed")))
+    return (loaded.join(logged, "trading_date", "full_outer").withColumn("reason", reason)
+            .filter(F.col("reason").isNotNull())
+            .select("trading_date", "current_status", "reason", F.coalesce("bar_count", F.lit(0)).alias("bar_count")))
+
+
 def refresh_status(log: DataFrame) -> DataFrame:
     """Per current status: number of dates, earliest and latest date."""
     return current_status(log).groupBy("status").agg(

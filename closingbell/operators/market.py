@@ -100,11 +100,14 @@ def _session_moves(universe: DataFrame, as_of: Column) -> DataFrame:
     return universe.filter(F.col("trading_date") == as_of).select("symbol", ret.alias("ret"))
 
 
+def _sector_labels(security: DataFrame) -> DataFrame:
+    named = security.filter(F.col("sector").isNotNull() & (F.col("sector") != ""))
+    return named.select("symbol", F.col("sector").alias("label"))
+
+
 def sector_heatmap(universe: DataFrame, security: DataFrame, as_of: Column) -> DataFrame:
     """Sector tiles of one session: sectors of at least three equities, top 16 by mean move."""
-    sectors = security.filter(F.col("sector").isNotNull() & (F.col("sector") != "")) \
-        .select("symbol", F.col("sector").alias("label"))
-    moves = _session_moves(universe, as_of).join(sectors, "symbol", "inner")
+    moves = _session_moves(universe, as_of).join(_sector_labels(security), "symbol", "inner")
     tiles = tile_measures(moves, "label").filter(F.col("stock_count") >= SECTOR_MIN_STOCKS)
     order = [F.desc("avg_return"), F.asc("label")]
     top = tiles.orderBy(*order).limit(SECTOR_TILES)
@@ -143,6 +146,27 @@ def heatmap(sector_tiles: DataFrame, band_tiles: DataFrame) -> DataFrame:
     return both.orderBy("_order").drop("_order")
 
 
+def leading_tiles(universe: DataFrame, security: DataFrame) -> DataFrame:
+    """For every session, the heatmap's mode and its tile with the highest mean move, ties to the lower tile."""
+    moves = universe.select("trading_date", "symbol",
+                            F.round(pct_change(F.col("close_price"), F.col("prev_close")), 3).alias("ret"))
+
+    def leading(tiled: DataFrame, mode: str, least_stocks: int) -> DataFrame:
+        tiles = (tiled.groupBy("trading_date", "label")
+                 .agg(F.count(F.lit(1)).alias("stocks"), round_to_double(exact_mean(F.col("ret")), 3).alias("mean"))
+                 .filter(F.col("stocks") >= least_stocks))
+        return tiles.groupBy("trading_date").agg(F.count(F.lit(1)).alias(f"{mode}_tiles"),
+                                                 _best(F.col("label"), F.col("mean")).alias(mode))
+
+    sectors = leading(moves.join(_sector_labels(security), "symbol", "inner"), "sector", SECTOR_MIN_STOCKS)
+    bands = leading(moves.withColumn("label", return_band(F.col("ret")).cast("string")), "bucket", BAND_MIN_STOCKS)
+    by_sector = F.col("sector_tiles") >= MIN_SECTOR_TILES
+    mode = F.when(by_sector, F.lit("sector")).when(F.col("bucket").isNotNull(), F.lit("bucket"))
+    return sectors.join(bands, "trading_date", "full_outer").select(
+        "trading_date", mode.alias("heatmap_mode"),
+        F.when(by_sector, F.col("sector")).otherwise(F.col("bucket")).alias("top_tile"))
+
+
 def trend_sessions(universe: DataFrame, as_of: Column, days: int = TREND_WINDOW_DAYS) -> DataFrame:
     """Universe bars dated from ``as_of`` minus ``days`` to ``as_of``, with unrounded move."""
     inside = (F.col("trading_date") >= F.date_sub(as_of, days)) & (F.col("trading_date") <= as_of)

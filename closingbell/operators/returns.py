@@ -249,11 +249,25 @@ def returns_coverage(history: DataFrame) -> DataFrame:
     )
 
 
+def breaks_out(threshold: str = "0.98") -> Column:
+    """Whether the price is at or above ``threshold`` times that of one year back."""
+    return F.col("price_1y_ago").isNotNull() & (
+        F.col("current_price") >= F.lit(threshold).cast("decimal(3,2)") * F.col("price_1y_ago"))
+
+
 def breakout_count(latest: DataFrame, threshold: str = "0.98") -> DataFrame:
     """Latest equities at or above ``threshold`` times their price one year back."""
-    hit = F.col("price_1y_ago").isNotNull() & (
-        F.col("current_price") >= F.lit(threshold).cast("decimal(3,2)") * F.col("price_1y_ago"))
-    return latest.agg(F.count_if(hit).alias("breakout_count"))
+    return latest.agg(F.count_if(breaks_out(threshold)).alias("breakout_count"))
+
+
+def session_leaders(history: DataFrame, security: DataFrame, min_price: int = 10) -> DataFrame:
+    """For every session, the number of equities that break out and the one with the best one-week return."""
+    ranked = (F.col("current_price") > F.lit(min_price)) & F.col("return_1w").isNotNull()
+    order = F.when(ranked, F.struct((-F.col("return_1w")).alias("fall"), F.col("symbol")))
+    equities = history.join(equity_symbols(security), "symbol", "left_semi")
+    return equities.groupBy(F.col("calculation_date").alias("trading_date")).agg(
+        F.count_if(breaks_out()).alias("breakout_count"),
+        F.min_by("symbol", order).alias("top_symbol"), F.min_by("return_1w", order).alias("top_return_1w"))
 
 
 def trailing_peak(bars: DataFrame, n: int = PEAK_BARS) -> DataFrame:

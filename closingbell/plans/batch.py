@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators import maintenance as mt
-from closingbell.operators.bars import BAR_COLUMNS
+from closingbell.operators.bars import BAR_COLUMNS, daily_bars_with_lineage
+from closingbell.operators.dimensions import register_securities
+from closingbell.operators.returns import returns_history
+from closingbell.plans import dashboard
 from closingbell.plans import datasets as ds
 from closingbell.plans import pipeline as pp
 from closingbell.session import scratch_path
 from closingbell.operators.dimensions import register_securities_strict as with_new_symbols
 from closingbell.plans import loading
-from closingbell.sources.store import DAILY, SECURITY, TableStore
+from closingbell.sources.store import DAILY, REFRESH_LOG, RETURNS, SECURITY, TableStore
 from closingbell.sources.tables import InputTables
 
 
@@ -71,6 +74,24 @@ def apply_late_corrections(spark: SparkSession, data_dir: str, since: str = "202
     return daily.unionByName(pp.compare_with_rebuild(store))
 
 
+def recover_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every session that the refresh log doesn't show as finished; one row for each, with the reason."""
+    store, t = _store(spark), InputTables(spark, data_dir)
+    log = t.refresh_log.withColumn("logged_at", F.col("logged_at").cast("timestamp"))
+    store.append_run(REFRESH_LOG.name, log, "earlier")
+    return pp.recover_refresh(store, ds.lines(spark, data_dir))
+
+
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bars, securities and returns, then replay the dashboard for every session from them."""
+    store = _store(spark)
+    store.replace(DAILY.name, daily_bars_with_lineage(ds.lines(spark, data_dir)))
+    bars = store.read(DAILY.name)
+    store.replace(SECURITY.name, register_securities(InputTables(spark, data_dir).security_master, bars))
+    store.replace(RETURNS.name, returns_history(bars))
+    return dashboard.every_session(store)
+
+
 def register_securities_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the security dimension as a strict import leaves it: new symbols without a name, known ones unchanged."""
     store = _store(spark)

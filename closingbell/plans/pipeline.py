@@ -25,8 +25,8 @@ from closingbell.operators import bars as bar_ops
 from closingbell.operators import dimensions as dims
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
-from closingbell.operators.maintenance import current_status
-from closingbell.sources.store import DAILY, MONTHLY, RETURNS, SECURITY, SERIES, WEEKLY, TableStore
+from closingbell.operators.maintenance import current_status, stale_sessions
+from closingbell.sources.store import DAILY, MONTHLY, REFRESH_LOG, RETURNS, SECURITY, SERIES, WEEKLY, TableStore
 
 BAR_STORE_COLUMNS = bar_ops.BAR_COLUMNS + ["file_path", "landed_at"]
 
@@ -35,12 +35,13 @@ def new_run_id() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def log_dates(store: TableStore, dates: DataFrame, status: str, run_id: str, logged_at: datetime.datetime) -> None:
+def log_dates(store: TableStore, dates: DataFrame, status: str, run_id: str, logged_at: datetime.datetime,
+              error: str | None = None) -> None:
     """Log a status for each date; a later status must have a later time."""
     store.append_run("refresh_log", dates.select(
         "trading_date",
         F.lit(True).alias("needs_weekly"), F.lit(True).alias("needs_monthly"), F.lit(True).alias("needs_returns"),
-        F.lit(status).alias("status"), F.lit(None).cast("string").alias("error_message"),
+        F.lit(status).alias("status"), F.lit(error).cast("string").alias("error_message"),
         F.lit(logged_at).cast("timestamp").alias("logged_at")), f"{run_id}-{status.lower()}")
 
 
@@ -49,7 +50,7 @@ def unfinished_dates(store: TableStore) -> DataFrame:
     if not store.exists("refresh_log"):
         return store.spark.createDataFrame([], "trading_date date")
     status = current_status(store.read("refresh_log"))
-    return status.filter(F.col("status") == "PENDING").select("trading_date").checkpoint(eager=True)
+    return status.filter(~F.col("status").eqNullSafe(F.lit("COMPLETED"))).select("trading_date").checkpoint(eager=True)
 
 
 def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
@@ -71,20 +72,50 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     return changed
 
 
-def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime) -> tuple[int, int, int]:
-    """Refresh weekly, monthly and returns rows for all unfinished dates, then log those as completed.
+def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime,
+                    dates: DataFrame | None = None) -> tuple[int, int, int]:
+    """Refresh weekly, monthly and returns rows for ``dates``, then log those as completed.
 
-    This covers the dates of the latest load and of every earlier run that
-    stopped before its refresh was done. Returns the rows written to each table.
+    By default these are all unfinished dates: those of the latest load and
+    of every earlier run that stopped or failed before its refresh was done.
+    Returns are refreshed even if the rollups fail; the dates are then logged
+    as failed and the error is raised. A store that lacks one of the tables
+    gets all of it. Returns the rows written to each table.
     """
-    dates = unfinished_dates(store)
+    dates = unfinished_dates(store) if dates is None else dates
     if not dates.take(1):
         return 0, 0, 0
-    weeks, months = refresh_rollups(store, dates)
-    touched = store.read(DAILY.name).join(dates, "trading_date", "left_semi").select("symbol", "trading_date")
-    returns = refresh_returns(store, touched.checkpoint(eager=True))
-    log_dates(store, dates, "COMPLETED", run_id, logged_at + datetime.timedelta(milliseconds=2))
-    return weeks, months, returns
+    complete = all(store.exists(table.name) for table in (WEEKLY, MONTHLY, RETURNS))
+    bars = store.read(DAILY.name).select("symbol", "trading_date")
+    touched = (bars.join(dates, "trading_date", "left_semi") if complete else bars).checkpoint(eager=True)
+    written, errors = {}, []
+    for refresh, changed in ((refresh_rollups, dates if complete else touched.select("trading_date").distinct()),
+                             (refresh_returns, touched)):
+        try:
+            written[refresh] = refresh(store, changed)
+        except Exception as error:
+            errors.append(error)
+    status, message = ("FAILED", str(errors[0])) if errors else ("COMPLETED", None)
+    log_dates(store, dates, status, run_id, logged_at + datetime.timedelta(milliseconds=2), message)
+    if errors:
+        raise errors[0]
+    return *written[refresh_rollups], written[refresh_returns]
+
+
+def recover_refresh(store: TableStore, lines: DataFrame, logged_at: datetime.datetime | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Find every session that an interrupted or failed run may have left stale, and refresh it.
+
+    Bars that the run had not stored yet are stored first. Returns one row
+    per stale session with its status before, the reason and its bars; a
+    second run finds none. Stopped at any point, it can simply run again.
+    """
+    valid = bar_ops.split_kept(bar_ops.kept_lines(lines))[0].checkpoint(eager=True)
+    stale = stale_sessions(valid, store.read(REFRESH_LOG.name)).checkpoint(eager=True)
+    store.merge(DAILY.name, bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=["file_path", "landed_at"]))
+    logged_at = logged_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    refresh_derived(store, run_id or new_run_id(), logged_at, stale.select("trading_date"))
+    return stale
 
 
 def _add_months(day: datetime.date, n: int) -> datetime.date:

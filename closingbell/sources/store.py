@@ -84,12 +84,26 @@ class TableStore:
                 .filter(F.col(date_col).between(F.lit(start), F.lit(end)))
                 .drop(spec.part_col))
 
+    def latest_date(self, name: str, date_col: str):
+        """The latest ``date_col`` of a month-partitioned table, read from its last month alone; None if it is empty."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder, prefix = jvm.org.apache.hadoop.fs.Path(self.path(name)), f"{SPECS[name].part_col}="
+        names = [f.getPath().getName() for f in folder.getFileSystem(conf).listStatus(folder)]
+        month = max((n.removeprefix(prefix) for n in names if n.startswith(prefix)), default=None)
+        table = self.spark.read.parquet(self.path(name))
+        return table.filter(F.col(SPECS[name].part_col) == F.lit(month)).agg(F.max(date_col)).first()[0]
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], like.schema)
 
+    @staticmethod
+    def _partitioned(df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows with their partition column, gathered so that each partition gets few files of a good size."""
+        return df.withColumn(spec.part_col, spec.part_expr()).hint("rebalance", F.col(spec.part_col))
+
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
         spec = SPECS[name]
-        (df.withColumn(spec.part_col, spec.part_expr())
+        (self._partitioned(df, spec)
            .write.mode(mode).option("partitionOverwriteMode", "dynamic")
            .partitionBy(spec.part_col).parquet(self.path(name)))
 
@@ -99,7 +113,7 @@ class TableStore:
         if not SPECS[name].part_col:
             staged.write.mode("overwrite").parquet(self.path(name))
         elif self.exists(name):
-            (staged.withColumn(SPECS[name].part_col, SPECS[name].part_expr())
+            (self._partitioned(staged, SPECS[name])
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(SPECS[name].part_col).parquet(self.path(name)))
         else:
