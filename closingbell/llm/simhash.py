@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,11 +125,12 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _links(distance: int):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                a, b = group_links(list(batch["members"]), distance)
-                yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
+            if batch.num_rows:
+                buckets = [members.values.to_numpy() for members in batch.column("members")]
+                links = np.unique(np.stack(group_links(buckets, distance)), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(end, pa.int64()) for end in links], names=["a", "b"])
 
     return find
 
@@ -145,7 +146,7 @@ def close_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     return (prints.select("print", keys.alias("choice", "key"))
             .groupBy("choice", "key").agg(F.collect_list("print").alias("members"))
             .filter(F.size("members") > 1).select("members")
-            .mapInPandas(_links(distance), "a long, b long"))
+            .mapInArrow(_links(distance), "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, distance: int = 2) -> DataFrame:
