@@ -131,7 +131,7 @@ def mixed(documents: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
     are taken or left together. Documents without words are taken 0 times.
     """
     place = F.col("place")
-    picked = (place < F.col("low")) | (place <= F.col("last")) | place.eqNullSafe(F.col("extra"))
+    picked = (place < F.col("low")) | (place <= F.col("last")) | (place == F.col("extra"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(picked, F.lit(False)).cast("int")).otherwise(0)
     return (_join_sources(documents, plan).withColumn("place", _place(seed))
             .withColumn("copies", copies).select(*documents.columns, "source_size", "target", "copies"))

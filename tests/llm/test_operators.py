@@ -164,6 +164,15 @@ def test_sources_get_their_targets(spark):
         assert row.target <= 3 * sizes[row.source] + 1e-6 and abs(taken[row.source] - row.target) <= 200
 
 
+def test_whole_multiples_of_a_source_take_no_copy_more(spark):
+    # 2 of 102 documents can give 3 times their words at most; a single source gives its own words once.
+    hot = [(i, "b", 50) for i in range(100)] + [(200, "a", 30), (201, "a", 70)]
+    for rows, want in ((hot, {"a": 3}), ([(i, "only", 10 + i) for i in range(40)], {"only": 1})):
+        table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+        mixed = source_mix.mixed(table, source_mix.plan_mix(table)).collect()
+        assert {(r.source, r.copies) for r in mixed if r.source in want} == set(want.items())
+
+
 def test_archives_hold_every_page(spark):
     long = "<p>é" * 400
     pages = [(1, "http://a b\r\n", long), (2, None, long), (5, "http://x", long), (3, "u", None), (4, "u", ""), (6, "u", "short"), (7, "u", "short")]
