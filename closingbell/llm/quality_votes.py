@@ -1,9 +1,11 @@
 """Document quality from many weak rules instead of one strict list.
 
 Each rule looks at one measure of a text and votes for good, for bad, or
-abstains. No rule is trusted as it stands: expectation-maximisation estimates
-from all documents how accurate each rule is and how common good documents
-are. A document's votes then give the probability that it is good.
+abstains; a measure far beyond the limit is a vote for glaringly bad. No rule
+is trusted as it stands: expectation-maximisation estimates from all documents
+how accurate each rule is and how common good documents are. A document's
+votes then give the probability that it is good, so one rule that errs does
+not cost a clean document.
 
 Everything runs as DataFrame expressions. Documents with the same votes are
 alike, so the estimation works on one count for every combination of votes,
@@ -23,8 +25,8 @@ from closingbell.session import checkpoint_root
 
 BLANK = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words
-GOOD, BAD = 1, -1
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_echoes"]
+GOOD, BAD, GLARING = 1, -1, -2
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_echoes", "n_lines"]
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -74,6 +76,7 @@ def measured(documents: DataFrame, text: str = "text", into: str = "measures") -
         repeated_words(F.col(words)),
         F.length(whole) - F.length(F.regexp_replace(whole, r"\p{Lu}", "")),
         F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
+        F.size(lines),
     ]
     return (documents.withColumn(words, F.array_remove(F.split(whole, BLANK), ""))
             .withColumn(into, F.struct(*[value.cast("long").alias(name) for name, value in zip(MEASURES, values)]))
@@ -81,22 +84,23 @@ def measured(documents: DataFrame, text: str = "text", into: str = "measures") -
 
 
 def votes(measures: Column) -> Column:
-    """One vote per rule: 1 for good, -1 for bad, 0 to abstain."""
-    def rule(value: Column, good: Column, bad: Column) -> Column:
-        return F.when(bad, BAD).when(good, GOOD).otherwise(0).cast("int")
+    """One vote per rule: 1 for good, -1 for bad, -2 for glaringly bad, 0 to abstain."""
+    def rule(good: Column, bad: Column, glaring: Column = F.lit(False)) -> Column:
+        return F.when(glaring, GLARING).when(bad, BAD).when(good, GOOD).otherwise(0).cast("int")
 
     words, chars = F.greatest(measures["n_words"], F.lit(1)), F.greatest(measures["word_chars"], F.lit(1))
     share = lambda name, whole: measures[name] / whole
     symbols, repeats, capitals = share("n_symbols", chars), share("n_repeat_words", words), share("n_capitals", chars)
-    echoes, length, lines = share("n_echoes", words), chars / words, measures["n_dup_lines"]
+    echoes, length, lines = share("n_echoes", words), chars / words, share("n_dup_lines", F.greatest(measures["n_lines"], F.lit(1)))
     return F.struct(
-        rule(words, words >= 40, words < 20).alias("enough_words"),
-        rule(symbols, symbols < 0.01, symbols > 0.05).alias("few_symbols"),
-        rule(repeats, repeats < 0.05, repeats > 0.3).alias("few_repeats"),
-        rule(lines, lines <= 1, lines >= 5).alias("own_lines"),
-        rule(capitals, capitals < 0.1, capitals > 0.3).alias("few_capitals"),
-        rule(echoes, echoes < 0.03, echoes > 0.1).alias("no_echoes"),
-        rule(length, length.between(4, 7), ~length.between(2.5, 10)).alias("usual_words"),
+        rule(words >= 40, words < 20, words < 10).alias("enough_words"),
+        rule(symbols < 0.01, symbols > 0.05, symbols > 0.07).alias("few_symbols"),
+        rule(repeats < 0.05, repeats > 0.3, repeats > 0.5).alias("few_repeats"),
+        rule(lines < 0.2, lines > 0.4, lines > 0.7).alias("own_lines"),
+        rule(capitals < 0.1, capitals > 0.3, capitals > 0.5).alias("few_capitals"),
+        rule(echoes < 0.03, echoes > 0.1, echoes > 0.3).alias("no_echoes"),
+        # Never glaring: some scripts put no spaces between words.
+        rule(length.between(4, 7), ~length.between(2.5, 10)).alias("usual_words"),
     )
 
 
@@ -104,53 +108,71 @@ RULES = ["enough_words", "few_symbols", "few_repeats", "own_lines", "few_capital
 
 
 class Kind(NamedTuple):
-    """A kind of documents: its share of all, and how often each rule votes bad on it, unless it abstains."""
+    """A kind of documents: its share of all, and how often each rule casts each vote on it, unless it abstains."""
 
     share: float
-    bad_votes: list[float]
+    rates: list[dict[int, float]]
 
 
 # Good documents come first. Bad ones are bad in different ways, so each rule starts with a kind that it catches.
-START = [Kind(0.86, [0.001] * len(RULES))] + [
-    Kind(0.02, [0.9 if caught == rule else 0.02 for rule in RULES]) for caught in RULES]
+CAUGHT, MISSED = {GOOD: 0.05, BAD: 0.05, GLARING: 0.9}, {GOOD: 0.96, BAD: 0.03, GLARING: 0.01}
+START = [Kind(0.86, [{GOOD: 0.9795, BAD: 0.02, GLARING: 0.0005}] * len(RULES))] + [
+    Kind(0.02, [CAUGHT if caught == rule else MISSED for rule in RULES]) for caught in RULES]
+MADE_UP = 10  # documents that vote by the starting rates, whatever the number of real ones
 
 
 def good_probability(votes: Column, kinds: list[Kind]) -> Column:
     """Probability that a document with these votes is good."""
     def weight(kind: Kind) -> Column:
         logs = F.lit(math.log(kind.share))
-        for rule, bad in zip(RULES, kind.bad_votes):
-            logs += F.when(votes[rule] == BAD, math.log(bad)).when(votes[rule] == GOOD, math.log(1 - bad)).otherwise(0.0)
+        for rule, rates in zip(RULES, kind.rates):
+            cast = F.when(votes[rule] == GOOD, math.log(rates[GOOD]))
+            for vote in (BAD, GLARING):
+                cast = cast.when(votes[rule] == vote, math.log(rates[vote]))
+            logs += cast.otherwise(0.0)
         return F.exp(logs)
 
     weights = [weight(kind) for kind in kinds]
     return weights[0] / sum(weights[1:], weights[0])
 
 
+def _rates(at: int, rule: int, cast: dict[int, float]) -> dict[int, float]:
+    """How often a rule casts each vote on the kind at position ``at``, from the votes counted there.
+
+    Two things stay as they start, because they say what the kinds are: good
+    documents are hardly ever glaringly bad, and those that a rule catches
+    mostly are. Else votes of one rule alone could count for either kind.
+    """
+    start = START[at].rates[rule]
+    if at == rule + 1:
+        return start
+    free = (GOOD, BAD) if at == 0 else (GOOD, BAD, GLARING)
+    scale = sum(start[vote] for vote in free) / sum(cast[vote] for vote in free)
+    return start | {vote: cast[vote] * scale for vote in free}
+
+
 def estimate(voted: DataFrame, steps: int = 200) -> list[Kind]:
     """Expectation-maximisation over the ``votes`` of all documents.
 
     They are counted by combination of votes first; only those counts, at most
-    3 to the power of the number of rules, come to the driver.
+    4 to the power of the number of rules, come to the driver.
     """
     alike = [(tuple(row["votes"]), row["count"]) for row in voted.groupBy("votes").count().collect()]
     total, kinds = sum(count for _, count in alike), START
     for _ in range(steps if total else 0):
-        # The starting rates stay in as made-up votes. On good documents they outnumber the real ones: one rule
-        # alone can't show whether it found a kind of bad documents or errs on good ones.
-        sums = [[0.0, [[made_up * (1 - bad), made_up * bad] for bad in kind.bad_votes]]
-                for kind, made_up in zip(START, [3 * total] + [1] * len(RULES))]
+        sums = [[MADE_UP * kind.share, [{vote: MADE_UP * rate for vote, rate in rates.items()} for rates in kind.rates]]
+                for kind in START]
         for cast, count in alike:
-            weights = [kind.share * math.prod(bad if vote == BAD else 1 - bad if vote == GOOD else 1.0
-                                              for vote, bad in zip(cast, kind.bad_votes)) for kind in kinds]
+            weights = [kind.share * math.prod(rates[vote] for vote, rates in zip(cast, kind.rates) if vote) for kind in kinds]
+            whole = sum(weights)
             for weight, own in zip(weights, sums):
-                part = count * weight / sum(weights)
+                part = count * weight / whole
                 own[0] += part
-                for vote, sides in zip(cast, own[1]):
+                for vote, rates in zip(cast, own[1]):
                     if vote:
-                        sides[vote == BAD] += part
-        before, kinds = kinds, [Kind((own[0] + 1) / (total + len(kinds)), [bad / (good + bad) for good, bad in own[1]])
-                                for own in sums]
+                        rates[vote] += part
+        before, kinds = kinds, [Kind(share / (total + MADE_UP), [_rates(at, rule, cast) for rule, cast in enumerate(own)])
+                                for at, (share, own) in enumerate(sums)]
         if abs(kinds[0].share - before[0].share) < 1e-6:
             break
     return kinds

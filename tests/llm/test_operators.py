@@ -98,6 +98,18 @@ def test_votes_tell_junk_of_different_kinds_from_prose(spark):
     assert {r.measures: r["count"] for r in kept.groupBy("measures").count().collect()} == {"good": 300}
 
 
+def test_clean_documents_are_kept_where_one_rule_errs(spark):
+    draw = random.Random(11)
+    prose = lambda n, low=3, high=7: " ".join("".join(draw.choices("aeinorst", k=draw.randint(low, high))) for _ in range(n))
+    capitals = lambda text: "".join(c.upper() if i % 5 < 2 else c for i, c in enumerate(text))
+    rows = [("prose", prose(60)) for _ in range(300)] + [("junk", prose(60).replace(" ", "### ")) for _ in range(20)]
+    rows += [("refrain", "\n".join([prose(9) for _ in range(60)] + ["la la li"] * 7)) for _ in range(20)]
+    rows += [("few spaces", prose(60, 12, 20)) for _ in range(20)] + [("capitals", capitals(prose(60))) for _ in range(20)]
+    kept = quality_votes.good_documents(spark.createDataFrame(rows, "measures string, text string"))
+    assert {r.measures: r["count"] for r in kept.groupBy("measures").count().collect()} == {
+        "prose": 300, "refrain": 20, "few spaces": 20, "capitals": 20}
+
+
 def test_neighbours_are_found(spark):
     draw = np.random.default_rng(5)
     points = draw.normal(size=(3000, 16))
