@@ -27,6 +27,13 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){13,}")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.ASCII)
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9]{4})", re.ASCII)
+# Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 # Words that speak for a kind when they stand before it.
@@ -68,6 +75,25 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers, each cut to its country's length, as capitals or digits may follow it."""
+    found, done = [], 0
+    for begun in IBAN_START.finditer(text):
+        start = begun.start()
+        whole = IBAN.match(text, start) if start >= done else None
+        if not whole:
+            continue
+        places = [at for at in range(start, whole.end()) if text[at] != " "]
+        length = IBAN_LENGTHS.get(text[start:start + 2], len(places))
+        if length > len(places):
+            continue
+        end = places[length - 1] + 1
+        if (end == whole.end() or text[end] == " ") and passes_mod97(text[start:end].replace(" ", "")):
+            found.append((start, end))
+            done = end
+    return found
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int, bool, float, int]]:
     """Spans of ``text`` in order of position, with a score from 0 to 1."""
     found = [(start, end, "email") for start, end in _emails(text)]
@@ -76,7 +102,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, bool, float, int]
     found += [(*m.span(), "card") for m in CARD.finditer(text)
               if 14 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
-    found += [(*m.span(), "iban") for m in IBAN.finditer(text) if passes_mod97(m[0].replace(" ", ""))]
+    found += [(start, end, "iban") for start, end in _ibans(text)]
     found += [(*m.span(), "local_phone") for m in LOCAL_PHONE.finditer(text)]
     found += [(*m.span(), "ssn") for m in SSN.finditer(text)]
     spans = []

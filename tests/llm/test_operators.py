@@ -74,6 +74,17 @@ def test_personal_data_equals_plain_patterns_and_is_masked():
     assert personal_data.mask("GB82 WEST 1234 5698 7654 33 and 555 123-4567") == "GB82 WEST 1234 5698 7654 33 and 555 123-4567"
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published sample numbers, not real accounts.
+    samples = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32",
+               "HU42 1177 3016 1111 1018 0000 0000", "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947"]
+    for sample in samples + [s.replace(" ", "") for s in samples]:
+        for after in ("", ".", " BIC GEBABEBB", " 2024", " 1234 5678", " EUR 100", " and", " " + samples[0]):
+            want = "[IBAN]" + (" [IBAN]" if after.endswith(samples[0]) else after)
+            assert personal_data.mask("REF AB12 CDEF " + sample + after) == "REF AB12 CDEF " + want
+    assert personal_data.mask("BE68 5390 0754 7035 BIC") == "BE68 5390 0754 7035 BIC"
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     def plain(text):
         words, lines = WORD.findall(text or ""), [line for line in (text or "").split("\n") if WORD.search(line)]
