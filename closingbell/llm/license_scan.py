@@ -7,6 +7,9 @@ is taken, so one hash join with the digests of known licences names them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHA
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
-# Licence texts as published, without title and copyright line.
+# Short licence texts as published, without title and copyright line. The folder ``licenses`` holds the longer ones.
 KNOWN = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -43,7 +46,16 @@ granted.
 """ + _AS_IS,
 }
 TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License"],
-          "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"]}
+          "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+          "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"]}
+TERMS_END = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence, and is often left out
+# Other usual names for who gives the software in BSD licences: in the third clause, before "AS IS", and as not liable.
+BSD_NAMES = ["the copyright holder", "the copyright holders", "the copyright owner", "the author", "the University"]
+BSD_PARTIES = [("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT HOLDER OR CONTRIBUTORS"),
+               ("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS"),
+               ("REGENTS AND CONTRIBUTORS", "REGENTS OR CONTRIBUTORS"),
+               ("AUTHOR AND CONTRIBUTORS", "AUTHOR OR CONTRIBUTORS"), ("AUTHOR", "AUTHOR")]
 
 
 def canonical_digest(text: Column) -> Column:
@@ -57,9 +69,30 @@ def canonical_digest(text: Column) -> Column:
     return F.sha2(F.nullif(words, F.lit("")), 256)
 
 
+def license_texts() -> dict[str, str]:
+    """Every known licence as published, by its SPDX name."""
+    folder = files("closingbell.llm") / "licenses"
+    return KNOWN | {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+
+
+def _wordings(name: str, text: str) -> Iterator[str]:
+    """The forms in which a licence is usually copied."""
+    if name.startswith("BSD-"):
+        for holder in BSD_NAMES if name == "BSD-3-Clause" else BSD_NAMES[:1]:
+            for giver, liable in BSD_PARTIES:
+                yield (text.replace("name of " + BSD_NAMES[0], "name of " + holder)
+                       .replace(BSD_PARTIES[0][0], giver).replace(BSD_PARTIES[0][1], liable))
+        return
+    yield text
+    if TERMS_END in text:
+        terms = text.split(TERMS_END)[0]
+        yield from (terms, terms + TERMS_END)
+
+
 def known_licenses(documents: DataFrame) -> DataFrame:
     """``license`` and ``digest`` of the known licences, with and without their titles."""
-    texts = [(name, title + text) for name, text in KNOWN.items() for title in ["", *(t + "\n" for t in TITLES[name])]]
+    texts = [(name, title + wording) for name, text in license_texts().items() for wording in _wordings(name, text)
+             for title in ["", *(t + "\n" for t in TITLES.get(name, []))]]
     table = documents.sparkSession.createDataFrame(texts, "license string, text string")
     return table.select("license", canonical_digest(F.col("text")).alias("digest"))
 

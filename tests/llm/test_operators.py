@@ -231,3 +231,14 @@ def test_whole_licences_are_recognised_in_any_form(spark):
              "© 2021 X\n" + license_scan.KNOWN["ISC"].replace(",", " ;"), None, "", "...", "Released under the MIT License."]
     found = license_scan.identified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.license for r in found} == dict(enumerate(["MIT", None, "ISC", None, None, None, None]))
+
+
+def test_long_licences_are_recognised(spark):
+    texts = license_scan.license_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = [(name, text.upper().replace("\n", "\r\n")) for name, text in texts.items()]
+    rows += [("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), (None, texts["GPL-3.0"][:-3000]),
+             ("BSD-3-Clause", "BSD License\n\n" + texts["BSD-3-Clause"].replace("HOLDER OR", "OWNER OR"))]
+    table = spark.createDataFrame([(str(i), *row) for i, row in enumerate(rows)], "doc_id string, want string, text string")
+    found = {r.doc_id: r.license for r in license_scan.identified(table).collect()}
+    assert [found[str(i)] for i in range(len(rows))] == [want for want, _ in rows]
