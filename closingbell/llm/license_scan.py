@@ -18,7 +18,11 @@ from closingbell.session import checkpoint_root
 
 # Spellings that licences treat as the same, after lower-casing.
 EQUIVALENT = {"licence": "license", "sub-license": "sublicense", "https://": "http://", "©": "(c)", "&": "and"}
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\s*(?:\(c\)|[0-9])|\(c\)\s*[0-9]|all rights reserved)[^\n]*$"
+# What follows "copyright" where a line of a licence's own text happens to start with it; else a holder's name follows.
+NO_HOLDER = (r"(?:holders?|owners?|ownership|notices?|and|or|laws?|lines?|disclaimers?|interests?|on|permissions?|resulting|"
+             r"licenses?|also|like|those|treaty|are|if|doctrines|patent|statements?|of|the\s+(?:software|library|program))\b")
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright\s*(?:\(c\)|[0-9])|copyright:?[\x20\t]+(?!" + NO_HOLDER + r")[\p{L}<\[]|"
+                  r"\(c\)\s*[0-9]|all rights reserved)[^\n]*$")
 LIST_MARK = r"(?m)^\s*(?:[0-9]+[.)]|[*•-])\s+"
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE

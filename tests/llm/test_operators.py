@@ -242,3 +242,13 @@ def test_long_licences_are_recognised(spark):
     table = spark.createDataFrame([(str(i), *row) for i, row in enumerate(rows)], "doc_id string, want string, text string")
     found = {r.doc_id: r.license for r in license_scan.identified(table).collect()}
     assert [found[str(i)] for i in range(len(rows))] == [want for want, _ in rows]
+
+
+def test_copyright_lines_with_a_name_are_left_out_but_wrapped_text_is_not(spark):
+    lines = ["Copyright Some Company and contributors", "Copyright Jane Doe 2020", "  * Copyright: The Some Authors", "COPYRIGHT [yyyy] [name]"]
+    rows = [(name, f"{line}\n\n{license_scan.KNOWN[name]}") for line in lines for name in ("MIT", "ISC")]
+    for name, text in license_scan.license_texts().items():  # lines broken before each "copyright" inside the text
+        rows.append((name, re.sub(r"(?i)(?<=[a-z,;] )(?<!name of )(copyright )(?!\(c\)|[0-9])", r"\n\1", text)))
+    table = spark.createDataFrame([(str(i), *row) for i, row in enumerate(rows)], "doc_id string, want string, text string")
+    found = {r.doc_id: r.license for r in license_scan.identified(table).collect()}
+    assert [found[str(i)] for i in range(len(rows))] == [want for want, _ in rows]
