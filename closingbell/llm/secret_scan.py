@@ -3,7 +3,8 @@
 Assigned passwords and tokens, access key ids and long hexadecimal strings are
 reported wherever they stand. A user name, a bare 40-character key or a
 service address is weak evidence: it is reported only when a part that
-completes it stands within the same paragraph and near by. Each text's parts
+completes it stands within the same paragraph, and scores less the further
+away that part is. Each text's parts
 are sorted by position and joined as intervals, so the cost follows the
 number of parts, not of pairs.
 """
@@ -11,7 +12,7 @@ number of parts, not of pairs.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -21,8 +22,9 @@ from closingbell.llm.spans import each_spans
 KINDS = ["assign", "access", "hex", "user", "key", "endpoint"]  # the order at equal starts
 ROLE = {"assign": "secret", "hex": "secret", "key": "secret", "access": "id", "user": "id", "endpoint": "place"}
 COMPLETED_BY = {"user": ("secret",), "endpoint": ("secret",), "key": ("id", "place")}
-NEAR = 200
+NEAR = 200  # characters; beyond, the score falls with the distance
 
+PARAGRAPH_END = re.compile(r"\n[\x20\t\r]*\n")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -47,8 +49,9 @@ def _parts(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, bool, float, int]]:
-    """Spans of ``text`` in order; ``link`` is the start of the nearest part before or in reach that completes one."""
+    """Spans of ``text`` in order; ``link`` is the start of the nearest part in the paragraph that completes one."""
     parts = _parts(text)
+    ends = [m.start() for m in PARAGRAPH_END.finditer(text)] if any(kind in COMPLETED_BY for _, _, kind in parts) else []
     starts, reach = {}, {}
     for role in {ROLE[kind] for _, _, kind in parts}:
         own = [part for part in parts if ROLE[part[2]] == role]
@@ -60,14 +63,20 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool, float, int]]:
         if kind not in COMPLETED_BY:
             spans.append((kind, start, end, True, 1.0, None))
             continue
-        low = max(start - NEAR, text.rfind("\n\n", max(0, start - NEAR), start))
-        high = text.find("\n\n", end, end + NEAR)
-        high = end + NEAR if high < 0 else high
+        paragraph = bisect_left(ends, start)
+        low, high = ends[paragraph - 1] if paragraph else -1, ends[paragraph] if paragraph < len(ends) else len(text)
+        near = []
         for role in COMPLETED_BY[kind]:
-            before = bisect_left(starts.get(role, []), high)
-            if before and reach[role][before - 1][0] > low:
-                spans.append((kind, start, end, False, 0.5, reach[role][before - 1][1]))
-                break
+            own = starts.get(role, [])
+            after = bisect_right(own, start)
+            if after and reach[role][after - 1][0] > low:
+                before_end, link = reach[role][after - 1]
+                near.append((max(0, start - before_end), link))
+            if after < len(own) and own[after] < high:
+                near.append((max(0, own[after] - end), own[after]))
+        if near:
+            distance, link = min(near)
+            spans.append((kind, start, end, False, 0.5 * NEAR / max(NEAR, distance), link))
     return spans
 
 

@@ -57,6 +57,16 @@ def test_secrets_equal_plain_patterns_and_weak_parts_need_each_other():
     assert kinds("user=bob\n\npassword=hunter2hunter2") == ["assign"]
 
 
+def test_weak_parts_are_linked_across_their_whole_paragraph():
+    access, key = "AKIA" + "ABCDEFGH12345678", "aB3" * 13 + "x"  # made up
+    close, far = (f'{{"id": "{access}", {filler}"key": "{key}"}}' for filler in ("", '"size": 10, ' * 90))
+    for text in (close, far, far.replace(", ", ",\n")):
+        assert [(s[0], s[5]) for s in secret_scan.find_secrets(text)] == [("access", None), ("key", text.index(access))]
+    assert secret_scan.find_secrets(close)[1][4] > secret_scan.find_secrets(far)[1][4] > 0
+    for end in ("\n\n", "\r\n\r\n"):
+        assert [s[0] for s in secret_scan.find_secrets(access + end + key)] == ["access"]
+
+
 def test_personal_data_equals_plain_patterns_and_is_masked():
     patterns = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), ("card", r"[0-9]([\x20-]?[0-9])+"),
