@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm import (language_id, license_scan, personal_data, quality_votes, secret_scan,
-                             sentencepiece_codec, simhash, source_mix, vector_index, warc)
+from closingbell.llm import (centroids, language_id, license_scan, merkle, personal_data, quality_votes, secret_scan,
+                             sentencepiece_codec, sharding, simhash, source_mix, vector_index, warc)
 from closingbell.llm.spans import base_digest, count_kind, written
 from closingbell.session import checkpoint_root, scratch_path
 from closingbell.sources.tables import read_table
@@ -90,3 +90,42 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.learn(documents.filter(~held_out).select("text", "lang"))
     found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, for 40 shards of nearly equal bytes."""
+    checkpoint_root(spark)
+    data = sharding.text_bytes(F.col("text"))
+    rows = read_table(spark, data_dir, "documents").select(
+        F.struct("doc_id", (F.length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32")).alias("row"),
+        F.xxhash64(data).alias("text_hash")).select("row", "row.size", "text_hash").checkpoint()
+    return sharding.sharded(rows, 40).select("row.*", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
+                                             F.lit(None).cast("int").alias("grown_shard"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which a seventh of them is altered."""
+    count = F.col("n_chars")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = lambda n_chars: merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    rows = read_table(spark, data_dir, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), leaf(count).alias("leaf"),
+        F.when(altered & count.isNotNull(), leaf(count + 1)).alias("altered"))
+    proofs = merkle.manifest(rows.select("tree", "id", "leaf", F.coalesce("altered", "leaf").alias("presented")))
+    return proofs.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector, with the inertia of each cluster and of all."""
+    checkpoint_root(spark)
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found, centres = centroids.clustered(vectors)
+    found = found.checkpoint()
+    digests = spark.createDataFrame([(i, ",".join(map(str, centre))) for i, centre in enumerate(centres)],
+                                    "cluster int, components string")
+    # One row a cluster.
+    sums = (found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+            .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))).join(digests, "cluster"))
+    return (found.join(F.broadcast(sums), "cluster")
+            .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                    F.sha2("components", 256).alias("centroid_sha256")))
