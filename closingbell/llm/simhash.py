@@ -53,13 +53,13 @@ def text_fingerprint(text: str, shingle_words: int = 3) -> int:
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """SimHash of a text column (long); a null text has no words."""
-    return each_text(lambda t: text_fingerprint(t, shingle_words), F.coalesce(text, F.lit("")), "long")
+    return each_text(lambda t: text_fingerprint(t, shingle_words), F.coalesce(text, F.lit("")), "long", once=True)
 
 
 def _bit_planes(prints: np.ndarray) -> np.ndarray:
     """For every 64 fingerprints (a block), 64 words: word b holds bit b of each."""
     bits = np.unpackbits(prints.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8")[:, :, 0]
+    return np.ascontiguousarray(np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")).view("<u8")[:, :, 0]
 
 
 def close_lanes(queries: np.ndarray, planes: np.ndarray, blocks: np.ndarray, distance: int) -> np.ndarray:

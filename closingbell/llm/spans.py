@@ -27,8 +27,11 @@ def hand_over_in_small_batches(spark: SparkSession) -> None:
     spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, BATCH_BYTES))
 
 
-def each_text(function: Callable[[str], object], text: Column, returns: str) -> Column:
-    """``function`` of every text in the column; null stays null."""
+def each_text(function: Callable[[str], object], text: Column, returns: str, once: bool = False) -> Column:
+    """``function`` of every text in the column; null stays null.
+
+    With ``once``, Spark doesn't evaluate it again for filters that it derives from a join on the result.
+    """
     kind = to_arrow_type(DataType.fromDDL(returns))
     hand_over_in_small_batches(SparkSession.active())
 
@@ -36,7 +39,7 @@ def each_text(function: Callable[[str], object], text: Column, returns: str) ->
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([None if t is None else function(t) for t in texts.to_pylist()], kind)
 
-    return apply(text)
+    return (apply.asNondeterministic() if once else apply)(text)
 
 
 def each_spans(find: Callable[[str], list[tuple]], text: Column) -> Column:
