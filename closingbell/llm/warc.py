@@ -1,10 +1,12 @@
 """Write web pages to WARC archives and read archives back.
 
-Archives hold one gzip member per record, so a reader can start at any record
-and a damaged one costs no other. Pages with the same payload are stored once;
-the others become revisit records that name the stored one. Reading goes
-through an archive from front to back in chunks: each member is decompressed
-as it arrives, its lengths frame the record, and its digests are checked.
+Archives hold one gzip member per record, so a reader can start at any record.
+Pages with the same payload are stored once; the others become revisit records
+that name the stored one. Reading goes through an archive from front to back
+in chunks: each member is decompressed as it arrives, its lengths frame the
+record, and its digests are checked.
+A damaged member is reported and reading goes on at the next sound one.
+Records other than responses and revisits are passed over.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ ARCHIVE_BYTES = 1 << 28
 CHUNK = 1 << 20
 BATCH_BYTES = 1 << 25
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-          "verified boolean, payload binary")
+          "verified boolean, payload binary, archive string")
+MEMBER = b"\x1f\x8b\x08"  # the first bytes of every gzip member
 
 
 def _digest(data: bytes) -> str:
@@ -59,18 +62,35 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return gzip.compress(head + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def members(stream: BinaryIO) -> Iterator[bytes]:
-    """The decompressed content of each gzip member of a stream that is read in chunks."""
-    unpack, parts, data = zlib.decompressobj(31), [], stream.read(CHUNK)
-    while data:
-        parts.append(unpack.decompress(data))
-        data = unpack.unused_data
-        if unpack.eof:
-            yield b"".join(parts)
-            unpack, parts = zlib.decompressobj(31), []
-        data = data or stream.read(CHUNK)
-    if parts:
-        raise EOFError("the archive ends within a record")
+def members(stream: BinaryIO) -> Iterator[bytes | None]:
+    """The decompressed content of each gzip member of a stream that is read in chunks.
+
+    Where one can't be decompressed or ends early, None stands for it and for
+    all bytes up to the next member that can.
+    """
+    held, damaged = bytearray(stream.read(CHUNK)), False  # the compressed bytes from the current member's start on
+    while held:
+        unpack, parts, data = zlib.decompressobj(31), [], bytes(held)
+        try:
+            while True:
+                parts.append(unpack.decompress(data))
+                if unpack.eof:
+                    break
+                data = stream.read(CHUNK)
+                if not data:
+                    raise EOFError("the archive ends within a record")
+                held += data
+        except (zlib.error, EOFError):
+            if not damaged:
+                yield None
+            damaged, start = True, held.find(MEMBER, 1)
+            while start < 0 and (data := stream.read(CHUNK)):
+                held = held[-len(MEMBER) + 1:] + data
+                start = held.find(MEMBER)
+            held = held[start:] if start >= 0 else bytearray()
+            continue
+        yield b"".join(parts)
+        held, damaged = bytearray(unpack.unused_data or stream.read(CHUNK)), False
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -79,24 +99,32 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _page_id(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    number = re.fullmatch("<urn:page:(-?[0-9]+)>", urn or "")
+    return int(number[1]) if number else None
 
 
-def read_record(record: bytes) -> tuple:
-    """The values of a record, as ``RECORD`` names them; ``verified`` tells whether lengths and digests agree."""
+def read_record(record: bytes) -> tuple | None:
+    """The values of a response or revisit, as ``RECORD`` names them up to the payload; None for other records.
+
+    ``verified`` tells whether the lengths and digests that the record states agree with what it holds.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = _fields(head)
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
     length = int(fields["content-length"])
     block, end = rest[:length], rest[length:]
     http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(_fields(http)["content-length"])
-    sound = end == b"\r\n\r\n" and _digest(block) == fields["warc-block-digest"]
-    stated, url, own = fields["warc-payload-digest"], fields["warc-target-uri"], _page_id(fields["warc-record-id"])
-    if fields["warc-type"] == "revisit":
-        return own, url, "revisit", _page_id(fields["warc-refers-to"]), size, _hex(stated), sound, None
+    stated = _fields(http).get("content-length", "")
+    size = int(stated) if stated.isdecimal() else None
+    sound = end == b"\r\n\r\n" and fields.get("warc-block-digest", _digest(block)) == _digest(block)
+    own, url, digest = _page_id(fields.get("warc-record-id")), fields.get("warc-target-uri"), fields.get("warc-payload-digest")
+    if kind == "revisit":
+        return own, url, kind, _page_id(fields.get("warc-refers-to")), size, digest and _hex(digest), sound, None
     found = _digest(payload)
-    return own, url, "response", None, len(payload), _hex(found), sound and found == stated and size == len(payload), payload
+    sound = sound and (digest or found) == found and size in (None, len(payload))
+    return own, url, kind, None, len(payload), _hex(found), sound, payload
 
 
 def _file_system(uri: str):
@@ -154,15 +182,25 @@ def write_pages(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z
             .mapInArrow(_write(folder, date), "path string, records long, bytes long").checkpoint())
 
 
+def _record(member: bytes | None) -> tuple | None:
+    damaged = (None, None, "damaged", None, None, None, False, None)
+    try:
+        return damaged if member is None else read_record(member)
+    except (ValueError, LookupError):  # no WARC record, or one without its length
+        return damaged
+
+
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [field.split()[0] for field in RECORD.split(", ")]
     for path in (path for batch in batches for path in batch["path"]):
         system, inside = _file_system(path)
         with system.open_input_stream(inside, compression=None) as stream:
             rows, size = [], 0
-            for record in members(stream):
-                rows.append(read_record(record))
-                size += len(record)
+            for member in members(stream):
+                record = _record(member)
+                if record:
+                    rows.append((*record, path))
+                    size += len(member or b"")
                 if size >= BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=columns, dtype=object)
                     rows, size = [], 0
@@ -170,5 +208,9 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the archives at ``path``; each archive is read by one task, from front to back."""
-    return archives.select("path").repartition("path").mapInPandas(_read, RECORD)
+    """The records of the archives at ``path``; each archive is read by one task, from front to back.
+
+    A row of type ``damaged`` stands for each stretch of an archive that can't be read.
+    """
+    # Paths are a few bytes each, so only a stated number of partitions keeps Spark from gathering them in one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(_read, RECORD)
