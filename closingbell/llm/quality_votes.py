@@ -26,7 +26,8 @@ from closingbell.session import checkpoint_root
 BLANK = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words
 GOOD, BAD, GLARING = 1, -1, -2
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_echoes", "n_lines"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_echoes", "n_lines",
+            "n_table_bars"]
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,6 +70,7 @@ def measured(documents: DataFrame, text: str = "text", into: str = "measures") -
     words = "_words_of_text"
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    table_rows = F.filter(lines, lambda line: line.rlike(r"^\s*\|.*\|\s*$"))
     values = [
         F.size(words), F.length(F.array_join(words, "")),
         F.length(whole) - F.length(F.regexp_replace(whole, r"[#*$%&|<>]", "")),
@@ -77,6 +79,7 @@ def measured(documents: DataFrame, text: str = "text", into: str = "measures") -
         F.length(whole) - F.length(F.regexp_replace(whole, r"\p{Lu}", "")),
         F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
         F.size(lines),
+        F.when(whole.contains("|"), F.length(F.regexp_replace(F.array_join(table_rows, ""), "[^|]", ""))).otherwise(0),
     ]
     return (documents.withColumn(words, F.array_remove(F.split(whole, BLANK), ""))
             .withColumn(into, F.struct(*[value.cast("long").alias(name) for name, value in zip(MEASURES, values)]))
@@ -90,7 +93,9 @@ def votes(measures: Column) -> Column:
 
     words, chars = F.greatest(measures["n_words"], F.lit(1)), F.greatest(measures["word_chars"], F.lit(1))
     share = lambda name, whole: measures[name] / whole
-    symbols, repeats, capitals = share("n_symbols", chars), share("n_repeat_words", words), share("n_capitals", chars)
+    # The bars that draw a table are no junk.
+    symbols = (measures["n_symbols"] - measures["n_table_bars"]) / chars
+    repeats, capitals = share("n_repeat_words", words), share("n_capitals", chars)
     echoes, length, lines = share("n_echoes", words), chars / words, share("n_dup_lines", F.greatest(measures["n_lines"], F.lit(1)))
     return F.struct(
         rule(words >= 40, words < 20, words < 10).alias("enough_words"),
@@ -119,6 +124,7 @@ CAUGHT, MISSED = {GOOD: 0.05, BAD: 0.05, GLARING: 0.9}, {GOOD: 0.96, BAD: 0.03,
 START = [Kind(0.86, [{GOOD: 0.9795, BAD: 0.02, GLARING: 0.0005}] * len(RULES))] + [
     Kind(0.02, [CAUGHT if caught == rule else MISSED for rule in RULES]) for caught in RULES]
 MADE_UP = 10  # documents that vote by the starting rates, whatever the number of real ones
+LEAST_ERROR = 0.01  # how often any rule calls good documents bad at least, so that no single vote decides
 
 
 def good_probability(votes: Column, kinds: list[Kind]) -> Column:
@@ -142,13 +148,17 @@ def _rates(at: int, rule: int, cast: dict[int, float]) -> dict[int, float]:
     Two things stay as they start, because they say what the kinds are: good
     documents are hardly ever glaringly bad, and those that a rule catches
     mostly are. Else votes of one rule alone could count for either kind.
+    Nor does a rule that never called a good document bad count as unerring.
     """
     start = START[at].rates[rule]
     if at == rule + 1:
         return start
     free = (GOOD, BAD) if at == 0 else (GOOD, BAD, GLARING)
     scale = sum(start[vote] for vote in free) / sum(cast[vote] for vote in free)
-    return start | {vote: cast[vote] * scale for vote in free}
+    rates = start | {vote: cast[vote] * scale for vote in free}
+    if at == 0 and rates[BAD] < LEAST_ERROR:
+        rates |= {GOOD: rates[GOOD] + rates[BAD] - LEAST_ERROR, BAD: LEAST_ERROR}
+    return rates
 
 
 def estimate(voted: DataFrame, steps: int = 200) -> list[Kind]:
