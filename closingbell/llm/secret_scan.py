@@ -12,8 +12,7 @@ number of parts, not of pairs.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from bisect import bisect_left
 
 from pyspark.sql import Column
 
@@ -52,12 +51,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool, float, int]]:
     """Spans of ``text`` in order; ``link`` is the start of the nearest part in the paragraph that completes one."""
     parts = _parts(text)
     ends = [m.start() for m in PARAGRAPH_END.finditer(text)] if any(kind in COMPLETED_BY for _, _, kind in parts) else []
-    starts, reach = {}, {}
+    by_start, by_end = {}, {}
     for role in {ROLE[kind] for _, _, kind in parts}:
-        own = [part for part in parts if ROLE[part[2]] == role]
-        starts[role] = [part[0] for part in own]
-        # The part that reaches furthest among those up to each position.
-        reach[role] = list(accumulate(((end, start) for start, end, _ in own), max))
+        own = [part[:2] for part in parts if ROLE[part[2]] == role]
+        by_start[role], by_end[role] = own, sorted((end, start) for start, end in own)
     spans = []
     for start, end, kind in parts:
         if kind not in COMPLETED_BY:
@@ -65,15 +62,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool, float, int]]:
             continue
         paragraph = bisect_left(ends, start)
         low, high = ends[paragraph - 1] if paragraph else -1, ends[paragraph] if paragraph < len(ends) else len(text)
-        near = []
+        near = []  # a part inside or around the candidate says nothing about it: many addresses hold digests
         for role in COMPLETED_BY[kind]:
-            own = starts.get(role, [])
-            after = bisect_right(own, start)
-            if after and reach[role][after - 1][0] > low:
-                before_end, link = reach[role][after - 1]
-                near.append((max(0, start - before_end), link))
-            if after < len(own) and own[after] < high:
-                near.append((max(0, own[after] - end), own[after]))
+            before, after = by_end.get(role, []), by_start.get(role, [])
+            last, first = bisect_left(before, (start + 1,)) - 1, bisect_left(after, (end,))
+            if last >= 0 and before[last][0] > low:
+                near.append((start - before[last][0], before[last][1]))
+            if first < len(after) and after[first][0] < high:
+                near.append((after[first][0] - end, after[first][0]))
         if near:
             distance, link = min(near)
             spans.append((kind, start, end, False, 0.5 * NEAR / max(NEAR, distance), link))
