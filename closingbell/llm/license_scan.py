@@ -23,6 +23,9 @@ NO_HOLDER = (r"(?:holders?|owners?|ownership|notices?|and|or|laws?|lines?|discla
              r"licenses?|also|like|those|treaty|are|if|doctrines|patent|statements?|of|the\s+(?:software|library|program))\b")
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright\s*(?:\(c\)|[0-9])|copyright:?[\x20\t]+(?!" + NO_HOLDER + r")[\p{L}<\[]|"
                   r"\(c\)\s*[0-9]|all rights reserved)[^\n]*$")
+# Postal addresses that the Free Software Foundation has had, as they read after normalisation. Copies differ in them alone.
+FSF_ADDRESS = (r"\b(?:675 mass ave cambridge|59 temple place(?: suite 330)? boston|51 franklin (?:street|st)(?: (?:fifth|5th) floor)? boston)"
+               r" ma(?: [0-9]{5}(?: [0-9]{4})?)?(?: usa)?\b")
 LIST_MARK = r"(?m)^\s*(?:[0-9]+[.)]|[*•-])\s+"
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
@@ -69,7 +72,8 @@ def canonical_digest(text: Column) -> Column:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     for pattern in (COPYRIGHT_LINE, LIST_MARK):
         text = F.regexp_replace(text, pattern, " ")
-    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    words = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    words = F.trim(F.regexp_replace(F.regexp_replace(words, FSF_ADDRESS, ""), " +", " "))
     return F.sha2(F.nullif(words, F.lit("")), 256)
 
 
@@ -87,10 +91,12 @@ def _wordings(name: str, text: str) -> Iterator[str]:
                 yield (text.replace("name of " + BSD_NAMES[0], "name of " + holder)
                        .replace(BSD_PARTIES[0][0], giver).replace(BSD_PARTIES[0][1], liable))
         return
-    yield text
-    if TERMS_END in text:
-        terms = text.split(TERMS_END)[0]
-        yield from (terms, terms + TERMS_END)
+    # Until 1999, GPL-2.0 named the Lesser GPL by its earlier name.
+    for wording in {text, text.replace("Lesser General", "Library General")} if name == "GPL-2.0" else {text}:
+        yield wording
+        if TERMS_END in wording:
+            terms = wording.split(TERMS_END)[0]
+            yield from (terms, terms + TERMS_END)
 
 
 def known_licenses(documents: DataFrame) -> DataFrame:

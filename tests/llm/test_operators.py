@@ -67,6 +67,15 @@ def test_weak_parts_are_linked_across_their_whole_paragraph():
         assert [s[0] for s in secret_scan.find_secrets(access + end + key)] == ["access"]
 
 
+def test_an_address_does_not_complete_itself():
+    digest, key = "0123456789abcdef" * 2, "aB3" * 13 + "x"  # made up
+    kinds = lambda text: [s[0] for s in secret_scan.find_secrets(text)]
+    assert kinds(f"see https://example.com/commit/{digest} there") == ["hex"]
+    assert kinds(f"see https://example.com/{key} there") == []
+    assert kinds(f"{digest} for https://example.com/commit/{digest}") == ["hex", "endpoint", "hex"]
+    assert kinds(f"https://example.com/a {key}") == ["endpoint", "key"]
+
+
 def test_personal_data_equals_plain_patterns_and_is_masked():
     patterns = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), ("card", r"[0-9]([\x20-]?[0-9])+"),
@@ -131,6 +140,20 @@ def test_clean_documents_are_kept_where_one_rule_errs(spark):
         "prose": 300, "refrain": 20, "few spaces": 20, "capitals": 20}
 
 
+def test_single_bad_votes_do_not_decide(spark):
+    draw = random.Random(12)
+    prose = lambda n: " ".join("".join(draw.choices("aeinorst", k=draw.randint(3, 7))) for _ in range(n))
+    table = lambda: "\n".join(["| a | b |", "|---|---|"] + [f"| {prose(3)} | {prose(4)} |" for _ in range(12)])
+    shouting = lambda: " ".join(w.upper() if i % 3 == 0 else w for i, w in enumerate(prose(60).split()))
+    for share in (1, 10, 40):
+        rows = [("prose", prose(60)) for _ in range(2_000)] + [("junk", prose(60).replace(" ", " | ")) for _ in range(150)]
+        rows += [(name, make()) for name, make in (("table", table), ("shouting", shouting)) for _ in range(share)]
+        rows += [("symbols", " ".join(w + "#" * (i % 4 == 0) for i, w in enumerate(prose(60).split()))) for _ in range(share)]
+        kept = quality_votes.good_documents(spark.createDataFrame(rows, "measures string, text string"))
+        assert {r.measures: r["count"] for r in kept.groupBy("measures").count().collect()} == {
+            "prose": 2_000, "table": share, "shouting": share, "symbols": share}
+
+
 def test_neighbours_are_found(spark):
     draw = np.random.default_rng(5)
     points = draw.normal(size=(3000, 16))
@@ -173,6 +196,12 @@ def test_close_fingerprints_are_grouped_as_by_comparing_all(spark):
     assert [found[p] for p in prints] == want
 
 
+def test_a_single_bucket_of_two_is_compared(spark):
+    assert [side.tolist() for side in simhash.group_links([np.array([5, 4])], 2)] == [[4], [5]]
+    table = spark.createDataFrame([(1, 5), (2, 4)], "doc_id long, fingerprint long")
+    assert {r.component_id for r in simhash.near_duplicate_groups(table).collect()} == {1}
+
+
 def test_component_roots_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "x long, y long")).collect()}
@@ -220,6 +249,30 @@ def test_archives_hold_every_page(spark):
     assert warc.read_record(bytes(record))[6] is False
 
 
+def test_archives_are_read_in_parallel_past_damage_and_foreign_records(spark):
+    text = "<p>" + "word " * 300
+    pages = spark.range(24).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit(text), "id").alias("html"))
+    archives = warc.write_pages(pages.repartition(12), scratch_path(spark, "warc"))
+    assert archives.count() == 12
+    read = warc.read_archives(archives)
+    assert read.filter("verified").count() == 24 and read.rdd.getNumPartitions() == 12
+
+    page = lambda i: warc.page_record(i, "u", text.encode(), None, "2025-01-01T00:00:00Z")
+    info = warc.gzip.compress(b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n")
+    foreign = warc.gzip.compress(b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 21\r\n\r\n"
+                                 b"HTTP/1.1 200 OK\r\n\r\nhi\r\n\r\n")
+    broken = bytearray(page(2))
+    broken[60:70] = b"\x00" * 10  # deliberately damaged
+    path = scratch_path(spark, "mixed") + ".warc.gz"
+    system, inside = warc._file_system(path)
+    with system.open_output_stream(inside, compression=None) as out:
+        out.write(info + page(1) + bytes(broken) + page(3) + foreign + warc.gzip.compress(b"no record") + page(4)[:-20])
+    rows = warc.read_archives(spark.createDataFrame([(path,)], "path string")).collect()
+    assert [(r.page_id, r.record_type, r.verified) for r in rows[:3]] == [(1, "response", True), (None, "damaged", False), (3, "response", True)]
+    assert rows[3].payload == b"hi" and rows[3].verified
+    assert {r.record_type for r in rows[4:]} == {"damaged"} and all(r.archive == path for r in rows)
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     draw = random.Random(9)
     letters = {"xx": "aeioulmn", "yy": "krtzgaeu"}
@@ -254,6 +307,16 @@ def test_long_licences_are_recognised(spark):
     assert [found[str(i)] for i in range(len(rows))] == [want for want, _ in rows]
 
 
+def test_older_addresses_of_a_licence_are_known(spark):
+    text = license_scan.license_texts()["GPL-2.0"]
+    address = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    older = [text.replace(address, a) for a in ("59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", "675 Mass Ave, Cambridge, MA 02139, USA")]
+    older.append(older[0].replace("Lesser General", "Library General"))
+    assert len({*older, text}) == 4
+    found = license_scan.identified(spark.createDataFrame(list(enumerate(older)), "doc_id long, text string")).collect()
+    assert [r.license for r in found] == ["GPL-2.0"] * 3
+
+
 def test_copyright_lines_with_a_name_are_left_out_but_wrapped_text_is_not(spark):
     lines = ["Copyright Some Company and contributors", "Copyright Jane Doe 2020", "  * Copyright: The Some Authors", "COPYRIGHT [yyyy] [name]"]
     rows = [(name, f"{line}\n\n{license_scan.KNOWN[name]}") for line in lines for name in ("MIT", "ISC")]
