@@ -28,6 +28,9 @@ BAR_COLUMNS = [
     "no_of_trades", "delivery_qty", "delivery_percent", "file_name",
 ]
 
+# What names the line that a stored bar comes from.
+LINEAGE = ["file_path", "line_no", "landed_at"]
+
 # Fields a bar must have (besides symbol, series and close, required earlier).
 REQUIRED_PRICES = ["open_price", "high_price", "low_price"]
 
@@ -100,9 +103,9 @@ def to_bar_columns(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def daily_bars_with_lineage(lines: DataFrame) -> DataFrame:
-    """Daily bars plus the winning file's path and landing time."""
+    """Daily bars plus the winning line's file, number and landing time."""
     valid, _ = split_kept(kept_lines(lines))
-    return to_bar_columns(latest_delivery(valid), keep=["file_path", "landed_at"])
+    return to_bar_columns(latest_delivery(valid), keep=LINEAGE)
 
 
 def daily_bars(lines: DataFrame) -> DataFrame:

@@ -62,15 +62,23 @@ def annualised_pct(stddev: Column) -> Column:
 # of two 2-place prices lies within +-28, so 18 places keep it to 1e-18; its
 # square is rounded to 28 places. Running sums over a whole history fit 12 and
 # 10 integer digits, a frame's sum 4.
-_X = DecimalType(20, 18)
-_X2 = DecimalType(38, 28)
-_FRAME_SUM = DecimalType(22, 18)
-_FRAME_SUM_SQ = DecimalType(34, 28)
+LOG_RETURN = DecimalType(20, 18)
+SQUARE = DecimalType(38, 28)
+FRAME_SUM = DecimalType(22, 18)
+FRAME_SUM_SQ = DecimalType(34, 28)
 # Largest rounding error of n * sum(x^2) - sum(x)^2 over a 252-row frame; a
 # smaller result is a frame of identical values and counts as zero.
 _MOMENT_NOISE = "1e-22"
 
 
+def with_deviation(df: DataFrame, name: str, moved: Column, n: Column, total: Column, squares: Column) -> DataFrame:
+    """Add the sample deviation of ``n`` values, given their exact sum and that of their squares, where ``moved`` holds."""
+    df = df.withColumn("_m_spread", n.cast(DecimalType(3, 0)) * squares - total * total)
+    spread, noise = F.col("_m_spread"), F.lit(_MOMENT_NOISE).cast(DecimalType(23, 22))
+    var = F.when(spread > noise, spread.cast("double") / (n * (n - 1)).cast("double")).otherwise(F.lit(0.0))
+    return df.withColumn(name, F.when(moved & (n >= 2), F.sqrt(var))).drop("_m_spread")
+
+
 def with_rolling_stddev(df: DataFrame, x: str, frames: dict[str, int], keys: list[str], order: str,
                         prefix: str = "_sd_") -> DataFrame:
     """Add ``prefix + name``: sample deviation of the last ``n`` non-NULL ``x`` up to each row.
@@ -85,23 +93,19 @@ def with_rolling_stddev(df: DataFrame, x: str, frames: dict[str, int], keys: lis
     """
     w = Window.partitionBy(*keys, "_m_null").orderBy(order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    q = F.col(x).cast(_X)
+    q = F.col(x).cast(LOG_RETURN)
     out = df.withColumn("_m_null", F.col(x).isNull())
     out = out.select("*", F.sum(q).over(run).alias("_m_s1"),
-                    F.sum((q * q).cast(_X2)).over(run).alias("_m_s2"),
+                    F.sum((q * q).cast(SQUARE)).over(run).alias("_m_s2"),
                     F.count(q).over(run).alias("_m_k"))
     lags = [F.lag(f"_m_s{i}", n).over(w).alias(f"_m_s{i}_{name}") for name, n in frames.items() for i in (1, 2)]
     out = out.select("*", *lags)
     for name, n in frames.items():
         m = F.least(F.col("_m_k"), F.lit(n))
-        f1 = (F.col("_m_s1") - F.coalesce(F.col(f"_m_s1_{name}"), F.lit(0))).cast(_FRAME_SUM)
-        f2 = (F.col("_m_s2") - F.coalesce(F.col(f"_m_s2_{name}"), F.lit(0))).cast(_FRAME_SUM_SQ)
-        out = out.withColumn("_m_spread", m.cast(DecimalType(3, 0)) * f2 - f1 * f1)
-        spread = F.col("_m_spread")
-        noise = F.lit(_MOMENT_NOISE).cast(DecimalType(23, 22))
-        var = F.when(spread > noise, spread.cast("double") / (m * (m - 1)).cast("double")).otherwise(F.lit(0.0))
-        out = out.withColumn(f"{prefix}{name}", F.when(F.col(x).isNotNull() & (m >= 2), F.sqrt(var)))
-    return out.drop("_m_null", "_m_s1", "_m_s2", "_m_k", "_m_spread",
+        f1 = (F.col("_m_s1") - F.coalesce(F.col(f"_m_s1_{name}"), F.lit(0))).cast(FRAME_SUM)
+        f2 = (F.col("_m_s2") - F.coalesce(F.col(f"_m_s2_{name}"), F.lit(0))).cast(FRAME_SUM_SQ)
+        out = with_deviation(out, f"{prefix}{name}", F.col(x).isNotNull(), m, f1, f2)
+    return out.drop("_m_null", "_m_s1", "_m_s2", "_m_k",
                     *[f"_m_s{i}_{name}" for name in frames for i in (1, 2)])
 
 
@@ -110,7 +114,7 @@ def sharpe(return_pct: Column, vol_pct: Column, risk_free: float = RISK_FREE_PCT
     return F.try_divide(return_pct.cast("double") - F.lit(risk_free), F.nullif(vol_pct, F.lit(0.0)))
 
 
-def _history_frame(bars: DataFrame) -> DataFrame:
+def history_frame(bars: DataFrame) -> DataFrame:
     """Bars partitioned by symbol with every windowed input of the return measures.
 
     All columns come from windows over one ordering (symbol, date), so the
@@ -134,8 +138,12 @@ def _history_frame(bars: DataFrame) -> DataFrame:
 
 def returns_history(bars: DataFrame) -> DataFrame:
     """For every bar: trailing returns, log returns, YTD, rolling volatility, drawdown, Sharpe."""
+    return measured(with_rolling_stddev(history_frame(bars), "_lr1", VOL_FRAMES, ["symbol"], "trading_date"))
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """The returns row of every bar, from its earlier closes, its peak, the year's first close and the deviations."""
     close = F.col("close_price")
-    df = with_rolling_stddev(_history_frame(bars), "_lr1", VOL_FRAMES, ["symbol"], "trading_date")
     df = df.select("*", *[annualised_pct(F.col(f"_sd_{f}")).alias(f"_vol_{f}") for f in VOL_FRAMES])
     vols = {f: F.col(f"_vol_{f}") for f in VOL_FRAMES}
     peak = F.col("_peak")
@@ -195,7 +203,7 @@ def calendar_risk(bars: DataFrame, as_of: Column) -> DataFrame:
 
 def returns_snapshot(bars: DataFrame, as_of: Column) -> DataFrame:
     """Returns and risk for one date, one row per symbol with a bar on ``as_of``."""
-    hist = _history_frame(bars).filter(F.col("trading_date") == as_of)
+    hist = history_frame(bars).filter(F.col("trading_date") == as_of)
     close = F.col("close_price")
     base = hist.select(
         "symbol",

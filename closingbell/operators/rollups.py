@@ -25,6 +25,9 @@ WEEKLY_COLUMNS = [
     "week_over_week_change", "week_over_week_change_pct",
 ]
 
+QUEUE_MEASURES = ["open_price", "high_price", "low_price", "close_price", "total_traded_qty", "no_of_trading_days"]
+QUEUE_LINKS = ["prev_week_close", "week_over_week_change", "week_over_week_change_pct"]
+
 MONTHLY_COLUMNS = [
     "symbol", "year", "month", "month_name", "month_start_date", "month_end_date", "code",
     "open_price", "high_price", "low_price", "close_price", "total_traded_qty",
@@ -118,6 +121,45 @@ def weekly_bars_calendar(bars: DataFrame) -> DataFrame:
     return wk.select("*", *_link(F.col("close_price"), prev_close, linked, "week")).select(*cols)
 
 
+def weekly_bars_queue_pass(bars: DataFrame) -> DataFrame:
+    """Weekly rows as one pass of a refresh queue leaves them, which handles each week once, oldest first.
+
+    Rows are keyed by calendar year and ISO week number, so the last days of
+    December can write the key of early January anew. Handling a week writes
+    its rows and then links those whose nominal start (1 January plus whole
+    weeks) lies in it, to the previous row as stored by then. A row written
+    again keeps its link. In years that start on Friday to Sunday the nominal
+    start comes a week too early, and most rows are never linked.
+
+    A key is written by two weeks at most and linked in one, so what was
+    stored at that time is found by joins and not by going through the weeks.
+    """
+    week = week_start(F.col("trading_date"))
+    writes = (by_symbol(bars)
+              .groupBy("symbol", F.year("trading_date").alias("year"), week.alias("written_in"))
+              .agg(*period_measures("int"))
+              .withColumn("week_number", F.weekofyear("written_in")))
+    key = ["symbol", "year", "week_number"]
+    stored = writes.groupBy(*key).agg(F.max_by(F.struct(*QUEUE_MEASURES), "written_in").alias("row"))
+
+    handled = bars.select(week.alias("linked_in")).distinct()
+    nominal = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), 7 * (F.col("week_number") - 1))
+    due = writes.select(*key, "written_in", F.col("close_price").alias("close"), week_start(nominal).alias("linked_in"))
+    due = due.filter(F.col("written_in") <= F.col("linked_in")).join(handled, "linked_in", "left_semi")
+    due = due.groupBy(*key, "linked_in").agg(F.max_by("close", "written_in").alias("close"))
+    first = F.col("week_number") == 1
+    due = due.withColumns({"before_year": F.col("year") - first.cast("int"), "before_week": F.when(~first, F.col("week_number") - 1)})
+
+    before = writes.select(F.col("symbol"), F.col("year").alias("before_year"), F.col("week_number").alias("earlier_week"),
+                           F.col("written_in").alias("earlier_in"), F.col("close_price").alias("earlier_close"))
+    wanted = (F.col("earlier_week") == F.col("before_week")) | (F.col("before_week").isNull() & (F.col("earlier_week") >= 52))
+    linked = (due.join(before, ["symbol", "before_year"]).filter(wanted & (F.col("earlier_in") <= F.col("linked_in")))
+              .groupBy(*key, "close")
+              .agg(F.max_by("earlier_close", F.struct("earlier_week", "earlier_in")).alias("before_close")))
+    links = linked.select(*key, *_link(F.col("close"), F.col("before_close"), F.lit(True), "week"))
+    return stored.join(links, key, "left").select(*key, "row.*", *QUEUE_LINKS)
+
+
 def _daily_pct_return(prev_close: Column) -> Column:
     """Unrounded ``(close / prev - 1) * 100`` as a double; NULL when ``prev`` is NULL or 0."""
     ratio = F.try_divide(F.col("close_price"), F.nullif(prev_close, F.lit(0)))

@@ -6,9 +6,10 @@ quarantines kept lines missing a price, registers changed sessions in the
 refresh log, and returns the changed (symbol, session) keys.
 ``refresh_rollups`` recomputes every week and month touched by changed
 sessions, plus the following period whose link to its predecessor may have
-moved, from the stored bars. ``refresh_returns`` recomputes the returns of
-changed symbols from their first changed session forward, reading their
-full history so every lag, rolling frame and year-to-date base is exact.
+moved, from the stored bars of those months and their neighbours.
+``refresh_returns`` answers new sessions from a stored state per symbol, so a
+daily run reads none of the old bars. Only for symbols with a late or
+corrected bar does it read the history and recompute from that bar on.
 Running the steps after each batch leaves the tables equal to a rebuild.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,11 @@ from closingbell.functions.dates import date_param, month_start, week_start
 from closingbell.operators import bars as bar_ops
 from closingbell.operators import dimensions as dims
 from closingbell.operators import returns as rt
+from closingbell.operators import returns_state as rs
 from closingbell.operators import rollups as ru
 from closingbell.operators.maintenance import current_status, stale_sessions
-from closingbell.sources.store import DAILY, MONTHLY, REFRESH_LOG, RETURNS, SECURITY, SERIES, WEEKLY, TableStore
-
-BAR_STORE_COLUMNS = bar_ops.BAR_COLUMNS + ["file_path", "landed_at"]
+from closingbell.sources import price_files as pf
+from closingbell.sources.store import DAILY, FILE_REPORTS, MONTHLY, REFRESH_LOG, RETURNS, RETURNS_STATE, SECURITY, SERIES, WEEKLY, TableStore
 
 
 def new_run_id() -> str:
@@ -60,10 +62,10 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     that breaks off leaves a trace. Those that turn out unchanged are
     completed right after it, unless an earlier run left them pending.
     """
-    valid, quarantined = bar_ops.split_kept(bar_ops.kept_lines(lines))
+    valid, quarantined = bar_ops.split_kept(bar_ops.kept_lines(lines).checkpoint())
     store.append_run("quarantine", quarantined.select("file_path", "line_no", "symbol", "trading_date", "reason"),
                      run_id)
-    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=["file_path", "landed_at"]).checkpoint()
+    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=bar_ops.LINEAGE).checkpoint()
     dates, open_before = candidates.select("trading_date").distinct(), unfinished_dates(store)
     log_dates(store, dates, "PENDING", run_id, logged_at)
     _, changed = store.merge(DAILY.name, candidates)
@@ -72,6 +74,18 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     return changed
 
 
+def load_files(store: TableStore, files: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
+    """Load whole daily price files into the stored bars; returns what each file gave, or why it gave nothing.
+
+    The report is stored with the run. A bar's ``line_no`` is then the number
+    of its record after the header.
+    """
+    records = pf.file_records(files).checkpoint()
+    store.append_run(FILE_REPORTS.name, pf.file_report(records), run_id)
+    load_lines(store, pf.typed_lines(records.withColumn("line_no", F.col("record_no"))), run_id, logged_at)
+    return store.read_partitions(FILE_REPORTS.name, [run_id])
+
+
 def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime,
                     dates: DataFrame | None = None) -> tuple[int, int, int]:
     """Refresh weekly, monthly and returns rows for ``dates``, then log those as completed.
@@ -112,18 +126,12 @@ def recover_refresh(store: TableStore, lines: DataFrame, logged_at: datetime.dat
     """
     valid = bar_ops.split_kept(bar_ops.kept_lines(lines))[0].checkpoint(eager=True)
     stale = stale_sessions(valid, store.read(REFRESH_LOG.name)).checkpoint(eager=True)
-    store.merge(DAILY.name, bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=["file_path", "landed_at"]))
+    store.merge(DAILY.name, bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=bar_ops.LINEAGE))
     logged_at = logged_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     refresh_derived(store, run_id or new_run_id(), logged_at, stale.select("trading_date"))
     return stale
 
 
-def _add_months(day: datetime.date, n: int) -> datetime.date:
-    """The first day of the month ``n`` months after ``day``'s month (``day`` is a first of month)."""
-    index = day.year * 12 + day.month - 1 + n
-    return datetime.date(index // 12, index % 12 + 1, 1)
-
-
 def _periods_with_next(dates: DataFrame) -> tuple[DataFrame, DataFrame]:
     weeks = dates.select(week_start(F.col("trading_date")).alias("p"))
     weeks = weeks.unionByName(weeks.select(F.date_add("p", 7).alias("p"))).distinct()
@@ -134,14 +142,13 @@ def _periods_with_next(dates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def refresh_rollups(store: TableStore, changed_dates: DataFrame) -> tuple[int, int]:
     """Recompute weeks and months touched by ``changed_dates`` (and their successors); upsert them."""
-    bounds = changed_dates.agg(F.min("trading_date").alias("lo"), F.max("trading_date").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        return 0, 0
     weeks, months = _periods_with_next(changed_dates)
-    # Bars from the month before the first touched one up to the end of the month after the last.
-    lo = _add_months(bounds.lo.replace(day=1), -1)
-    hi = _add_months(bounds.hi.replace(day=1), 2) - datetime.timedelta(days=1)
-    window = store.read_range(DAILY.name, "trading_date", lo, hi).select(*bar_ops.BAR_COLUMNS)
+    # A touched week and the one after it reach into the neighbouring months at most. One row a month comes to the driver.
+    near = [F.add_months("p", n) for n in (-1, 0, 1)]
+    read = [row[0] for row in months.select(F.explode(F.array(*near)).alias("p")).select(F.date_format("p", "yyyy-MM")).distinct().collect()]
+    if not read:
+        return 0, 0
+    window = store.read_partitions(DAILY.name, read).select(*bar_ops.BAR_COLUMNS)
     weekly = (ru.weekly_bars(window)
               .join(weeks.withColumnRenamed("p", "week_start_date"), "week_start_date", "left_semi")
               .select(*ru.WEEKLY_COLUMNS))
@@ -154,32 +161,68 @@ def refresh_rollups(store: TableStore, changed_dates: DataFrame) -> tuple[int, i
 
 
 def refresh_returns(store: TableStore, changed: DataFrame) -> int:
-    """Recompute returns of changed symbols from their first changed session on; upsert them."""
+    """Bring the returns of changed (symbol, trading_date) keys up to date, and those of the sessions after them."""
     first = changed.groupBy("symbol").agg(F.min("trading_date").alias("_from"))
-    daily = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)
-    history = rt.returns_history(daily.join(first.select("symbol"), "symbol", "left_semi"))
-    fresh = (history.join(first, "symbol", "inner")
-             .filter(F.col("calculation_date") >= F.col("_from")).drop("_from"))
-    _, r_changed = store.merge(RETURNS.name, fresh)
+    if store.exists(RETURNS_STATE.name):
+        state = store.read(RETURNS_STATE.name)
+        first = first.join(state.select("symbol", "last_date"), "symbol", "left").checkpoint()
+        late = first.filter(F.col("last_date") >= F.col("_from")).select("symbol", "_from")
+        new = first.filter(F.col("last_date").isNull() | (F.col("last_date") < F.col("_from")))
+    else:
+        state, late, new = None, first.checkpoint(), None
+    fresh, states = [], []
+    if late.take(1):
+        daily = store.read(DAILY.name).select("symbol", "trading_date", "close_price")
+        history = daily.join(late.select("symbol"), "symbol", "left_semi")
+        fresh.append(rt.returns_history(history).join(late, "symbol")
+                     .filter(F.col("calculation_date") >= F.col("_from")).drop("_from"))
+        states.append(rs.state_of(daily if state is None else history))
+    since = new.agg(F.min("_from")).first()[0] if new is not None else None
+    if since:
+        bars = store.read_range(DAILY.name, "trading_date", since, store.latest_date(DAILY.name, "trading_date"))
+        advanced = rs.advance(state, bars.join(new.select("symbol"), "symbol", "left_semi")).checkpoint()
+        fresh.append(rs.new_returns(advanced))
+        states.append(advanced.select(*rs.STATE_COLUMNS))
+    if not fresh:
+        return 0
+    _, r_changed = store.merge(RETURNS.name, reduce(DataFrame.unionByName, fresh))
+    # Stored last: after a stop before this point, the next run starts from the old state and gives the same rows.
+    moved = reduce(DataFrame.unionByName, states)
+    if state is not None:
+        moved = moved.checkpoint()
+        moved = moved.unionByName(state.join(moved.select("symbol"), "symbol", "left_anti"))
+    store.replace(RETURNS_STATE.name, moved)
     return r_changed.count()
 
 
-def register_dimensions(store: TableStore, lines: DataFrame, run_id: str, series_master: DataFrame,
+def rebuild_returns(store: TableStore) -> None:
+    """Compute all returns, and the state from which they go on, from the stored bars."""
+    bars = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)
+    store.replace(RETURNS.name, rt.returns_history(bars))
+    store.replace(RETURNS_STATE.name, rs.state_of(bars))
+
+
+def register_dimensions(store: TableStore, lines: DataFrame, changed: DataFrame, run_id: str, series_master: DataFrame,
                         security_master: DataFrame) -> tuple[int, int]:
     """Bring the stored series and security dimensions up to date with a loaded batch.
 
     Unseen series codes among the batch's kept lines are added; new symbols are
     added as active with their symbol as name, and every traded symbol takes
     the series of its latest stored bar (a late file for an old session never
-    rewinds it). The first run starts from the given masters. Files whose
+    rewinds it). Only bars from the first ``changed`` session on are read. The
+    first run starts from the given masters. Files whose
     stated dates disagree with their names are logged for the run.
     """
     store.append_run("date_mismatches", bar_ops.session_date_mismatches(lines), run_id)
     series_now = store.read(SERIES.name) if store.exists(SERIES.name) else series_master
     store.replace(SERIES.name, dims.register_series(series_now, bar_ops.kept_lines(lines)))
     security_now = store.read(SECURITY.name) if store.exists(SECURITY.name) else security_master
-    latest = store.read(DAILY.name).select("symbol", "trading_date", "code")
-    store.replace(SECURITY.name, dims.register_securities(security_now, latest))
+    since = changed.agg(F.min("trading_date")).first()[0]
+    if since or not store.exists(SECURITY.name):
+        latest = store.latest_date(DAILY.name, "trading_date") if store.exists(DAILY.name) else None
+        bars = (store.read_range(DAILY.name, "trading_date", since, latest) if since
+                else store.read(DAILY.name) if latest else changed.withColumn("code", F.lit("")))
+        store.replace(SECURITY.name, dims.register_securities(security_now, bars.select("symbol", "trading_date", "code")))
     return store.read(SERIES.name).count(), store.read(SECURITY.name).count()
 
 
@@ -200,11 +243,12 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
         lines = lines.filter(F.col("trading_date") >= date_param(start))
     if end is not None:
         lines = lines.filter(F.col("trading_date") <= date_param(end))
+    lines = lines.checkpoint(eager=True)  # read several times below, but parsed once
     changed = load_lines(store, lines, run_id, logged_at).checkpoint(eager=True)
     n_changed = changed.count()
     steps = [("load_daily_bars", n_changed)]
     if series_master is not None and security_master is not None:
-        n_series, n_securities = register_dimensions(store, lines, run_id, series_master, security_master)
+        n_series, n_securities = register_dimensions(store, lines, changed, run_id, series_master, security_master)
         steps += [("register_series", n_series), ("register_securities", n_securities)]
     weeks, months, returns = refresh_derived(store, run_id, logged_at)
     steps += [("refresh_weekly", weeks), ("refresh_monthly", months), ("refresh_returns", returns)]
@@ -253,21 +297,20 @@ def apply_retention(store: TableStore, as_of=None, years: int = 3) -> DataFrame:
     """
     daily = store.read(DAILY.name)
     day = daily.select(F.max("trading_date")).scalar() if as_of is None else date_param(as_of)
-    # Resolved now, since the first rewrite below replaces the files that it is read from.
+    # Resolved now, since the first rewrite below moves the latest session's table on.
     cutoff = F.lit(daily.select(F.add_months(day, -12 * years)).first()[0])
     store.keep_where(DAILY.name, F.col("trading_date") >= cutoff)
     if store.exists(WEEKLY.name):
         store.keep_where(WEEKLY.name, F.col("week_start_date") >= cutoff)
     if store.exists(MONTHLY.name):
         store.keep_where(MONTHLY.name, F.col("month_start_date") >= cutoff)
-    kept = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)
-    store.replace(RETURNS.name, rt.returns_history(kept))
+    rebuild_returns(store)
     return stored_counts(store)
 
 
 def delete_securities(store: TableStore, symbols: DataFrame) -> DataFrame:
     """Remove the given symbols' security, daily, weekly, monthly and returns rows from the store."""
     gone = symbols.select("symbol").distinct().checkpoint(eager=True)
-    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name, SECURITY.name):
+    for name in (DAILY.name, WEEKLY.name, MONTHLY.name, RETURNS.name, RETURNS_STATE.name, SECURITY.name):
         store.delete_symbols(name, gone)
     return stored_counts(store)

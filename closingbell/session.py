@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows over long histories cost far more time than their bytes suggest, so small partitions stay apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
@@ -36,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "closingbell",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if key.startswith("spark.sql."):
+        if spark.conf.isModifiable(key):  # others hold from the session's start
             spark.conf.set(key, value)
     return spark
 

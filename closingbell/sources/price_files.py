@@ -1,40 +1,40 @@
-"""Read landed daily price files into the raw line tables.
-
-The exchange publishes one CSV file per session, in one of two layouts; older
-files arrive zipped. This source turns a folder of such files into the two
-raw line tables that ``price_lines`` types: one row per data line, every
-field as the text it had in the file, with the file's path, the 1-based line
-number (the header is line 1) and the landing time (the file's modification
-time).
-
-A file's layout is told by its header: a header naming ``TOTTRDVAL`` or
-``PREVCLOSE`` is legacy; a header starting with ``SYMBOL`` is current; any
-other file is skipped. Columns are found by their trimmed header name, so
-column order and extra columns do not matter. Fields keep their spaces, as
-the typing step trims them.
-
-Each file is read whole by one task (daily files are a few megabytes); the
-lines of all files are then ordinary rows, parsed with built-in CSV
-functions. Only ZIP expansion runs Python, once per archive, on executors.
+"""Read and write the exchange's daily price files.
+
+The exchange publishes one CSV file per session, in one of two layouts; many
+arrive zipped. Reading gives one row per record, every field as the text it
+had in the file. Records end outside quotes only, so a quoted field may hold
+commas, doubled quotes and line breaks.
+
+Columns are found by their trimmed header name, whatever their order or
+number. A header naming ``TOTTRDVAL`` or ``PREVCLOSE`` is of the legacy
+layout, any other with ``SYMBOL`` of the current one. A file that gives
+nothing (a damaged archive, an error page, an empty file) stops nothing: it is
+listed with the reason.
+
+Each file is read whole by one task, as daily files are a few megabytes.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import file_session_date
+from closingbell.operators import bars as bar_ops
 from closingbell.sources import price_lines as pl
 
-# A comma and the field after it, quoted or plain; lines get a comma in front.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # Header names that mark the legacy layout.
-LEGACY_MARKERS = ("TOTTRDVAL", "PREVCLOSE")
-FILES_SCHEMA = "file_path string, landed_at timestamp, content string"
+LEGACY_MARKERS = {"TOTTRDVAL", "PREVCLOSE"}
+FILES_SCHEMA = "file_path string, landed_at timestamp_ntz, content binary"
+# One field and what ends it. Spaces may stand before an opening quote.
+_FIELD = re.compile(r'(?:\x20*+"([^"]*+(?:""[^"]*+)*+)"([^,\r\n]*+)|([^,\r\n]*+))(,|\r?\n|\r|\Z)')
 
 
 def _raw_columns(schema: str) -> list[str]:
@@ -44,106 +44,160 @@ def _raw_columns(schema: str) -> list[str]:
 
 LEGACY_FIELDS = _raw_columns(pl.LEGACY_RAW_SCHEMA)
 CURRENT_FIELDS = _raw_columns(pl.CURRENT_RAW_SCHEMA)
-
-
-def text_files(files: DataFrame) -> DataFrame:
-    """Rows of a whole-text file scan as (file_path, landed_at, content)."""
-    return files.select(F.col("_metadata.file_path").alias("file_path"),
-                        F.col("_metadata.file_modification_time").alias("landed_at"),
-                        F.col("value").alias("content"))
-
-
-def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Plain CSV files under ``path`` as (file_path, landed_at, content)."""
-    return text_files(spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True))
-
-
-def _unzip_first_member(batches):
-    """Per archive, the first member decoded as UTF-8 with replacement; NULL for one that can't be read."""
+FIELDS = list(dict.fromkeys(LEGACY_FIELDS + CURRENT_FIELDS))
+RECORDS_SCHEMA = ("file_path string, landed_at timestamp_ntz, layout string, problem string, record_no bigint, line_no bigint, "
+                  + ", ".join(f"{name} string" for name in FIELDS))
+
+
+def landed_files(spark: SparkSession, folder: str, glob: str = "*.{csv,zip}") -> DataFrame:
+    """The files anywhere under ``folder``, with their bytes; the modification time is the landing time."""
+    return as_files(spark.read.format("binaryFile").option("pathGlobFilter", glob)
+                    .option("recursiveFileLookup", "true").load(folder))
+
+
+def as_files(scanned: DataFrame) -> DataFrame:
+    """Rows of a binary file scan, batch or streaming, as ``FILES_SCHEMA``."""
+    return scanned.select(F.col("path").alias("file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+                          "content")
+
+
+def split_records(text: str) -> Iterator[tuple[int, list[str]]]:
+    """The records of a CSV text with the line on which each starts, counted from 1; blank lines are none."""
+    line, start, fields = 1, 1, []
+    for field in _FIELD.finditer(text):
+        quoted, rest, plain, end = field.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + rest)
+        line += (quoted or "").count("\n")
+        if end != ",":
+            line += 1
+            if len(fields) > 1 or fields[0].strip():
+                yield start, fields
+            start, fields = line, []
+
+
+def _text(path: str, content: bytes) -> str:
+    if path.lower().endswith(".zip"):
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            content = archive.read(archive.namelist()[0])
+    return content.decode("utf-8", errors="replace").removeprefix("﻿")
+
+
+def _read_file(path: str, content: bytes | None) -> tuple[str | None, str | None, list[tuple]]:
+    """Layout, problem and (record_no, line_no, fields by name) of a file; either it has a problem or records."""
+    try:
+        records = split_records(_text(path, content or b""))
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, LookupError, RuntimeError, NotImplementedError):
+        return None, "unreadable archive", []
+    header = [name.strip().upper() for name in next(records, (0, []))[1]]
+    if "SYMBOL" not in header:
+        return None, "no SYMBOL column" if header else "empty file", []
+    layout = pl.CURRENT if LEGACY_MARKERS.isdisjoint(header) else pl.LEGACY
+    at = {name: header.index(name.upper()) for name in FIELDS if name.upper() in header}
+    rows = [(number, line, {name: fields[i] or None for name, i in at.items() if i < len(fields)})
+            for number, (line, fields) in enumerate(records, 1)]
+    return layout, None if rows else "no records", rows
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {"file_path": [], "landed_at": [], "content": []}
-        for path, landed, data in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                    text = archive.read(archive.namelist()[0]).decode("utf-8", errors="replace")
-            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, LookupError, RuntimeError):
-                text = None  # damaged, empty, encrypted or packed by an unknown method
-            out["file_path"].append(path)
-            out["landed_at"].append(landed)
-            out["content"].append(text)
-        yield pd.DataFrame({"file_path": pd.Series(out["file_path"], dtype=object),
-                            "landed_at": pd.Series(out["landed_at"], dtype="datetime64[ns]"),
-                            "content": pd.Series(out["content"], dtype=object)})
-
-
-def unzipped_files(archives: DataFrame) -> DataFrame:
-    """Rows of a binary file scan of zipped CSV files as (file_path, landed_at, content)."""
-    return archives.select("path", "modificationTime", "content").mapInPandas(_unzip_first_member, FILES_SCHEMA)
-
-
-def read_zip_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Zipped CSV files under ``path`` as (file_path, landed_at, content)."""
-    return unzipped_files(spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                          .option("recursiveFileLookup", "true").load(path))
-
-
-def csv_fields(line):
-    """All fields of a CSV line as an array, however many there are; empty fields are NULL."""
-    def plain(field):
-        quoted = F.length(field) >= 2
-        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(quoted & field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), plain)
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank data line: file, landing time, header fields, line number, line fields."""
-    text = F.regexp_replace(F.col("content"), r"^\x{FEFF}", "")
-    split = files.select("file_path", "landed_at", F.split(text, "\r?\n").alias("lines"))
-    with_header = split.select(
-        "file_path", "landed_at",
-        F.transform(csv_fields(F.get("lines", F.lit(0))), lambda h: F.upper(F.trim(h))).alias("header"),
-        F.posexplode("lines").alias("pos", "line"))
-    body = with_header.filter((F.col("pos") > 0) & (F.trim("line") != ""))
-    return body.select("file_path", "landed_at", "header", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                       csv_fields(F.col("line")).alias("fields"))
-
-
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """Archives that could not be opened, to be reported; they give no lines."""
-    return files.filter(F.col("content").isNull()).select("file_path", "landed_at")
-
+        for at in range(batch.num_rows):
+            path, landed, content = (column[at] for column in batch.columns)
+            layout, problem, rows = _read_file(path.as_py(), content.as_py())
+            rows = [(0, 1, {}), *rows]
+            same = lambda value, kind: pa.array([value] * len(rows), kind)
+            yield pa.record_batch(
+                [same(path.as_py(), pa.string()), same(landed.as_py(), pa.timestamp("us")), same(layout, pa.string()),
+                 same(problem, pa.string()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+                 *[pa.array([r[2].get(name) for r in rows], pa.string()) for name in FIELDS]],
+                names=["file_path", "landed_at", "layout", "problem", "record_no", "line_no", *FIELDS])
 
-def _field(name: str):
-    pos = F.array_position(F.col("header"), F.lit(name.upper())).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
+def file_records(files: DataFrame) -> DataFrame:
+    """The records of every file, numbered from 1 after the header; number 0 stands for the file itself.
 
-def is_legacy_header():
-    return F.exists(F.col("header"), lambda h: F.coalesce(h.isin(*LEGACY_MARKERS), F.lit(False)))
+    ``problem`` says why a file gives no records. Empty fields are null, as
+    are those whose column a file lacks or that a record ends before.
+    """
+    return files.select("file_path", "landed_at", "content").mapInArrow(_read_files, RECORDS_SCHEMA)
 
 
-def is_current_header():
-    return (F.col("header").getItem(0) == F.lit("SYMBOL")) & ~is_legacy_header()
+def _to_raw(records: DataFrame, layout: str, names: list[str]) -> DataFrame:
+    own = records.filter((F.col("layout") == layout) & (F.col("record_no") > 0))
+    return own.select("file_path", "line_no", *names, "landed_at")
 
 
-def _to_raw(lines: DataFrame, names: list[str]) -> DataFrame:
-    return lines.select("file_path", "line_no", *[_field(n).alias(n) for n in names],
-                        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+def legacy_raw_lines(records: DataFrame) -> DataFrame:
+    """Records of legacy-layout files, in the raw legacy line-table schema."""
+    return _to_raw(records, pl.LEGACY, LEGACY_FIELDS)
 
 
-def legacy_raw_lines(lines: DataFrame) -> DataFrame:
-    """Lines of legacy-layout files, in the raw legacy line-table schema."""
-    return _to_raw(lines.filter(is_legacy_header()), LEGACY_FIELDS)
+def current_raw_lines(records: DataFrame) -> DataFrame:
+    """Records of current-layout files, in the raw current line-table schema."""
+    return _to_raw(records, pl.CURRENT, CURRENT_FIELDS)
 
 
-def current_raw_lines(lines: DataFrame) -> DataFrame:
-    """Lines of current-layout files, in the raw current line-table schema."""
-    return _to_raw(lines.filter(is_current_header()), CURRENT_FIELDS)
+def typed_lines(records: DataFrame) -> DataFrame:
+    """Records of both layouts as typed price lines; ``records`` is read once for each."""
+    return pl.all_lines(legacy_raw_lines(records), current_raw_lines(records))
 
 
 def read_price_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """A folder of landed price files (CSV and zipped CSV) as (legacy raw lines, current raw lines)."""
-    lines = file_lines(read_csv_files(spark, path).unionByName(read_zip_files(spark, path)))
-    return legacy_raw_lines(lines), current_raw_lines(lines)
+    records = file_records(landed_files(spark, path))
+    return legacy_raw_lines(records), current_raw_lines(records)
+
+
+def file_report(records: DataFrame) -> DataFrame:
+    """What each file gave: its records, bars and quarantined lines, or the problem that kept it from giving any.
+
+    Bars are counted before a later delivery of the session can replace them.
+    """
+    files = records.groupBy("file_path", "layout", "problem").agg(F.max("record_no").alias("line_count"))
+    kept = bar_ops.kept_lines(typed_lines(records))
+    missing = bar_ops.missing_prices(kept)
+    kept = kept.groupBy("file_path").agg(F.count_if(missing.isNull()).alias("bar_count"),
+                                         F.count_if(missing.isNotNull()).alias("quarantined_count"))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("bar_count", "quarantined_count")]
+    return files.join(kept, "file_path", "left").select(
+        "file_path", "layout", file_session_date(F.col("file_path")).alias("trading_date"), "line_count", *counts, "problem")
+
+
+def _written(value: str | None) -> str:
+    """A field as CSV text, quoted where it would not come back as it stands."""
+    value = value or ""
+    return '"' + value.replace('"', '""') + '"' if re.search(r'[,"\r\n]|^\x20', value) else value
+
+
+def _write_file(folder: str, names: list[str]):
+    from pyarrow import fs
+
+    def write(lines: pa.Table) -> pa.Table:
+        path = lines.column("file_path")[0].as_py()
+        rows = lines.sort_by("line_no").select(names).to_pylist()
+        text = "".join(",".join(fields) + "\n" for fields in
+                       [[name.upper() for name in names], *([_written(row[name]) for name in names] for row in rows)])
+        content = text.encode()
+        if path.lower().endswith(".zip"):
+            packed = io.BytesIO()
+            with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+                archive.writestr(path.rsplit("/", 1)[-1][:-len(".zip")], content)
+            content = packed.getvalue()
+        system, target = fs.FileSystem.from_uri(re.sub("^(?:file:)?/+", "file:///", f"{folder}/{path}"))
+        system.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        with system.open_output_stream(target, compression=None) as out:
+            out.write(content)
+        return pa.table({"file_path": [path], "line_count": [len(rows)]})
+
+    return write
+
+
+def write_price_files(raw_lines: DataFrame, folder: str) -> DataFrame:
+    """Write a raw line table as the daily files it came from, each at its ``file_path`` within ``folder``.
+
+    Paths that end in ``.zip`` become archives with the CSV file as their only
+    member. Returns the path and number of lines of each file, once all are
+    written. A repeated task writes the same file again.
+    """
+    names = [c for c in raw_lines.columns if c not in ("file_path", "line_no", "landed_at")]
+    return (raw_lines.groupBy("file_path").applyInArrow(_write_file(folder.rstrip("/"), names), "file_path string, line_count bigint")
+            .checkpoint())

@@ -7,6 +7,11 @@ lineage with a reliable checkpoint in the shared checkpoint folder, and
 rewrites just those partitions (dynamic partition overwrite). Replaying the
 same rows leaves the table unchanged, so a retried batch is harmless.
 
+A table that is rewritten whole gets a new version folder, and readers move to
+it once Spark has marked it complete. A rewrite that stops halfway thus leaves
+the table as it was. Earlier versions stay on storage, for jobs that still
+read them, until a lifecycle rule removes them.
+
 Where a table records deliveries (daily bars), the merge keeps, per key, the
 row of the latest-landed file rather than simply the newest write, so files
 may be processed in any order.
@@ -15,6 +20,7 @@ may be processed in any order.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +49,14 @@ RETURNS = TableSpec("returns", ["symbol", "calculation_date"], "part_month", _mo
 QUARANTINE = TableSpec("quarantine", ["file_path", "line_no"], "run_id", lambda: F.col("run_id"))
 REFRESH_LOG = TableSpec("refresh_log", ["trading_date", "run_id"], "run_id", lambda: F.col("run_id"))
 DATE_MISMATCHES = TableSpec("date_mismatches", ["file_path", "run_id"], "run_id", lambda: F.col("run_id"))
-# Dimensions are small and rewritten whole, so they are not partitioned.
+FILE_REPORTS = TableSpec("file_reports", ["file_path", "run_id"], "run_id", lambda: F.col("run_id"))
+# Dimensions and states have one row per key and are rewritten whole, so they are not partitioned.
 SERIES = TableSpec("series", ["code"], None, None)
 SECURITY = TableSpec("security", ["symbol"], None, None)
+RETURNS_STATE = TableSpec("returns_state", ["symbol"], None, None)
 
-SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, QUARANTINE, REFRESH_LOG, DATE_MISMATCHES,
-                             SERIES, SECURITY]}
+SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, QUARANTINE, REFRESH_LOG, DATE_MISMATCHES, FILE_REPORTS,
+                             SERIES, SECURITY, RETURNS_STATE]}
 
 
 class TableStore:
@@ -59,15 +67,36 @@ class TableStore:
         self.root = root.rstrip("/")
         checkpoint_root(spark)
 
+    def _entries(self, *folders: str) -> list[str]:
+        """Names of what lies in a folder below the root; none if it doesn't exist."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *folders))
+        fs = folder.getFileSystem(conf)
+        return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def _versions(self, name: str) -> list[str]:
+        return sorted(entry for entry in self._entries(name) if re.fullmatch(r"v\d{9}", entry))
+
+    def _next_version(self, name: str) -> str:
+        """The folder of a version to be written; no earlier attempt has left anything there."""
+        last = (self._versions(name) or ["v0"])[-1]
+        return os.path.join(self.root, name, f"v{int(last[1:]) + 1:09d}")
+
+    def _current(self, name: str) -> tuple[str, list[str]]:
+        """The latest complete version of a table, and what lies in it."""
+        for version in reversed(self._versions(name)):
+            entries = self._entries(name, version)
+            if "_SUCCESS" in entries:
+                return version, entries
+        return "", []
+
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        """The folder that holds the table's current version."""
+        return os.path.join(self.root, name, self._current(name)[0])
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(conf)
-        return fs.exists(p) and len(fs.listStatus(p)) > 0
+        """Whether the table has been written and isn't empty."""
+        return len(self._current(name)[1]) > 1
 
     def read(self, name: str) -> DataFrame:
         """A stored table without its partition column."""
@@ -84,11 +113,14 @@ class TableStore:
                 .filter(F.col(date_col).between(F.lit(start), F.lit(end)))
                 .drop(spec.part_col))
 
+    def read_partitions(self, name: str, values: list) -> DataFrame:
+        """Rows of the given partitions only (months or years)."""
+        spec = SPECS[name]
+        return self.spark.read.parquet(self.path(name)).filter(F.col(spec.part_col).isin(values)).drop(spec.part_col)
+
     def latest_date(self, name: str, date_col: str):
         """The latest ``date_col`` of a month-partitioned table, read from its last month alone; None if it is empty."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder, prefix = jvm.org.apache.hadoop.fs.Path(self.path(name)), f"{SPECS[name].part_col}="
-        names = [f.getPath().getName() for f in folder.getFileSystem(conf).listStatus(folder)]
+        prefix, names = f"{SPECS[name].part_col}=", self._current(name)[1]
         month = max((n.removeprefix(prefix) for n in names if n.startswith(prefix)), default=None)
         table = self.spark.read.parquet(self.path(name))
         return table.filter(F.col(SPECS[name].part_col) == F.lit(month)).agg(F.max(date_col)).first()[0]
@@ -101,23 +133,21 @@ class TableStore:
         """Rows with their partition column, gathered so that each partition gets few files of a good size."""
         return df.withColumn(spec.part_col, spec.part_expr()).hint("rebalance", F.col(spec.part_col))
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        spec = SPECS[name]
-        (self._partitioned(df, spec)
-           .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-           .partitionBy(spec.part_col).parquet(self.path(name)))
+    def _write(self, name: str, df: DataFrame) -> None:
+        """Write partitions of a table in place of those it has; other partitions stay."""
+        if not self.exists(name):
+            self.replace(name, df)
+            return
+        (self._partitioned(df, SPECS[name]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SPECS[name].part_col).parquet(self.path(name)))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Write the whole table anew (used for full rebuilds)."""
-        staged = df.checkpoint(eager=True)
-        if not SPECS[name].part_col:
-            staged.write.mode("overwrite").parquet(self.path(name))
-        elif self.exists(name):
-            (self._partitioned(staged, SPECS[name])
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(SPECS[name].part_col).parquet(self.path(name)))
+        """Write the whole table anew; ``df`` may read the table as it was."""
+        spec, target = SPECS[name], self._next_version(name)
+        if spec.part_col:
+            self._partitioned(df, spec).write.partitionBy(spec.part_col).parquet(target)
         else:
-            self._write(name, staged, "overwrite")
+            df.write.parquet(target)
 
     def merge(self, name: str, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Upsert ``new`` by key; returns (rows now stored for the touched keys, keys that changed).
@@ -129,7 +159,7 @@ class TableStore:
         cols = new.columns
         if not self.exists(name):
             merged = self._dedupe(new, spec).checkpoint(eager=True)
-            self._write(name, merged, "overwrite")
+            self._write(name, merged)
             return merged, merged.select(*spec.key)
         new = self._dedupe(new, spec).checkpoint(eager=True)
         # Partition values are months or years, so the touched list is bounded by the calendar;
@@ -157,7 +187,7 @@ class TableStore:
         staged = joined.withColumn("_new_wins", new_wins).checkpoint(eager=True)
         merged = staged.select(*[F.when(F.col("_new_wins"), F.col(c)).otherwise(F.col(f"o_{c}")).alias(c)
                                  for c in cols])
-        self._write(name, merged, "overwrite")
+        self._write(name, merged)
         changed = staged.filter("_new_wins").select(*spec.key)
         return merged, changed
 
@@ -170,7 +200,7 @@ class TableStore:
 
     def append_run(self, name: str, df: DataFrame, run_id: str) -> None:
         """Write a run's rows into the run's own partition (a replay overwrites, never duplicates)."""
-        self._write(name, df.withColumn("run_id", F.lit(run_id)), "overwrite")
+        self._write(name, df.withColumn("run_id", F.lit(run_id)))
 
     def delete_symbols(self, name: str, symbols: DataFrame) -> None:
         """Rewrite the table without the given symbols."""

@@ -26,6 +26,8 @@ from closingbell.sources.store import TableStore
 
 # The fixed schema of Spark's binary file source, which a stream must state.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Files may keep an old modification time when they are copied here; by default, Spark passes over those.
+ANY_AGE = "36500d"
 LEGACY_FOLDER = "legacy"
 CURRENT_FOLDER = "current"
 
@@ -50,13 +52,9 @@ def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_tri
     file's modification time is its landing time.
     """
     limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
-    csv = pf.text_files(spark.readStream.options(**limit)
-                        .text(landing_root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True))
-    zips = pf.unzipped_files(spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**limit)
-                             .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
-                             .load(landing_root))
-    lines = pf.file_lines(csv.unionByName(zips))
-    return pl.all_lines(pf.legacy_raw_lines(lines), pf.current_raw_lines(lines))
+    scanned = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(maxFileAge=ANY_AGE, **limit)
+               .option("pathGlobFilter", "*.{csv,zip}").option("recursiveFileLookup", "true").load(landing_root))
+    return pf.typed_lines(pf.file_records(pf.as_files(scanned)))
 
 
 def merge_batch(store_root: str, refresh_derived: bool = False):

@@ -146,7 +146,58 @@ def test_a_file_of_many_columns_loses_none(spark):
     """The wide file and its quoted fields are made up for the test."""
     extra = ",".join(f"X{i}" for i in range(40))
     text = f'{extra},"SYMBOL",PREVCLOSE,CLOSE\n{extra.lower()},"A""B, C",,12.5\n'
-    files = spark.createDataFrame([("f.csv", None, text), ("broken.zip", None, None)], pf.FILES_SCHEMA)
-    row = pf.legacy_raw_lines(pf.file_lines(files)).collect()
-    assert [(r.symbol, r.prevclose, r.close, r.line_no) for r in row] == [('A"B, C', None, "12.5", 2)]
-    assert [r.file_path for r in pf.unreadable_files(files).collect()] == ["broken.zip"]
+    files = _files(spark, {"f.csv": text.encode(), "broken.zip": b"no archive"})
+    records = pf.file_records(files)
+    assert [(r.symbol, r.prevclose, r.close, r.line_no) for r in pf.legacy_raw_lines(records).collect()] == [('A"B, C', None, "12.5", 2)]
+    assert [r.file_path for r in records.filter("problem is not null").collect()] == ["broken.zip"]
+
+
+def _files(spark, contents):
+    landed = datetime.datetime(2024, 8, 2)
+    return spark.createDataFrame([(path, landed, content) for path, content in contents.items()], pf.FILES_SCHEMA)
+
+
+def _zipped(*members, damage=None):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members:
+            archive.writestr(name, text)
+    content = bytearray(packed.getvalue())
+    if damage:
+        content[damage] ^= 255
+    return bytes(content)
+
+
+def test_records_end_outside_quotes_only():
+    text = 'A,B\r\n"x ""y"",\r\nz" ,2\n\n  \n  "p, q", r\nlone "quote",\n,\nlast'
+    assert list(pf.split_records(text)) == [
+        (1, ["A", "B"]), (2, ['x "y",\r\nz ', "2"]), (6, ["p, q", " r"]), (7, ['lone "quote"', ""]), (8, ["", ""]), (9, ["last"])]
+    assert list(pf.split_records("")) == [] and list(pf.split_records('"open\na,b')) == [(1, ['"open']), (2, ["a", "b"])]
+
+
+def test_files_that_give_nothing_are_reported_and_stop_nothing(spark):
+    """Every file here is made up for the test, the damaged ones too."""
+    good = "CLOSE_PRICE, SERIES, SYMBOL, OPEN_PRICE, HIGH_PRICE, LOW_PRICE\n5, EQ, ABC, 4, 6, 3\n7, EQ, DEF, -, 7, 7\n, EQ, GHI\n"
+    old = 'REMARKS,SYMBOL,SERIES,CLOSE,OPEN,HIGH,LOW,PREVCLOSE,\n"a, ""b""\nc",JKL,EQ,1,1,1,1,1,\n'
+    name = "sec_bhavdata_full_01082024.csv"
+    contents = {f"a/{name}": good.encode(), "b/cm31JUL2024bhav.csv.zip": _zipped(("x.csv", old), ("y.csv", good)),
+                f"c/{name}": b"", f"d/{name}": b"<html>\nSYMBOL</html>", f"e/{name}.zip": _zipped(("x", good * 40), damage=70),
+                f"f/{name}.zip": _zipped(("x", good))[:-30], f"g/{name}.zip": _zipped(), f"h/{name}": b"SYMBOL,SERIES\n", f"i/{name}": b"\xffSYMBOL\n"}
+    report = {r.file_path[0]: r for r in pf.file_report(pf.file_records(_files(spark, contents))).collect()}
+    assert tuple(report["a"])[1:] == ("current", datetime.date(2024, 8, 1), 3, 1, 1, None)
+    assert tuple(report["b"])[1:] == ("legacy", datetime.date(2024, 7, 31), 1, 1, 0, None)
+    assert {k: r.problem for k, r in report.items() if k > "b"} == {
+        "c": "empty file", "d": "no SYMBOL column", "e": "unreadable archive", "f": "unreadable archive", "g": "unreadable archive",
+        "h": "no records", "i": "no SYMBOL column"}
+
+
+def test_written_files_come_back_as_they_stood(spark):
+    from closingbell.session import scratch_path
+
+    odd = ['A,"B"', " padded", 'line\r\nbreak "', "", None, "é 漢", "'", "x\ny"]  # made up
+    rows = [(f"{i % 2}/sec_bhavdata_full_0{1 + i % 2}082024.csv{'.zip' * (i % 2)}", i, f"S{i}", value) for i, value in enumerate(odd)]
+    folder = scratch_path(spark, "price-files")
+    written = pf.write_price_files(spark.createDataFrame(rows, "file_path string, line_no bigint, symbol string, series string"), folder)
+    assert sorted(r.line_count for r in written.collect()) == [4, 4]
+    legacy, current = pf.read_price_files(spark, folder)
+    assert legacy.count() == 0 and sorted((r.symbol, r.series) for r in current.collect()) == [(s, v or None) for _, _, s, v in rows]
