@@ -38,7 +38,7 @@ _LINE_FIELDS = [
     "file_path", "line_no", "layout", "trading_date", "symbol", "series",
     "prev_close", "open_price", "high_price", "low_price", "last_price", "close_price",
     "total_traded_qty", "turnover_lacs", "no_of_trades", "delivery_qty", "delivery_percent",
-    "landed_at",
+    "landed_at", "oversized",
 ]
 
 
@@ -125,6 +125,38 @@ def daily_changes(bars: DataFrame) -> DataFrame:
     )
 
 
+# Longest symbol and series code that the stored tables take.
+LONGEST = {"symbol": 20, "code": 5}
+
+
+def _faults() -> Column:
+    """The columns of a kept line that are at fault: a price is missing, a text too long or a number too large."""
+    missing = [F.when(F.col(name).isNull(), F.lit(name)) for name in REQUIRED_PRICES]
+    long = [F.when(F.length(F.col("series" if name == "code" else name)) > most, F.lit(name)) for name, most in LONGEST.items()]
+    return F.array_sort(F.array_union(F.array_compact(F.array(*missing, *long)), "oversized"))
+
+
+def judge_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which files can be loaded whole, and the faulty lines of those that can't.
+
+    ``lines`` has the column ``oversized``. One faulty kept line rejects its
+    file; lines that aren't kept never do. A close that is too large is a
+    fault and no missing close.
+    """
+    closed = F.coalesce("close_price", F.when(F.array_contains("oversized", "close_price"), F.lit(0)))
+    kept = kept_lines(lines.withColumn("close_price", closed.cast("decimal(12,2)"))).withColumn("faulty_columns", _faults())
+    faulty = kept.filter(F.size("faulty_columns") > 0)
+    counts = kept.groupBy("file_path").agg(
+        F.count("*").alias("kept_count"), F.count_if(F.size("faulty_columns") > 0).alias("faulty_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("faulty_columns")))).alias("faulty_columns"))
+    status = F.when(F.col("kept_count").isNull(), "empty").when(F.col("faulty_count") > 0, "rejected").otherwise("loaded")
+    files = lines.select("file_path", "trading_date").distinct().join(counts, "file_path", "left").select(
+        "file_path", "trading_date", status.alias("status"), F.coalesce("kept_count", F.lit(0)).alias("kept_count"),
+        F.coalesce("faulty_count", F.lit(0)).alias("faulty_count"),
+        F.coalesce("faulty_columns", F.array().cast("array<string>")).alias("faulty_columns"))
+    return files, faulty.select("file_path", "line_no", "symbol", "trading_date", F.array_join("faulty_columns", ",").alias("reason"))
+
+
 def session_date_mismatches(lines: DataFrame) -> DataFrame:
     """Files whose in-line trade date disagrees with the date in the file name."""
     stated = parse_day_month_name_year(F.col("stated_date_text"))

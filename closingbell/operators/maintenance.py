@@ -87,6 +87,20 @@ def current_status(log: DataFrame) -> DataFrame:
     return log.groupBy("trading_date").agg(F.max_by("status", order).alias("status"))
 
 
+def compacted_log(log: DataFrame) -> DataFrame:
+    """One current row per trading date of a refresh log, which tells the same status as the whole log.
+
+    The latest row stays, ties going to the status that sorts last. Of rows
+    that still tie, a need counts if any has it, and the greatest error text.
+    """
+    needs = ["needs_weekly", "needs_monthly", "needs_returns"]
+    alike = log.groupBy("trading_date", "logged_at", "status").agg(
+        *[F.bool_or(name).alias(name) for name in needs], F.max("error_message").alias("error_message"))
+    columns = ["trading_date", *needs, "status", "error_message", "logged_at"]
+    latest = F.max_by(F.struct(*columns), F.struct("logged_at", "status"))
+    return alike.groupBy("trading_date").agg(latest.alias("row")).select("row.*")
+
+
 def stale_sessions(valid_lines: DataFrame, log: DataFrame) -> DataFrame:
     """Sessions whose weekly, monthly or returns rows may lag behind their bars, and why.
 

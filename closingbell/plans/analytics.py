@@ -15,7 +15,9 @@ from closingbell.operators import long_term
 from closingbell.operators import market as mk
 from closingbell.operators import returns as rt
 from closingbell.operators import rollups as ru
+from closingbell.operators import studies
 from closingbell.operators import views as vw
+from closingbell.operators import windowed_risk
 from closingbell.plans import datasets as ds
 
 
@@ -40,6 +42,11 @@ def weekly_bars_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return ru.weekly_bars_calendar(ds.bars(spark, data_dir))
 
 
+def weekly_bars_queue_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly rows and links as one pass of a refresh queue leaves them."""
+    return ru.weekly_bars_queue_pass(ds.bars(spark, data_dir))
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per symbol and calendar month, with turnover, volatility and monthly change."""
     return ru.monthly_bars(ds.bars(spark, data_dir))
@@ -62,6 +69,11 @@ def returns_slim(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.returns_slim(ds.bars(spark, data_dir))
 
 
+def returns_slim_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slim returns from all history, beside those that a scan of the last 15 months gives."""
+    return windowed_risk.returns_slim_window(ds.bars_with_thin(spark, data_dir))
+
+
 def returns_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Returns and calendar-window risk of every symbol trading on ``as_of``."""
     daily = ds.bars(spark, data_dir)
@@ -252,3 +264,22 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from closingbell.sources.json_export import json_documents
 
     return json_documents(market_breadth_history(spark, data_dir).orderBy("trading_date"))
+
+
+# Studies ---------------------------------------------------------------------------------------
+
+def series_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of the series each symbol traded in."""
+    return studies.series_periods(ds.bars(spark, data_dir))
+
+
+def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekly screen's picks of every session earned, against all its candidates."""
+    bars = ds.bars(spark, data_dir)
+    return studies.screen_backtest(rt.returns_history(bars), ds.securities(spark, data_dir, bars))
+
+
+def market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta and correlation of every equity with the market at each month's end."""
+    bars, _, universe = _universe(spark, data_dir)
+    return studies.market_betas(universe, bars.select("trading_date"))

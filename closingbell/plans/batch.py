@@ -12,17 +12,21 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.functions.dates import parse_date_param
 from closingbell.operators import maintenance as mt
+from closingbell.operators import windowed_risk
 from closingbell.operators.bars import BAR_COLUMNS, daily_bars_with_lineage
 from closingbell.operators.dimensions import register_securities
 from closingbell.operators.returns import returns_history
+from closingbell.operators.returns_state import state_of
 from closingbell.plans import dashboard
 from closingbell.plans import datasets as ds
 from closingbell.plans import pipeline as pp
 from closingbell.session import scratch_path
 from closingbell.operators.dimensions import register_securities_strict as with_new_symbols
 from closingbell.plans import loading
-from closingbell.sources.store import DAILY, REFRESH_LOG, RETURNS, SECURITY, TableStore
+from closingbell.sources import price_lines as pl
+from closingbell.sources.store import DAILY, REFRESH_LOG, RETURNS, RETURNS_STATE, RISK, SECURITY, TableStore
 from closingbell.sources.tables import InputTables
 
 
@@ -92,6 +96,56 @@ def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.every_session(store)
 
 
+def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load whole daily price files as they landed into stored bars that name the record they came from."""
+    store, files = _store(spark), InputTables(spark, data_dir).raw_files
+    pp.load_files(store, files, pp.new_run_id(), datetime.datetime(1970, 1, 1))
+    columns = [c for c in BAR_COLUMNS if c != "file_name"]
+    return store.read(DAILY.name).select(*columns, "file_path", F.col("line_no").alias("record_no"))
+
+
+def load_whole_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars of faultless files only; one row per file with its status and faults."""
+    t = InputTables(spark, data_dir)
+    lines = pl.all_lines(t.legacy_lines, t.current_lines, oversized=True)
+    return pp.load_whole_files(_store(spark), lines, pp.new_run_id(), datetime.datetime(1970, 1, 1))
+
+
+def advance_returns(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Returns of the sessions from ``since`` on (default: the latest month), from the state that the bars before leave."""
+    store = _store(spark)
+    store.replace(DAILY.name, daily_bars_with_lineage(ds.lines(spark, data_dir)))
+    since = parse_date_param(since) if since else store.latest_date(DAILY.name, "trading_date").replace(day=1)
+    bars, new = store.read(DAILY.name), F.col("trading_date") >= F.lit(since)
+    store.replace(RETURNS_STATE.name, state_of(bars.filter(~new)))
+    pp.refresh_returns(store, bars.filter(new).select("symbol", "trading_date"))
+    return store.read(RETURNS.name)
+
+
+def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store volatility, maximum drawdown and Sharpe ratio over calendar windows for every bar, by month."""
+    store = _store(spark)
+    store.replace(RISK.name, windowed_risk.risk_history(ds.bars_with_thin(spark, data_dir)))
+    return store.read(RISK.name)
+
+
+def correction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, apply all further restated deliveries, and list the derived rows that they change."""
+    store, t = _store(spark), InputTables(spark, data_dir)
+    store.replace(DAILY.name, daily_bars_with_lineage(ds.lines(spark, data_dir)))
+    pp.rebuild_rollups(store)
+    pp.rebuild_returns(store)
+    return pp.apply_corrections(store, pl.all_lines(None, t.restated_lines), pp.new_run_id(), datetime.datetime(1970, 1, 1))
+
+
+def compact_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the refresh log and compact it to one current row per session."""
+    store = _store(spark)
+    store.append_run(REFRESH_LOG.name, InputTables(spark, data_dir).refresh_log, "earlier")
+    store.compact_runs(REFRESH_LOG.name, mt.compacted_log)
+    return store.read(REFRESH_LOG.name)
+
+
 def register_securities_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the security dimension as a strict import leaves it: new symbols without a name, known ones unchanged."""
     store = _store(spark)

@@ -26,6 +26,12 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.daily_bars(lines(spark, data_dir))
 
 
+def bars_with_thin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars, those of thinly traded securities included."""
+    t = InputTables(spark, data_dir)
+    return bar_ops.daily_bars(pl.all_lines(t.legacy_lines.unionByName(t.thin_lines), t.current_lines))
+
+
 def securities(spark: SparkSession, data_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Security dimension after registering traded symbols."""
     daily = bars(spark, data_dir) if daily is None else daily

@@ -19,7 +19,7 @@ import datetime
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_param, month_start, week_start
@@ -28,9 +28,11 @@ from closingbell.operators import dimensions as dims
 from closingbell.operators import returns as rt
 from closingbell.operators import returns_state as rs
 from closingbell.operators import rollups as ru
+from closingbell.operators.changes import changed_rows
 from closingbell.operators.maintenance import current_status, stale_sessions
 from closingbell.sources import price_files as pf
-from closingbell.sources.store import DAILY, FILE_REPORTS, MONTHLY, REFRESH_LOG, RETURNS, RETURNS_STATE, SECURITY, SERIES, WEEKLY, TableStore
+from closingbell.sources.store import (DAILY, FILE_REPORTS, MONTHLY, QUARANTINE, REFRESH_LOG, RETURNS, RETURNS_STATE, SECURITY,
+                                       SERIES, WEEKLY, TableStore)
 
 
 def new_run_id() -> str:
@@ -86,6 +88,22 @@ def load_files(store: TableStore, files: DataFrame, run_id: str, logged_at: date
     return store.read_partitions(FILE_REPORTS.name, [run_id])
 
 
+def load_whole_files(store: TableStore, lines: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
+    """Load every file wholly or not at all; returns the status of each, with what is at fault.
+
+    ``lines`` has the column ``oversized``. The faulty lines of rejected files
+    go to the quarantine with their reasons. The bars that earlier deliveries
+    gave stay as they are.
+    """
+    lines = lines.checkpoint()
+    files, faulty = bar_ops.judge_files(lines)
+    files = files.checkpoint()
+    store.append_run(QUARANTINE.name, faulty, f"{run_id}-rejected")
+    sound = lines.join(files.filter("status = 'loaded'"), "file_path", "left_semi").drop("oversized")
+    load_lines(store, sound, run_id, logged_at)
+    return files
+
+
 def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime,
                     dates: DataFrame | None = None) -> tuple[int, int, int]:
     """Refresh weekly, monthly and returns rows for ``dates``, then log those as completed.
@@ -195,6 +213,62 @@ def refresh_returns(store: TableStore, changed: DataFrame) -> int:
     return r_changed.count()
 
 
+def _reached(keys: DataFrame, start: Column, following: Column, name: str) -> DataFrame:
+    """The periods of changed (symbol, trading_date) keys and the ones after them, whose links may move."""
+    return keys.select("symbol", F.explode(F.array(start, following)).alias(name)).distinct()
+
+
+def apply_corrections(store: TableStore, lines: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
+    """Take late or restated lines of any age; returns the derived rows that they changed, with the columns concerned.
+
+    Only bars whose values change count. Their weeks and months and the
+    following ones are recomputed for their symbols alone, returns only where
+    a close changed, from that bar on. Rows that come out as they were are
+    not written.
+    """
+    valid = bar_ops.split_kept(bar_ops.kept_lines(lines))[0]
+    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=bar_ops.LINEAGE).checkpoint()
+    months = [r[0] for r in candidates.select(F.date_format("trading_date", "yyyy-MM")).distinct().collect()]
+    values = [c for c in bar_ops.BAR_COLUMNS if c != "file_name"]
+    before = store.read_partitions(DAILY.name, months).join(candidates.select("symbol", "trading_date"), ["symbol", "trading_date"],
+                                                            "left_semi").select(*values).checkpoint()
+    load_lines(store, lines, run_id, logged_at)
+    after = store.read_partitions(DAILY.name, months).join(candidates.select("symbol", "trading_date"), ["symbol", "trading_date"],
+                                                           "left_semi").select(*values)
+    bars = changed_rows(before, after, ["symbol", "trading_date"]).checkpoint()
+
+    day, results = F.col("trading_date"), []
+    for table, rollup, date, reached in (
+            (WEEKLY, ru.weekly_bars, "week_start_date", _reached(bars, week_start(day), F.date_add(week_start(day), 7), "week_start_date")),
+            (MONTHLY, ru.monthly_bars, "month_start_date",
+             _reached(bars, month_start(day), F.add_months(month_start(day), 1), "month_start_date"))):
+        reached = reached.checkpoint()
+        near = F.explode(F.array(*[F.add_months(month_start(F.col(date)), n) for n in (-1, 0, 1)]))
+        read = [r[0] for r in reached.select(near.alias("m")).select(F.date_format("m", "yyyy-MM")).distinct().collect()]
+        window = store.read_partitions(DAILY.name, read).join(reached.select("symbol").distinct(), "symbol", "left_semi")
+        fresh = rollup(window.select(*bar_ops.BAR_COLUMNS)).join(reached, ["symbol", date], "left_semi").checkpoint()
+        results.append((table, date, fresh, store.read(table.name).join(reached, ["symbol", date], "left_semi")))
+
+    moved = bars.filter(F.col("changed_columns").isNull() | F.array_contains("changed_columns", "close_price"))
+    first = moved.groupBy("symbol").agg(F.min("trading_date").alias("_from")).checkpoint()
+    since = lambda rows: rows.join(first, "symbol").filter(F.col("calculation_date") >= F.col("_from")).drop("_from")
+    history = store.read(DAILY.name).join(first, "symbol", "left_semi").select(*bar_ops.BAR_COLUMNS)
+    fresh = since(rt.returns_history(history)).checkpoint()
+    results.append((RETURNS, "calculation_date", fresh, since(store.read(RETURNS.name))))
+
+    changes = []
+    for table, date, fresh, stored in results:
+        rows = changed_rows(stored, fresh.select(*stored.columns), ["symbol", date]).checkpoint()
+        store.merge(table.name, fresh.join(rows, ["symbol", date], "left_semi").select(*stored.columns))
+        short = {WEEKLY: "weekly", MONTHLY: "monthly", RETURNS: "returns"}[table]
+        changes.append(rows.select(F.lit(short).alias("table_name"), "symbol", F.col(date).alias("period_date"), "changed_columns"))
+    if store.exists(RETURNS_STATE.name):
+        others = store.read(RETURNS_STATE.name).join(first, "symbol", "left_anti")
+        store.replace(RETURNS_STATE.name, others.unionByName(rs.state_of(history)))
+    log_dates(store, candidates.select("trading_date").distinct(), "COMPLETED", run_id, logged_at + datetime.timedelta(milliseconds=2))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def rebuild_returns(store: TableStore) -> None:
     """Compute all returns, and the state from which they go on, from the stored bars."""
     bars = store.read(DAILY.name).select(*bar_ops.BAR_COLUMNS)

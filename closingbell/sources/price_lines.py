@@ -28,6 +28,10 @@ PRICE_LINE_COLUMNS = [
     "landed_at",
 ]
 
+NUMBERS = PRICE_LINE_COLUMNS[6:-1]
+# Text that states a number, whatever its size.
+NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
 # Rupees per lakh: legacy files state turnover in rupees.
 RUPEES_PER_LAKH = 100000
 
@@ -36,65 +40,63 @@ def _price(col: str) -> Column:
     return clean_decimal(col, 12, 2)
 
 
-def legacy_to_lines(raw: DataFrame) -> DataFrame:
-    """Legacy-layout lines as typed price lines, plus the stated date text."""
+def _legacy_numbers() -> dict[str, tuple[str, Column]]:
+    """The numbers of a legacy line by name: the field that states each, and its typed value."""
     rupees = clean_decimal("tottrdval", 24, 6)
-    turnover = fit(F.round(rupees / F.lit(RUPEES_PER_LAKH), 4), 18, 2)
-    return raw.select(
-        F.col("file_path"),
-        F.col("line_no"),
-        F.lit(LEGACY).alias("layout"),
-        file_session_date(F.col("file_path")).alias("trading_date"),
-        clean_text("symbol").alias("symbol"),
-        clean_text("series").alias("series"),
-        _price("prevclose").alias("prev_close"),
-        _price("open").alias("open_price"),
-        _price("high").alias("high_price"),
-        _price("low").alias("low_price"),
-        _price("last").alias("last_price"),
-        _price("close").alias("close_price"),
-        clean_integer("tottrdqty").alias("total_traded_qty"),
-        turnover.alias("turnover_lacs"),
-        clean_integer("totaltrades", "int").alias("no_of_trades"),
-        F.lit(None).cast(LongType()).alias("delivery_qty"),
-        F.lit(None).cast(DecimalType(5, 2)).alias("delivery_percent"),
-        F.col("landed_at"),
-        clean_text("timestamp").alias("stated_date_text"),
-    )
-
-
-def current_to_lines(raw: DataFrame) -> DataFrame:
-    """Current-layout lines as typed price lines, plus the stated date text."""
+    return {
+        "prev_close": ("prevclose", _price("prevclose")), "open_price": ("open", _price("open")),
+        "high_price": ("high", _price("high")), "low_price": ("low", _price("low")),
+        "last_price": ("last", _price("last")), "close_price": ("close", _price("close")),
+        "total_traded_qty": ("tottrdqty", clean_integer("tottrdqty")),
+        "turnover_lacs": ("tottrdval", fit(F.round(rupees / F.lit(RUPEES_PER_LAKH), 4), 18, 2)),
+        "no_of_trades": ("totaltrades", clean_integer("totaltrades", "int")),
+    }
+
+
+def _current_numbers() -> dict[str, tuple[str, Column]]:
+    """As ``_legacy_numbers``, for a line of the current layout."""
+    prices = ["prev_close", "open_price", "high_price", "low_price", "last_price", "close_price"]
+    return {name: (name, _price(name)) for name in prices} | {
+        "total_traded_qty": ("ttl_trd_qnty", clean_integer("ttl_trd_qnty")),
+        "turnover_lacs": ("turnover_lacs", clean_decimal("turnover_lacs", 18, 2)),
+        "no_of_trades": ("no_of_trades", clean_integer("no_of_trades", "int")),
+        "delivery_qty": ("deliv_qty", clean_integer("deliv_qty")),
+        "delivery_percent": ("deliv_per", clean_decimal("deliv_per", 5, 2)),
+    }
+
+
+def _typed(raw: DataFrame, layout: str, numbers: dict[str, tuple[str, Column]], stated_date: str, oversized: bool) -> DataFrame:
+    no_delivery = {"delivery_qty": F.lit(None).cast(LongType()), "delivery_percent": F.lit(None).cast(DecimalType(5, 2))}
+    values = no_delivery | {name: value for name, (_, value) in numbers.items()}
+    too_large = [F.when(clean_text(field).rlike(NUMBER) & value.isNull(), F.lit(name)) for name, (field, value) in numbers.items()]
     return raw.select(
-        F.col("file_path"),
-        F.col("line_no"),
-        F.lit(CURRENT).alias("layout"),
-        file_session_date(F.col("file_path")).alias("trading_date"),
-        clean_text("symbol").alias("symbol"),
-        clean_text("series").alias("series"),
-        _price("prev_close").alias("prev_close"),
-        _price("open_price").alias("open_price"),
-        _price("high_price").alias("high_price"),
-        _price("low_price").alias("low_price"),
-        _price("last_price").alias("last_price"),
-        _price("close_price").alias("close_price"),
-        clean_integer("ttl_trd_qnty").alias("total_traded_qty"),
-        clean_decimal("turnover_lacs", 18, 2).alias("turnover_lacs"),
-        clean_integer("no_of_trades", "int").alias("no_of_trades"),
-        clean_integer("deliv_qty").alias("delivery_qty"),
-        clean_decimal("deliv_per", 5, 2).alias("delivery_percent"),
-        F.col("landed_at"),
-        clean_text("date1").alias("stated_date_text"),
-    )
-
-
-def all_lines(legacy_raw: DataFrame | None, current_raw: DataFrame | None) -> DataFrame:
-    """Both layouts as one line table, stated date text included."""
+        "file_path", "line_no", F.lit(layout).alias("layout"), file_session_date(F.col("file_path")).alias("trading_date"),
+        clean_text("symbol").alias("symbol"), clean_text("series").alias("series"),
+        *[values[name].alias(name) for name in NUMBERS], "landed_at", clean_text(stated_date).alias("stated_date_text"),
+        *[F.array_compact(F.array(*too_large)).alias("oversized")] * oversized)
+
+
+def legacy_to_lines(raw: DataFrame, oversized: bool = False) -> DataFrame:
+    """Legacy-layout lines as typed price lines, plus the stated date text; see ``all_lines`` for ``oversized``."""
+    return _typed(raw, LEGACY, _legacy_numbers(), "timestamp", oversized)
+
+
+def current_to_lines(raw: DataFrame, oversized: bool = False) -> DataFrame:
+    """Current-layout lines as typed price lines, plus the stated date text; see ``all_lines`` for ``oversized``."""
+    return _typed(raw, CURRENT, _current_numbers(), "date1", oversized)
+
+
+def all_lines(legacy_raw: DataFrame | None, current_raw: DataFrame | None, oversized: bool = False) -> DataFrame:
+    """Both layouts as one line table, stated date text included.
+
+    With ``oversized``, a column of this name lists the numbers that can be
+    read but don't fit their type, and are therefore NULL.
+    """
     parts = []
     if legacy_raw is not None:
-        parts.append(legacy_to_lines(legacy_raw))
+        parts.append(legacy_to_lines(legacy_raw, oversized))
     if current_raw is not None:
-        parts.append(current_to_lines(current_raw))
+        parts.append(current_to_lines(current_raw, oversized))
     if not parts:
         raise ValueError("no price lines given")
     out = parts[0]

@@ -21,6 +21,9 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +49,7 @@ DAILY = TableSpec("daily_bars", ["symbol", "trading_date"], "part_month", _month
 WEEKLY = TableSpec("weekly_bars", ["symbol", "year", "week_number"], "part_year", lambda: F.col("year"))
 MONTHLY = TableSpec("monthly_bars", ["symbol", "year", "month"], "part_year", lambda: F.col("year"))
 RETURNS = TableSpec("returns", ["symbol", "calculation_date"], "part_month", _month_of("calculation_date"))
+RISK = TableSpec("risk", ["symbol", "calculation_date"], "part_month", _month_of("calculation_date"))
 QUARANTINE = TableSpec("quarantine", ["file_path", "line_no"], "run_id", lambda: F.col("run_id"))
 REFRESH_LOG = TableSpec("refresh_log", ["trading_date", "run_id"], "run_id", lambda: F.col("run_id"))
 DATE_MISMATCHES = TableSpec("date_mismatches", ["file_path", "run_id"], "run_id", lambda: F.col("run_id"))
@@ -55,7 +59,7 @@ SERIES = TableSpec("series", ["code"], None, None)
 SECURITY = TableSpec("security", ["symbol"], None, None)
 RETURNS_STATE = TableSpec("returns_state", ["symbol"], None, None)
 
-SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, QUARANTINE, REFRESH_LOG, DATE_MISMATCHES, FILE_REPORTS,
+SPECS = {s.name: s for s in [DAILY, WEEKLY, MONTHLY, RETURNS, RISK, QUARANTINE, REFRESH_LOG, DATE_MISMATCHES, FILE_REPORTS,
                              SERIES, SECURITY, RETURNS_STATE]}
 
 
@@ -202,6 +206,22 @@ class TableStore:
         """Write a run's rows into the run's own partition (a replay overwrites, never duplicates)."""
         self._write(name, df.withColumn("run_id", F.lit(run_id)))
 
+    def compact_runs(self, name: str, compact: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of all runs by what ``compact`` makes of them, in one new version with few files.
+
+        The runs as they were stay readable until the new version is complete.
+        Runs that were written meanwhile are then taken over as they are.
+        """
+        run, old = SPECS[name].part_col, self.path(name)
+        runs = lambda: {e for e in self._entries(name, os.path.basename(old)) if e.startswith(f"{run}=")}
+        known, rows = runs(), self.spark.read.parquet(old)
+        values = lambda entries: [unquote(entry.removeprefix(f"{run}=")) for entry in sorted(entries)]
+        kept = compact(rows.filter(F.col(run).isin(values(known))).drop(run))
+        self.replace(name, kept.withColumn(run, F.lit(f"compacted-{uuid.uuid4().hex[:8]}")))
+        meanwhile = runs() - known
+        if meanwhile:
+            self._write(name, self.spark.read.parquet(old).filter(F.col(run).isin(values(meanwhile))))
+
     def delete_symbols(self, name: str, symbols: DataFrame) -> None:
         """Rewrite the table without the given symbols."""
         if self.exists(name):

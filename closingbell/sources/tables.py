@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 LEGACY_LINES = "bhav_legacy"
 CURRENT_LINES = "bhav_current"
+THIN_LINES = "bhav_thin"
+RESTATED_LINES = "bhav_restated"
+RAW_FILES = "raw_files"
 SECURITY_MASTER = "security_master"
 SERIES_MASTER = "series_master"
 PROFILE_RESPONSES = "profile_responses"
@@ -42,6 +45,21 @@ class InputTables:
     def current_lines(self) -> DataFrame:
         return self.read(CURRENT_LINES)
 
+    @property
+    def thin_lines(self) -> DataFrame:
+        """Lines of thinly traded securities, in the legacy layout."""
+        return self.read(THIN_LINES)
+
+    @property
+    def restated_lines(self) -> DataFrame:
+        """Lines of further restated deliveries, in the current layout."""
+        return self.read(RESTATED_LINES)
+
+    @property
+    def raw_files(self) -> DataFrame:
+        """Whole daily price files as they landed."""
+        return self.read(RAW_FILES)
+
     @property
     def security_master(self) -> DataFrame:
         return self.read(SECURITY_MASTER)
