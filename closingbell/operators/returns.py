@@ -180,10 +180,15 @@ def calendar_risk(bars: DataFrame, as_of: Column) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("trading_date")
     close = F.col("close_price")
     prev = F.lag(close).over(w)
+    return past_year_risk(by_symbol(bars).select("symbol", "trading_date", "close_price").withColumn("_prev", prev), as_of)
+
+
+def past_year_risk(closes: DataFrame, as_of: Column) -> DataFrame:
+    """``calendar_risk`` of bars that come with the symbol's preceding close as ``_prev``; older ones aren't needed."""
+    w = Window.partitionBy("symbol").orderBy("trading_date")
+    close = F.col("close_price")
     start_1y = F.add_months(as_of, -12)
-    df = (by_symbol(bars).select("symbol", "trading_date", "close_price")
-          .withColumn("_prev", prev)
-          .filter((F.col("trading_date") >= start_1y) & (F.col("trading_date") <= as_of)))
+    df = closes.filter((F.col("trading_date") >= start_1y) & (F.col("trading_date") <= as_of))
     df = df.withColumn("_lr", log_ratio(close, F.col("_prev")))
     df = df.withColumn("_bad", (close <= 0) | (F.col("_prev") <= 0))
     run_peak = F.max(close).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -217,7 +222,21 @@ def returns_snapshot(bars: DataFrame, as_of: Column) -> DataFrame:
         pct_change(close, F.col("_c_1y")).alias("_ret_1y"),
         *[F.col(f"_c_{h}").alias(f"price_{h}_ago") for h in PRICE_HORIZONS],
     )
-    risk = calendar_risk(bars, as_of)
+    return _with_risk(base, calendar_risk(bars, as_of))
+
+
+def snapshot_of_stored(rows: DataFrame, as_of: Column) -> DataFrame:
+    """``returns_snapshot`` from stored returns rows of the year up to ``as_of``, which name the preceding closes."""
+    closes = rows.select("symbol", F.col("calculation_date").alias("trading_date"), F.col("current_price").alias("close_price"),
+                         F.col("price_1d_ago").alias("_prev"))
+    stated = [c for c in SNAPSHOT_COLUMNS if c in rows.columns and not c.startswith(("volatility_", "sharpe_"))]
+    base = rows.filter(F.col("calculation_date") == as_of).select(
+        *stated, pct_change(F.col("current_price"), F.col("price_1y_ago")).alias("_ret_1y"))
+    return _with_risk(base, past_year_risk(closes, as_of))
+
+
+def _with_risk(base: DataFrame, risk: DataFrame) -> DataFrame:
+    """Snapshot rows completed by their calendar-window volatilities, the Sharpe ratio and the maximum drawdown."""
     out = base.join(risk, "symbol", "inner").select(
         "*",
         *[fit(F.col(f"_vol_{f}"), 8, 4).alias(f"volatility_{f}") for f in VOL_FRAMES],
@@ -287,7 +306,12 @@ def trailing_peak(bars: DataFrame, n: int = PEAK_BARS) -> DataFrame:
 
 def breakout_count_high(latest: DataFrame, bars: DataFrame, threshold: str = "0.98") -> DataFrame:
     """Latest equities at or above ``threshold`` times their highest close of the last 252 bars."""
-    rows = latest.join(trailing_peak(bars), ["symbol", "calculation_date"], "inner")
+    return count_near_peak(latest, trailing_peak(bars), threshold)
+
+
+def count_near_peak(latest: DataFrame, peaks: DataFrame, threshold: str = "0.98") -> DataFrame:
+    """Latest equities at or above ``threshold`` times their ``peak``."""
+    rows = latest.join(peaks, ["symbol", "calculation_date"], "inner")
     hit = F.col("current_price") >= F.lit(threshold).cast("decimal(3,2)") * F.col("peak")
     return rows.agg(F.count_if(hit).alias("breakout_count"))
 
@@ -300,6 +324,14 @@ def top_weekly(latest: DataFrame, k: int = 5, min_price: int = 10) -> DataFrame:
     return top.select(rank.alias("rank"), "symbol", "current_price", "return_1w")
 
 
+def highlights(latest: DataFrame, trading_days: Column) -> DataFrame:
+    """Breakout count, number of trading days and the best weekly symbols, as one row."""
+    count = breakout_count(latest).select("breakout_count").scalar()
+    symbols = F.transform(F.array_sort(F.collect_list(F.struct("rank", "symbol"))), lambda x: x["symbol"])
+    return top_weekly(latest).agg(symbols.alias("top_symbols")).select(
+        count.alias("breakout_count"), trading_days.alias("trading_days"), "top_symbols")
+
+
 MOVER_PERIODS = ["1d", "1w", "1m", "3m"]
 
 

@@ -121,12 +121,7 @@ def trading_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakout count, trading-day count and the top weekly symbols, as one row."""
     daily, latest = _latest_returns(spark, data_dir)
-    count = rt.breakout_count(latest).select("breakout_count").scalar()
-    days = daily.select(F.count_distinct("trading_date")).scalar()
-    top = rt.top_weekly(latest)
-    symbols = F.transform(F.array_sort(F.collect_list(F.struct("rank", "symbol"))), lambda x: x["symbol"])
-    return top.agg(symbols.alias("top_symbols")).select(
-        count.alias("breakout_count"), days.alias("trading_days"), "top_symbols")
+    return rt.highlights(latest, daily.select(F.count_distinct("trading_date")).scalar())
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

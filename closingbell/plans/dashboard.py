@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closingbell.operators import market as mk
 from closingbell.operators import returns as rt
 from closingbell.operators import views as vw
-from closingbell.sources.store import DAILY, RETURNS, SECURITY, SERIES, TableStore
+from closingbell.sources.store import DAILY, RETURNS, RETURNS_STATE, SECURITY, SERIES, TableStore
 
 
 def _bars(store: TableStore, as_of: datetime.date | None, days: int = 0) -> tuple[DataFrame, Column]:
@@ -77,6 +77,33 @@ def breakout_count(store: TableStore, as_of: datetime.date | None = None) -> Dat
     return rt.breakout_count(latest_returns(store, as_of))
 
 
+def breakout_count_high(store: TableStore) -> DataFrame:
+    """Equities within 2% of, or above, their highest close of the last 252 sessions, from the state of the latest returns."""
+    peak = F.array_max(F.slice("closes", F.greatest(F.size("closes") - rt.PEAK_BARS + 1, F.lit(1)), rt.PEAK_BARS))
+    peaks = store.read(RETURNS_STATE.name).select("symbol", F.col("last_date").alias("calculation_date"), peak.alias("peak"))
+    return rt.count_near_peak(latest_returns(store), peaks)
+
+
+def returns_coverage(store: TableStore, as_of: datetime.date | None = None) -> DataFrame:
+    """How complete the returns of one session are."""
+    return rt.returns_coverage(_returns(store, as_of))
+
+
+def returns_snapshot(store: TableStore, as_of: datetime.date | None = None) -> DataFrame:
+    """Returns of one session with risk over calendar windows, read from the returns rows of the past year."""
+    day = as_of or store.latest_date(RETURNS.name, "calculation_date")
+    year = store.read_range(RETURNS.name, "calculation_date", day - datetime.timedelta(days=366), day)
+    return rt.snapshot_of_stored(year, F.lit(day))
+
+
+def highlights(store: TableStore, as_of: datetime.date | None = None) -> DataFrame:
+    """Breakouts, best weekly stocks and the number of stored sessions, of which only the dates are read."""
+    dates = store.read(DAILY.name).select("trading_date")
+    if as_of:
+        dates = dates.filter(F.col("trading_date") <= F.lit(as_of))
+    return rt.highlights(latest_returns(store, as_of), dates.select(F.count_distinct("trading_date")).scalar())
+
+
 def top_weekly(store: TableStore, as_of: datetime.date | None = None) -> DataFrame:
     """The five best one-week returns among equities priced above 10."""
     return rt.top_weekly(latest_returns(store, as_of))

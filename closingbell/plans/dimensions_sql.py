@@ -32,7 +32,7 @@ profiles AS (
   SELECT symbol, company_name, sector, fetched_at FROM usable_profiles
   WHERE company_name IS NOT NULL OR sector IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY symbol
-                             ORDER BY fetched_at DESC, length(payload) DESC, payload DESC) = 1
+                             ORDER BY fetched_at DESC, payload DESC) = 1
 ),
 candidates AS (
   SELECT symbol, CASE WHEN contains(symbol, '.') THEN symbol ELSE symbol || '.NS' END AS lookup_key

@@ -27,7 +27,8 @@ def store(spark, small_dir):
 
 @pytest.mark.parametrize("question", ["market_breadth", "heatmap", "market_trend", "distribution_candles",
                                       "ticker_tape", "equity_latest", "breakout_count", "top_weekly", "top_movers",
-                                      "returns_performance"])
+                                      "returns_performance", "returns_coverage", "returns_snapshot", "breakout_count_high",
+                                      "highlights"])
 def test_stored_answer_equals_the_answer_from_raw_lines(spark, small_dir, store, question):
     stored, raw = getattr(dashboard, question)(store).collect(), getattr(analytics, question)(spark, small_dir).collect()
     assert stored and sorted(stored, key=str) == sorted(raw, key=str)

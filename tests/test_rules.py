@@ -245,3 +245,37 @@ def test_strict_import_adds_new_symbols_without_a_name(spark):
                                  "symbol string, code string, trading_date string")
     rows = sorted(tuple(r) for r in dims.register_securities_strict(known, bars).collect())
     assert rows == [("NEW", "BE", None, None, "ACTIVE"), ("OLD", "EQ", "Old Ltd", "Steel", "ACTIVE")]
+
+
+def test_sector_tiles_need_three_stocks_and_the_heatmap_four_sectors(spark):
+    """Sectors, symbols and moves are made up; a move is the percent change from a previous close of 100."""
+    from closingbell.operators import market as mk
+
+    day = datetime.date(2024, 1, 2)
+    moves = {"Banks": [1, 2, 6], "Cars": [-4, 0, 1], "Drugs": [3, 3, 3], "Energy": [-9, -1, 1], "Food": [8, 9], None: [20], "": [30, 30, 30]}
+    stocks = [(f"{sector or 'X'}{i}", sector, move) for sector, own in moves.items() for i, move in enumerate(own)]
+
+    def tiles(stocks):
+        security = spark.createDataFrame([(symbol, "EQ", sector) for symbol, sector, _ in stocks], "symbol string, code string, sector string")
+        bars = spark.createDataFrame([(symbol, day, Decimal(100 + move), Decimal(100)) for symbol, _, move in stocks],
+                                     "symbol string, trading_date date, close_price decimal(12,2), prev_close decimal(12,2)")
+        universe = mk.equity_universe(bars, security)
+        sectors = mk.sector_heatmap(universe, security, F.lit(day))
+        shown = mk.heatmap(sectors, mk.band_heatmap(universe, F.lit(day))).collect()
+        return [tuple(r) for r in sectors.collect()], [(r.mode, r.tile) for r in shown], mk.leading_tiles(universe, security).first()
+
+    sectors, shown, leading = tiles(list(dict(zip([s[0] for s in stocks], stocks)).values()))
+    assert sectors == [(1, "Banks", 3, 3.0, "Banks2", 6.0, 1.0), (2, "Drugs", 3, 3.0, "Drugs0", 3.0, 3.0),
+                       (3, "Cars", 3, -1.0, "Cars2", 1.0, -4.0), (4, "Energy", 3, -3.0, "Energy2", 1.0, -9.0)]
+    assert shown == [("sector", name) for name in ("Banks", "Drugs", "Cars", "Energy")]
+    assert (leading.heatmap_mode, leading.top_tile) == ("sector", "Banks")
+    _, shown, leading = tiles([s for s in stocks if s[1] in ("Banks", "Cars", "Drugs", "Food")])
+    assert shown and {mode for mode, _ in shown} == {"bucket"} and leading.heatmap_mode == "bucket"
+
+
+def test_of_profiles_fetched_together_the_one_that_sorts_last_counts(spark):
+    from closingbell.sources.profiles import parse_profiles
+
+    rows = [("ABC", datetime.datetime(2024, 1, 1), 200, '{"quotes": [{"longname": "%s"}]}' % name) for name in ("A much longer name", "B")]
+    table = spark.createDataFrame(rows, "symbol string, fetched_at timestamp, http_status int, payload string")
+    assert [r.company_name for r in parse_profiles(table).collect()] == ["B"]
