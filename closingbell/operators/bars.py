@@ -59,10 +59,11 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     preference = F.struct(is_eq.alias("eq"),
                           F.when(is_eq, F.col("line_no")).otherwise(-F.col("line_no")).alias("pos"))
     fields = [c for c in _LINE_FIELDS if c in lines.columns]
-    chosen = (complete_lines(lines)
-              .groupBy("file_path", "symbol")
-              .agg(F.max_by(F.struct(*fields), preference).alias("kept")))
-    return chosen.select("kept.*")
+    # A file holds one session. Naming it in the key lets a filter on the date pass below the choice.
+    key = ["file_path", "symbol", "trading_date"]
+    chosen = (complete_lines(lines).groupBy(*key)
+              .agg(F.max_by(F.struct(*[c for c in fields if c not in key]), preference).alias("kept")))
+    return chosen.select(*key, "kept.*").select(*fields)
 
 
 def missing_prices(kept: DataFrame) -> Column:
@@ -89,11 +90,11 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
 
 def latest_delivery(valid: DataFrame) -> DataFrame:
     """Per symbol and session, the valid kept line of the latest-landed file."""
+    key = ["symbol", "trading_date"]
     fields = [c for c in _LINE_FIELDS if c in valid.columns]
     order = F.struct(F.col("landed_at"), F.col("file_path"))
-    return (valid.groupBy("symbol", "trading_date")
-            .agg(F.max_by(F.struct(*fields), order).alias("bar"))
-            .select("bar.*"))
+    return (valid.groupBy(*key).agg(F.max_by(F.struct(*[c for c in fields if c not in key]), order).alias("bar"))
+            .select(*key, "bar.*").select(*fields))
 
 
 def to_bar_columns(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
