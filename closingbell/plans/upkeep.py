@@ -1,6 +1,6 @@
 """Table upkeep and refresh-queue jobs over a data folder.
 
-Jobs whose contract takes a parameter accept it as a keyword argument. Where
+Jobs that take a parameter accept it as a keyword argument. Where
 no value is given, the default is derived from the data itself so the job
 always reads the whole input: the latest session for ``as_of``, the last
 file arrival date for ``today``, and the delisted securities of the master
