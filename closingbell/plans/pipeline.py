@@ -3,7 +3,8 @@
 ``load_lines`` merges a batch of price lines into the stored daily bars (the
 latest-landed delivery of a session wins, whatever the processing order),
 quarantines kept lines missing a price, registers changed sessions in the
-refresh log, and returns the changed (symbol, session) keys.
+refresh log, and returns the changed (symbol, session) keys. A file delivered
+again with the same values changes nothing.
 ``refresh_rollups`` recomputes every week and month touched by changed
 sessions, plus the following period whose link to its predecessor may have
 moved, from the stored bars of those months and their neighbours.
@@ -58,7 +59,7 @@ def unfinished_dates(store: TableStore) -> DataFrame:
 
 
 def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: datetime.datetime) -> DataFrame:
-    """Merge typed price lines into the stored bars; returns the changed (symbol, trading_date) keys.
+    """Merge typed price lines into the stored bars; returns the changed (symbol, trading_date) keys and their columns.
 
     All dates of the batch are logged as pending before the merge, so a load
     that breaks off leaves a trace. Those that turn out unchanged are
@@ -104,22 +105,39 @@ def load_whole_files(store: TableStore, lines: DataFrame, run_id: str, logged_at
     return files
 
 
-def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime,
-                    dates: DataFrame | None = None) -> tuple[int, int, int]:
-    """Refresh weekly, monthly and returns rows for ``dates``, then log those as completed.
+def _bars_of(store: TableStore, dates: DataFrame) -> DataFrame:
+    """The keys of all stored bars of some dates, read from their months alone."""
+    months = [row[0] for row in dates.select(F.date_format("trading_date", "yyyy-MM")).distinct().collect()]
+    return store.read_partitions(DAILY.name, months).select("symbol", "trading_date").join(dates, "trading_date", "left_semi")
+
+
+def _closes_moved(changed: DataFrame) -> DataFrame:
+    """Those of the changed bars on which returns depend: new ones, and those with another close."""
+    return changed.filter(F.col("changed_columns").isNull() | F.array_contains("changed_columns", "close_price"))
+
+
+def refresh_derived(store: TableStore, run_id: str, logged_at: datetime.datetime, dates: DataFrame | None = None,
+                    changed: DataFrame | None = None) -> tuple[int, int, int]:
+    """Refresh weekly, monthly and returns rows for all bars of ``dates``, then log those as completed.
 
     By default these are all unfinished dates: those of the latest load and
     of every earlier run that stopped or failed before its refresh was done.
+    With the bars that a load ``changed``, ``dates`` are those left unfinished
+    before it; of the load's own dates, only symbols with another close get
+    new returns.
     Returns are refreshed even if the rollups fail; the dates are then logged
     as failed and the error is raised. A store that lacks one of the tables
     gets all of it. Returns the rows written to each table.
     """
-    dates = unfinished_dates(store) if dates is None else dates
+    whole = unfinished_dates(store) if dates is None else dates
+    dates = whole if changed is None else whole.union(changed.select("trading_date")).distinct().checkpoint(eager=True)
     if not dates.take(1):
         return 0, 0, 0
     complete = all(store.exists(table.name) for table in (WEEKLY, MONTHLY, RETURNS))
-    bars = store.read(DAILY.name).select("symbol", "trading_date")
-    touched = (bars.join(dates, "trading_date", "left_semi") if complete else bars).checkpoint(eager=True)
+    touched = _bars_of(store, whole) if complete else store.read(DAILY.name).select("symbol", "trading_date")
+    if complete and changed is not None:
+        touched = touched.unionByName(_closes_moved(changed).select("symbol", "trading_date"))
+    touched = touched.checkpoint(eager=True)
     written, errors = {}, []
     for refresh, changed in ((refresh_rollups, dates if complete else touched.select("trading_date").distinct()),
                              (refresh_returns, touched)):
@@ -226,16 +244,8 @@ def apply_corrections(store: TableStore, lines: DataFrame, run_id: str, logged_a
     a close changed, from that bar on. Rows that come out as they were are
     not written.
     """
-    valid = bar_ops.split_kept(bar_ops.kept_lines(lines))[0]
-    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=bar_ops.LINEAGE).checkpoint()
-    months = [r[0] for r in candidates.select(F.date_format("trading_date", "yyyy-MM")).distinct().collect()]
-    values = [c for c in bar_ops.BAR_COLUMNS if c != "file_name"]
-    before = store.read_partitions(DAILY.name, months).join(candidates.select("symbol", "trading_date"), ["symbol", "trading_date"],
-                                                            "left_semi").select(*values).checkpoint()
-    load_lines(store, lines, run_id, logged_at)
-    after = store.read_partitions(DAILY.name, months).join(candidates.select("symbol", "trading_date"), ["symbol", "trading_date"],
-                                                           "left_semi").select(*values)
-    bars = changed_rows(before, after, ["symbol", "trading_date"]).checkpoint()
+    earlier = unfinished_dates(store)
+    bars = load_lines(store, lines, run_id, logged_at).checkpoint()
 
     day, results = F.col("trading_date"), []
     for table, rollup, date, reached in (
@@ -249,8 +259,7 @@ def apply_corrections(store: TableStore, lines: DataFrame, run_id: str, logged_a
         fresh = rollup(window.select(*bar_ops.BAR_COLUMNS)).join(reached, ["symbol", date], "left_semi").checkpoint()
         results.append((table, date, fresh, store.read(table.name).join(reached, ["symbol", date], "left_semi")))
 
-    moved = bars.filter(F.col("changed_columns").isNull() | F.array_contains("changed_columns", "close_price"))
-    first = moved.groupBy("symbol").agg(F.min("trading_date").alias("_from")).checkpoint()
+    first = _closes_moved(bars).groupBy("symbol").agg(F.min("trading_date").alias("_from")).checkpoint()
     since = lambda rows: rows.join(first, "symbol").filter(F.col("calculation_date") >= F.col("_from")).drop("_from")
     history = store.read(DAILY.name).join(first, "symbol", "left_semi").select(*bar_ops.BAR_COLUMNS)
     fresh = since(rt.returns_history(history)).checkpoint()
@@ -265,7 +274,9 @@ def apply_corrections(store: TableStore, lines: DataFrame, run_id: str, logged_a
     if store.exists(RETURNS_STATE.name):
         others = store.read(RETURNS_STATE.name).join(first, "symbol", "left_anti")
         store.replace(RETURNS_STATE.name, others.unionByName(rs.state_of(history)))
-    log_dates(store, candidates.select("trading_date").distinct(), "COMPLETED", run_id, logged_at + datetime.timedelta(milliseconds=2))
+    # Dates that an earlier run left unfinished may have other stale rows, so they stay so.
+    done = bars.select("trading_date").distinct().join(earlier, "trading_date", "left_anti")
+    log_dates(store, done, "COMPLETED", run_id, logged_at + datetime.timedelta(milliseconds=2))
     return reduce(DataFrame.unionByName, changes)
 
 
@@ -318,13 +329,14 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
     if end is not None:
         lines = lines.filter(F.col("trading_date") <= date_param(end))
     lines = lines.checkpoint(eager=True)  # read several times below, but parsed once
+    earlier = unfinished_dates(store)
     changed = load_lines(store, lines, run_id, logged_at).checkpoint(eager=True)
     n_changed = changed.count()
     steps = [("load_daily_bars", n_changed)]
     if series_master is not None and security_master is not None:
         n_series, n_securities = register_dimensions(store, lines, changed, run_id, series_master, security_master)
         steps += [("register_series", n_series), ("register_securities", n_securities)]
-    weeks, months, returns = refresh_derived(store, run_id, logged_at)
+    weeks, months, returns = refresh_derived(store, run_id, logged_at, earlier, changed)
     steps += [("refresh_weekly", weeks), ("refresh_monthly", months), ("refresh_returns", returns)]
     return spark.createDataFrame(steps, "step string, rows bigint")
 

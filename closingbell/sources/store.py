@@ -32,12 +32,16 @@ from closingbell.session import checkpoint_root
 
 
 class TableSpec:
-    def __init__(self, name: str, key: list[str], part_col: str, part_expr, order: list[str] | None = None):
+    """A table's key and partitions; ``order`` ranks rows of a key, and ``origin`` columns say where a row came from."""
+
+    def __init__(self, name: str, key: list[str], part_col: str, part_expr, order: list[str] | None = None,
+                 origin: tuple[str, ...] = ()):
         self.name = name
         self.key = key
         self.part_col = part_col
         self.part_expr = part_expr
         self.order = order
+        self.origin = origin
 
 
 def _month_of(col: str):
@@ -45,7 +49,7 @@ def _month_of(col: str):
 
 
 DAILY = TableSpec("daily_bars", ["symbol", "trading_date"], "part_month", _month_of("trading_date"),
-                  order=["landed_at", "file_path"])
+                  order=["landed_at", "file_path"], origin=("file_name", "file_path", "line_no", "landed_at"))
 WEEKLY = TableSpec("weekly_bars", ["symbol", "year", "week_number"], "part_year", lambda: F.col("year"))
 MONTHLY = TableSpec("monthly_bars", ["symbol", "year", "month"], "part_year", lambda: F.col("year"))
 RETURNS = TableSpec("returns", ["symbol", "calculation_date"], "part_month", _month_of("calculation_date"))
@@ -157,14 +161,16 @@ class TableStore:
         """Upsert ``new`` by key; returns (rows now stored for the touched keys, keys that changed).
 
         Without an order, a new row replaces the stored one. With an order, the
-        row with the greater order wins, and a tie keeps the stored row.
+        row with the greater order wins, and a tie keeps the stored row. Keys
+        come with their ``changed_columns`` in ascending order, null for new
+        rows; a row that only differs in its origin is stored but hasn't changed.
         """
         spec = SPECS[name]
         cols = new.columns
         if not self.exists(name):
             merged = self._dedupe(new, spec).checkpoint(eager=True)
             self._write(name, merged)
-            return merged, merged.select(*spec.key)
+            return merged, merged.select(*spec.key, F.lit(None).cast("array<string>").alias("changed_columns"))
         new = self._dedupe(new, spec).checkpoint(eager=True)
         # Partition values are months or years, so the touched list is bounded by the calendar;
         # as a literal filter it prunes the scan to those directories.
@@ -179,20 +185,19 @@ class TableStore:
         joined = new.join(o, cond, "full_outer")
         old_present = F.col(f"o_{spec.key[0]}").isNotNull()
         new_present = F.col(spec.key[0]).isNotNull()
+        values = sorted(set(cols) - {*spec.key, *spec.origin})
+        differ = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"o_{c}")), F.lit(c)) for c in values]))
+        changes = ~old_present | (F.size("_differ") > 0)
+        wins = changes
         if spec.order:
-            new_order = F.struct(*[F.col(c) for c in spec.order])
-            old_order = F.struct(*[F.col(f"o_{c}") for c in spec.order])
-            new_wins = new_present & (~old_present | (new_order > old_order))
-        else:
-            same = F.lit(True)
-            for c in cols:
-                same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-            new_wins = new_present & (~old_present | ~same)
-        staged = joined.withColumn("_new_wins", new_wins).checkpoint(eager=True)
+            new_order, old_order = (F.struct(*[F.col(f"{side}{c}") for c in spec.order]) for side in ("", "o_"))
+            wins = ~old_present | (new_order > old_order)
+        staged = joined.withColumn("_differ", differ).withColumn("_new_wins", new_present & wins).checkpoint(eager=True)
         merged = staged.select(*[F.when(F.col("_new_wins"), F.col(c)).otherwise(F.col(f"o_{c}")).alias(c)
                                  for c in cols])
         self._write(name, merged)
-        changed = staged.filter("_new_wins").select(*spec.key)
+        changed = staged.filter(F.col("_new_wins") & changes).select(
+            *spec.key, F.when(old_present, F.col("_differ")).alias("changed_columns"))
         return merged, changed
 
     @staticmethod

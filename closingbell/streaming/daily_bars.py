@@ -64,9 +64,10 @@ def merge_batch(store_root: str, refresh_derived: bool = False):
         store = TableStore(spark, store_root)
         logged_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         run_id = f"batch-{batch_id:08d}"
-        pp.load_lines(store, batch, run_id, logged_at)
+        earlier = pp.unfinished_dates(store)
+        changed = pp.load_lines(store, batch, run_id, logged_at)
         if refresh_derived:
-            pp.refresh_derived(store, run_id, logged_at)
+            pp.refresh_derived(store, run_id, logged_at, earlier, changed)
     return process
 
 

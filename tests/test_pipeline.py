@@ -122,3 +122,32 @@ def test_retention_without_a_date_cuts_every_table(spark, small_dir):
     assert store.read(DAILY.name).agg(F.min("trading_date")).first()[0] >= cutoff
     assert store.read(WEEKLY.name).agg(F.min("week_start_date")).first()[0] >= cutoff
     assert store.read(MONTHLY.name).agg(F.min("month_start_date")).first()[0] >= cutoff
+
+
+def test_a_corrected_delivery_refreshes_only_what_it_changed(spark, small_dir, monkeypatch):
+    """An old session's file comes again; one close and another bar's delivered quantity are made up for the test."""
+    store = TableStore(spark, scratch_path(spark, "corrected"))
+    lines = ds.lines(spark, small_dir)
+    pp.run_eod_refresh(store, lines).collect()
+    bars = store.read(DAILY.name)
+    day = bars.groupBy("trading_date").count().orderBy(F.desc("count"), "trading_date").first().trading_date
+    own = bars.filter(F.col("trading_date") == day).orderBy("symbol").limit(3).collect()
+    again = (lines.join(bars.select("file_path", "line_no", "symbol").filter(F.col("symbol").isin([bar.symbol for bar in own])),
+                        ["file_path", "line_no", "symbol"], "left_semi").filter(F.col("trading_date") == day)
+             .withColumns({"landed_at": F.col("landed_at") + F.expr("INTERVAL '9999' DAY"),
+                           "close_price": F.when(F.col("symbol") == own[0].symbol, F.col("close_price") + 1)
+                           .otherwise(F.col("close_price")).cast(lines.schema["close_price"].dataType),
+                           "delivery_qty": F.when(F.col("symbol") == own[1].symbol, 7).otherwise(F.col("delivery_qty"))
+                           .cast(lines.schema["delivery_qty"].dataType)})).select(*lines.columns)
+
+    reached, refresh = [], pp.refresh_returns
+    def watched(store, changed):
+        reached.extend(changed.collect())
+        return refresh(store, changed)
+    monkeypatch.setattr(pp, "refresh_returns", watched)
+    steps = {r.step: r.rows for r in pp.run_eod_refresh(store, again).collect()}
+    assert steps["load_daily_bars"] == 2 and steps["refresh_weekly"] > 0 and steps["refresh_returns"] > 0
+    assert [(r.symbol, r.trading_date) for r in reached] == [(own[0].symbol, day)]
+    assert all(r.differing_rows == 0 for r in pp.compare_with_rebuild(store).collect())
+    assert store.read(DAILY.name).filter((F.col("symbol") == own[2].symbol) & (F.col("trading_date") == day)
+                                         ).first().landed_at > own[2].landed_at
