@@ -64,7 +64,7 @@ def merge_batch(store_root: str, refresh_derived: bool = False):
         store = TableStore(spark, store_root)
         logged_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         run_id = f"batch-{batch_id:08d}"
-        earlier = pp.unfinished_dates(store)
+        earlier = pp.unfinished_dates(store) if refresh_derived else None
         changed = pp.load_lines(store, batch, run_id, logged_at)
         if refresh_derived:
             pp.refresh_derived(store, run_id, logged_at, earlier, changed)
