@@ -38,8 +38,13 @@ MONTHLY_COLUMNS = [
 
 
 def by_symbol(bars: DataFrame) -> DataFrame:
-    """Hash-partition bars by symbol so every per-symbol step shares one shuffle."""
-    return bars.repartition("symbol")
+    """Hash-partition bars by symbol so every per-symbol step shares one shuffle.
+
+    There are as many partitions as the session's shuffles have. Few bytes of
+    bars become wide rows under the windows that follow, so partitions merged
+    by their bytes would take too much memory and leave cores idle.
+    """
+    return bars.repartition(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol")
 
 
 def exact_ratio_pct(part: Column, whole: Column) -> Column:

@@ -138,3 +138,9 @@ def test_queue_pass_equals_a_loop_over_weeks(spark):
     linked = {year: sum(row[2] is not None for (s, y, _), row in got.items() if y == year and s == "FULL") for year in range(2020, 2028)}
     assert linked[2024] > 40 and linked[2025] > 50  # start on Monday and Wednesday
     assert max(linked[2021], linked[2022], linked[2023], linked[2027]) <= 1  # start on Friday to Sunday
+
+
+def test_bars_by_symbol_use_all_partitions(spark):
+    """Small partitions stay apart, as the windows over them need far more memory than their bytes."""
+    spread = rollups.by_symbol(spark.range(1000).selectExpr("string(id) AS symbol"))
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
