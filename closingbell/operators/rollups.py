@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 from closingbell.functions.dates import month_start, week_start
 from closingbell.functions.numeric import fit, pct_change
+from closingbell.session import checkpoint_root
 
 WEEKLY_COLUMNS = [
     "symbol", "year", "week_number", "week_start_date", "code", "open_price", "high_price",
@@ -138,16 +139,19 @@ def weekly_bars_queue_pass(bars: DataFrame) -> DataFrame:
 
     A key is written by two weeks at most and linked in one, so what was
     stored at that time is found by joins and not by going through the weeks.
+    The bars are read once: all steps start from a checkpoint of the weeks.
     """
+    checkpoint_root(bars.sparkSession)
     week = week_start(F.col("trading_date"))
     writes = (by_symbol(bars)
               .groupBy("symbol", F.year("trading_date").alias("year"), week.alias("written_in"))
               .agg(*period_measures("int"))
-              .withColumn("week_number", F.weekofyear("written_in")))
+              .select("symbol", "year", F.weekofyear("written_in").alias("week_number"), "written_in", *QUEUE_MEASURES)
+              .checkpoint())
     key = ["symbol", "year", "week_number"]
     stored = writes.groupBy(*key).agg(F.max_by(F.struct(*QUEUE_MEASURES), "written_in").alias("row"))
 
-    handled = bars.select(week.alias("linked_in")).distinct()
+    handled = writes.select(F.col("written_in").alias("linked_in")).distinct()
     nominal = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), 7 * (F.col("week_number") - 1))
     due = writes.select(*key, "written_in", F.col("close_price").alias("close"), week_start(nominal).alias("linked_in"))
     due = due.filter(F.col("written_in") <= F.col("linked_in")).join(handled, "linked_in", "left_semi")

@@ -140,6 +140,15 @@ def test_queue_pass_equals_a_loop_over_weeks(spark):
     assert max(linked[2021], linked[2022], linked[2023], linked[2027]) <= 1  # start on Friday to Sunday
 
 
+def test_queue_pass_reads_the_bars_once(spark, tmp_path):
+    columns = {"code": "'EQ'", "open_price": "price", "high_price": "price", "low_price": "price", "close_price": "price",
+               "total_traded_qty": "1L", "turnover_lacs": "price", "no_of_trades": "1", "delivery_qty": "1L"}
+    days = spark.range(60).selectExpr("'ONE' AS symbol", "date_add(date'2024-01-01', int(id)) AS trading_date", "CAST(id + 1 AS decimal(12,2)) AS price")
+    days.selectExpr("symbol", "trading_date", *[f"{value} AS {name}" for name, value in columns.items()]).write.parquet(str(tmp_path / "bars"))
+    weeks = rollups.weekly_bars_queue_pass(spark.read.parquet(str(tmp_path / "bars")))
+    assert weeks.count() == 9 and not weeks.inputFiles()  # all that follows starts from the weeks
+
+
 def test_bars_by_symbol_use_all_partitions(spark):
     """Small partitions stay apart, as the windows over them need far more memory than their bytes."""
     spread = rollups.by_symbol(spark.range(1000).selectExpr("string(id) AS symbol"))
