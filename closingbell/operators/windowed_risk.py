@@ -50,8 +50,9 @@ def returns_slim_window(bars: DataFrame, months: int = 15) -> DataFrame:
     squares = (F.col("_run_2") - F.col("_start._run_2")).cast(rt.FRAME_SUM_SQ)
     df = rt.with_deviation(df, "_sd_cut", F.col("_lr1").isNotNull(), counted, total, squares)
     close, returns, cut_returns, cut_deviations = F.col("close_price"), [], [], []
-    for h in SLIM_HORIZONS:
-        value = fit(pct_change(close, F.col(f"_c_{h}")), 10, 4)
+    df = df.withColumn("_returns", rt.returns_from(close, [f"_c_{h}" for h in SLIM_HORIZONS]))
+    for i, h in enumerate(SLIM_HORIZONS):
+        value = F.get("_returns", F.lit(i))
         returns.append(value.alias(f"return_{h}"))
         cut_returns.append(F.when(F.col(f"_day_{h}") >= opens, value).alias(f"cut_return_{h}"))
     for name, n in rt.VOL_FRAMES.items():
