@@ -35,6 +35,9 @@ LEGACY_MARKERS = {"TOTTRDVAL", "PREVCLOSE"}
 FILES_SCHEMA = "file_path string, landed_at timestamp_ntz, content binary"
 # One field and what ends it. Spaces may stand before an opening quote.
 _FIELD = re.compile(r'(?:\x20*+"([^"]*+(?:""[^"]*+)*+)"([^,\r\n]*+)|([^,\r\n]*+))(,|\r?\n|\r|\Z)')
+_LINE_END = re.compile(r"\r?\n|\r")
+# What makes a field need quotes.
+_SPECIAL = re.compile(r'[,"\r\n]|^\x20')
 
 
 def _raw_columns(schema: str) -> list[str]:
@@ -63,6 +66,9 @@ def as_files(scanned: DataFrame) -> DataFrame:
 
 def split_records(text: str) -> Iterator[tuple[int, list[str]]]:
     """The records of a CSV text with the line on which each starts, counted from 1; blank lines are none."""
+    if '"' not in text:  # without quotes, every line is a record and every comma ends a field
+        yield from ((at, record.split(",")) for at, record in enumerate(_LINE_END.split(text), 1) if record.strip())
+        return
     line, start, fields = 1, 1, []
     for field in _FIELD.finditer(text):
         quoted, rest, plain, end = field.groups()
@@ -82,33 +88,33 @@ def _text(path: str, content: bytes) -> str:
     return content.decode("utf-8", errors="replace").removeprefix("﻿")
 
 
-def _read_file(path: str, content: bytes | None) -> tuple[str | None, str | None, list[tuple]]:
-    """Layout, problem and (record_no, line_no, fields by name) of a file; either it has a problem or records."""
+def _read_file(path: str, content: bytes | None) -> tuple[str | None, str | None, list[int], dict[str, list]]:
+    """Layout, problem, the line of each record and its fields by name of a file; either it has a problem or records."""
     try:
         records = split_records(_text(path, content or b""))
     except (zipfile.BadZipFile, zlib.error, OSError, EOFError, LookupError, RuntimeError, NotImplementedError):
-        return None, "unreadable archive", []
+        return None, "unreadable archive", [], {}
     header = [name.strip().upper() for name in next(records, (0, []))[1]]
     if "SYMBOL" not in header:
-        return None, "no SYMBOL column" if header else "empty file", []
+        return None, "no SYMBOL column" if header else "empty file", [], {}
     layout = pl.CURRENT if LEGACY_MARKERS.isdisjoint(header) else pl.LEGACY
     at = {name: header.index(name.upper()) for name in FIELDS if name.upper() in header}
-    rows = [(number, line, {name: fields[i] or None for name, i in at.items() if i < len(fields)})
-            for number, (line, fields) in enumerate(records, 1)]
-    return layout, None if rows else "no records", rows
+    rows = list(records)
+    values = {name: [fields[i] or None if i < len(fields) else None for _, fields in rows] for name, i in at.items()}
+    return layout, None if rows else "no records", [line for line, _ in rows], values
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(batch.num_rows):
             path, landed, content = (column[at] for column in batch.columns)
-            layout, problem, rows = _read_file(path.as_py(), content.as_py())
-            rows = [(0, 1, {}), *rows]
-            same = lambda value, kind: pa.array([value] * len(rows), kind)
+            layout, problem, lines, values = _read_file(path.as_py(), content.as_py())
+            lines = [1, *lines]
+            same = lambda value, kind: pa.array([value] * len(lines), kind)
             yield pa.record_batch(
                 [same(path.as_py(), pa.string()), same(landed.as_py(), pa.timestamp("us")), same(layout, pa.string()),
-                 same(problem, pa.string()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                 *[pa.array([r[2].get(name) for r in rows], pa.string()) for name in FIELDS]],
+                 same(problem, pa.string()), pa.array(range(len(lines)), pa.int64()), pa.array(lines, pa.int64()),
+                 *[pa.array([None, *values[name]], pa.string()) if name in values else same(None, pa.string()) for name in FIELDS]],
                 names=["file_path", "landed_at", "layout", "problem", "record_no", "line_no", *FIELDS])
 
 
@@ -165,7 +171,7 @@ def file_report(records: DataFrame) -> DataFrame:
 def _written(value: str | None) -> str:
     """A field as CSV text, quoted where it would not come back as it stands."""
     value = value or ""
-    return '"' + value.replace('"', '""') + '"' if re.search(r'[,"\r\n]|^\x20', value) else value
+    return '"' + value.replace('"', '""') + '"' if _SPECIAL.search(value) else value
 
 
 def _write_file(folder: str, names: list[str]):
@@ -173,9 +179,9 @@ def _write_file(folder: str, names: list[str]):
 
     def write(lines: pa.Table) -> pa.Table:
         path = lines.column("file_path")[0].as_py()
-        rows = lines.sort_by("line_no").select(names).to_pylist()
+        columns = [column.to_pylist() for column in lines.sort_by("line_no").select(names).columns]
         text = "".join(",".join(fields) + "\n" for fields in
-                       [[name.upper() for name in names], *([_written(row[name]) for name in names] for row in rows)])
+                       [[name.upper() for name in names], *(map(_written, row) for row in zip(*columns))])
         content = text.encode()
         if path.lower().endswith(".zip"):
             packed = io.BytesIO()
@@ -186,7 +192,7 @@ def _write_file(folder: str, names: list[str]):
         system.create_dir(target.rsplit("/", 1)[0], recursive=True)
         with system.open_output_stream(target, compression=None) as out:
             out.write(content)
-        return pa.table({"file_path": [path], "line_count": [len(rows)]})
+        return pa.table({"file_path": [path], "line_count": [lines.num_rows]})
 
     return write
 

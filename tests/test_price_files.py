@@ -201,3 +201,10 @@ def test_written_files_come_back_as_they_stood(spark):
     assert sorted(r.line_count for r in written.collect()) == [4, 4]
     legacy, current = pf.read_price_files(spark, folder)
     assert legacy.count() == 0 and sorted((r.symbol, r.series) for r in current.collect()) == [(s, v or None) for _, _, s, v in rows]
+
+
+def test_records_without_quotes_are_split_as_those_with_them():
+    text = "A,B,C\r\n1, 2,\n\n  \n,,\r3,4"
+    plain = list(pf.split_records(text))
+    assert plain == [(1, ["A", "B", "C"]), (2, ["1", " 2", ""]), (5, ["", "", ""]), (6, ["3", "4"])]
+    assert list(pf.split_records(text + '\n"q"')) == [*plain, (7, ["q"])]
