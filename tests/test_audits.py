@@ -77,3 +77,13 @@ def test_jobs_keep_the_daily_ratio_and_run_on_odd_rows(spark, small_dir, odd_dir
         assert loading.restatement_changes(spark, folder).filter("old_value <=> new_value").count() == 0
         keys = ["table_name", "column_name", "rule", "value"]
         assert loading.rule_violations(spark, folder).groupBy(*keys).count().filter("count > 1").count() == 0
+
+
+def test_differing_rows_count_repeats_on_both_sides(spark):
+    from closingbell.operators.changes import differing_rows
+
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    one = table((1, "x"), (1, "x"), (1, "x"), (2, None), (3, "z"))
+    other = table((1, "x"), (2, None), (3, "y"), (3, "y"))
+    assert differing_rows(one, other) == one.exceptAll(other).count() + other.exceptAll(one).count() == 5
+    assert differing_rows(one, one) == 0
