@@ -68,10 +68,10 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     valid, quarantined = bar_ops.split_kept(bar_ops.kept_lines(lines).checkpoint())
     store.append_run("quarantine", quarantined.select("file_path", "line_no", "symbol", "trading_date", "reason"),
                      run_id)
-    candidates = bar_ops.to_bar_columns(bar_ops.latest_delivery(valid), keep=bar_ops.LINEAGE).checkpoint()
-    dates, open_before = candidates.select("trading_date").distinct(), unfinished_dates(store)
+    dates, open_before = valid.select("trading_date").distinct().checkpoint(), unfinished_dates(store)
     log_dates(store, dates, "PENDING", run_id, logged_at)
-    _, changed = store.merge(DAILY.name, candidates)
+    # The merge chooses the latest delivery, among the new lines as against the stored bars.
+    _, changed = store.merge(DAILY.name, bar_ops.to_bar_columns(valid, keep=bar_ops.LINEAGE))
     same = dates.join(changed, "trading_date", "left_anti").join(open_before, "trading_date", "left_anti")
     log_dates(store, same, "COMPLETED", f"{run_id}-unchanged", logged_at + datetime.timedelta(milliseconds=1))
     return changed

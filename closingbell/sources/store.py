@@ -168,9 +168,10 @@ class TableStore:
         spec = SPECS[name]
         cols = new.columns
         if not self.exists(name):
-            merged = self._dedupe(new, spec).checkpoint(eager=True)
-            self._write(name, merged)
-            return merged, merged.select(*spec.key, F.lit(None).cast("array<string>").alias("changed_columns"))
+            self._write(name, self._dedupe(new, spec))
+            merged = self.read_or_empty(name, new).select(*cols)
+            # Later merges replace the files just written, so the keys are kept apart from them.
+            return merged, merged.select(*spec.key, F.lit(None).cast("array<string>").alias("changed_columns")).checkpoint()
         new = self._dedupe(new, spec).checkpoint(eager=True)
         # Partition values are months or years, so the touched list is bounded by the calendar;
         # as a literal filter it prunes the scan to those directories.
