@@ -328,7 +328,8 @@ def run_eod_refresh(store: TableStore, lines: DataFrame, start=None, end=None,
         lines = lines.filter(F.col("trading_date") >= date_param(start))
     if end is not None:
         lines = lines.filter(F.col("trading_date") <= date_param(end))
-    lines = lines.checkpoint(eager=True)  # read several times below, but parsed once
+    if series_master is not None and security_master is not None:
+        lines = lines.checkpoint(eager=True)  # the dimensions read them again, but they are parsed once
     earlier = unfinished_dates(store)
     changed = load_lines(store, lines, run_id, logged_at).checkpoint(eager=True)
     n_changed = changed.count()
