@@ -75,6 +75,26 @@ def test_rolling_volatility_matches_brute_force(spark):
     assert got[("WOB", days[-1])].sharpe_ratio_1y is not None
 
 
+def test_the_one_year_peak_needs_no_pass_over_the_year_for_every_bar(spark):
+    # Made-up closes whose peaks enter and leave the last 252 bars.
+    days, closes = _sessions(600), [Decimal((i * 7919) % 1009 + 1) for i in range(600)]
+    closes[100], closes[400] = Decimal(5000), Decimal(4000)
+    bars = spark.createDataFrame([("UPDOWN", d, c) for d, c in zip(days, closes)], BAR_SCHEMA)
+    peaks = {r.calculation_date: r.peak for r in rt.trailing_peak(bars).collect()}
+    assert [peaks[d] for d in days] == [max(closes[max(0, i - 251):i + 1]) for i in range(600)]
+    plan = rt.returns_history(bars)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -251" not in plan
+
+
+def test_returns_halfway_between_two_steps_round_away_from_zero(spark):
+    # Made-up closes: moves of +-0.00005 percent, just below that, and one too large for its column.
+    pairs = {"UP": ("20000.00", "20000.01"), "DOWN": ("20000.00", "19999.99"), "LESS": ("20000.01", "20000.02"), "HUGE": ("0.01", "9999999.99")}
+    days = _sessions(2)
+    bars = spark.createDataFrame([(s, d, Decimal(c)) for s, two in pairs.items() for d, c in zip(days, two)], BAR_SCHEMA)
+    got = {r.symbol: r.return_1d for r in rt.returns_history(bars).collect() if r.calculation_date == days[1]}
+    assert got == {"UP": Decimal("0.0001"), "DOWN": Decimal("-0.0001"), "LESS": Decimal("0.0000"), "HUGE": None}
+
+
 def test_year_to_date_base_is_the_first_close_of_the_year(spark):
     rows = [("A", datetime.date(2023, 12, 28), Decimal("100.00")),
             ("A", datetime.date(2023, 12, 29), Decimal("110.00")),
