@@ -95,6 +95,16 @@ def test_returns_halfway_between_two_steps_round_away_from_zero(spark):
     assert got == {"UP": Decimal("0.0001"), "DOWN": Decimal("-0.0001"), "LESS": Decimal("0.0000"), "HUGE": None}
 
 
+def test_returns_since_a_date_equal_those_of_the_whole_history(spark):
+    days = _sessions(300)
+    rows = [(s, d, Decimal(100 + (i * step) % 17)) for s, step in (("ONE", 5), ("TWO", 3), ("LEFT", 7)) for i, d in enumerate(days)]
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    first = {"ONE": days[280], "TWO": days[10]}
+    since = spark.createDataFrame(list(first.items()), "symbol string, _from date")
+    want = [r for r in rt.returns_history(bars).collect() if r.symbol in first and r.calculation_date >= first[r.symbol]]
+    assert sorted(rt.returns_history(bars, since=since).collect()) == sorted(want)
+
+
 def test_year_to_date_base_is_the_first_close_of_the_year(spark):
     rows = [("A", datetime.date(2023, 12, 28), Decimal("100.00")),
             ("A", datetime.date(2023, 12, 29), Decimal("110.00")),
