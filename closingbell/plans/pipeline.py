@@ -65,14 +65,13 @@ def load_lines(store: TableStore, lines: DataFrame, run_id: str, logged_at: date
     that breaks off leaves a trace. Those that turn out unchanged are
     completed right after it, unless an earlier run left them pending.
     """
-    valid, quarantined = bar_ops.split_kept(bar_ops.kept_lines(lines).checkpoint())
+    latest, quarantined = bar_ops.chosen_lines(lines)
     store.append_run("quarantine", quarantined.select("file_path", "line_no", "symbol", "trading_date", "reason"),
                      run_id)
-    dates, open_before = valid.select("trading_date").distinct().checkpoint(), unfinished_dates(store)
+    dates, open_before = latest.select("trading_date").distinct().checkpoint(), unfinished_dates(store)
     log_dates(store, dates, "PENDING", run_id, logged_at)
-    # The merge chooses the latest delivery, among the new lines as against the stored bars.
-    _, changed = store.merge(DAILY.name, bar_ops.to_bar_columns(valid, keep=bar_ops.LINEAGE))
-    same = dates.join(changed, "trading_date", "left_anti").join(open_before, "trading_date", "left_anti")
+    _, changed = store.merge(DAILY.name, bar_ops.to_bar_columns(latest, keep=bar_ops.LINEAGE), chosen=True)
+    same = dates.join(changed.select("trading_date").distinct(), "trading_date", "left_anti").join(open_before, "trading_date", "left_anti")
     log_dates(store, same, "COMPLETED", f"{run_id}-unchanged", logged_at + datetime.timedelta(milliseconds=1))
     return changed
 

@@ -157,25 +157,37 @@ class TableStore:
         else:
             df.write.parquet(target)
 
-    def merge(self, name: str, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def merge(self, name: str, new: DataFrame, chosen: bool = False) -> tuple[DataFrame, DataFrame]:
         """Upsert ``new`` by key; returns (rows now stored for the touched keys, keys that changed).
 
         Without an order, a new row replaces the stored one. With an order, the
         row with the greater order wins, and a tie keeps the stored row. Keys
         come with their ``changed_columns`` in ascending order, null for new
         rows; a row that only differs in its origin is stored but hasn't changed.
+        ``chosen`` states that ``new`` has one row per key and reads from a checkpoint.
+
+        Only rows of partitions that the table already has are compared with
+        stored ones; the others are written as they are.
         """
         spec = SPECS[name]
         cols = new.columns
         if not self.exists(name):
-            self._write(name, self._dedupe(new, spec))
+            self._write(name, new if chosen else self._dedupe(new, spec))
             merged = self.read_or_empty(name, new).select(*cols)
             # Later merges replace the files just written, so the keys are kept apart from them.
             return merged, merged.select(*spec.key, F.lit(None).cast("array<string>").alias("changed_columns")).checkpoint()
-        new = self._dedupe(new, spec).checkpoint(eager=True)
+        new = new if chosen else self._dedupe(new, spec).checkpoint(eager=True)
         # Partition values are months or years, so the touched list is bounded by the calendar;
         # as a literal filter it prunes the scan to those directories.
-        touched = [r[0] for r in new.select(spec.part_expr().alias("p")).distinct().collect()]
+        prefix = f"{spec.part_col}="
+        stored = {unquote(entry.removeprefix(prefix)) for entry in self._current(name)[1] if entry.startswith(prefix)}
+        touched = [r[0] for r in new.select(spec.part_expr().alias("p")).distinct().collect() if str(r[0]) in stored]
+        meets_stored = F.coalesce(spec.part_expr().isin(touched), F.lit(False))
+        fresh = new.filter(~meets_stored)
+        fresh_keys = fresh.select(*spec.key, F.lit(None).cast("array<string>").alias("changed_columns"))
+        if not touched:
+            self._write(name, fresh)
+            return fresh, fresh_keys
         old = (self.spark.read.parquet(self.path(name))
                .filter(F.col(spec.part_col).isin(touched)).drop(spec.part_col).select(*cols))
         o = old.select(*[F.col(c).alias(f"o_{c}") for c in cols])
@@ -183,7 +195,7 @@ class TableStore:
         for k in spec.key:
             eq = F.col(k) == F.col(f"o_{k}")
             cond = eq if cond is None else cond & eq
-        joined = new.join(o, cond, "full_outer")
+        joined = new.filter(meets_stored).join(o, cond, "full_outer")
         old_present = F.col(f"o_{spec.key[0]}").isNotNull()
         new_present = F.col(spec.key[0]).isNotNull()
         values = sorted(set(cols) - {*spec.key, *spec.origin})
@@ -195,11 +207,11 @@ class TableStore:
             wins = ~old_present | (new_order > old_order)
         staged = joined.withColumn("_differ", differ).withColumn("_new_wins", new_present & wins).checkpoint(eager=True)
         merged = staged.select(*[F.when(F.col("_new_wins"), F.col(c)).otherwise(F.col(f"o_{c}")).alias(c)
-                                 for c in cols])
+                                 for c in cols]).unionByName(fresh)
         self._write(name, merged)
         changed = staged.filter(F.col("_new_wins") & changes).select(
             *spec.key, F.when(old_present, F.col("_differ")).alias("changed_columns"))
-        return merged, changed
+        return merged, changed.unionByName(fresh_keys)
 
     @staticmethod
     def _dedupe(new: DataFrame, spec: TableSpec) -> DataFrame:
